@@ -89,3 +89,32 @@ def work_root(spark: SparkSession) -> str:
 
 def new_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def run_concurrently(tasks, workers: int = 8) -> list:
+    """Run independent Spark actions from several driver threads.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    many small writes overlap instead of queueing behind each other.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files' paths, sizes and modification times."""
+    import hashlib
+
+    parts = []
+    for path in paths:
+        fsys, p = _fs(spark, path)
+        qualified = fsys.makeQualified(p)
+        for status in fsys.listStatus(qualified) if fsys.getFileStatus(qualified).isDirectory() else [fsys.getFileStatus(qualified)]:
+            parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_DAY = F.expr("INTERVAL 1 DAY")
 
 
 def _days(df: DataFrame, hk: str) -> DataFrame:
@@ -36,7 +35,7 @@ def spine_bounds(details: DataFrame, deleted: DataFrame) -> DataFrame:
 
 def _sequence(start: Column, stop: Column) -> Column:
     # An explicit step keeps reversed bounds from counting backwards.
-    return F.sequence(start, stop, _DAY)
+    return F.sequence(start, stop, F.expr("INTERVAL 1 DAY"))
 
 
 def date_spine(details: DataFrame, deleted: DataFrame) -> DataFrame:

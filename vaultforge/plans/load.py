@@ -102,9 +102,11 @@ def stage_extracts(store: VaultStore, folder: str, model: Model = RETAIL) -> str
     if done:
         return done
     path = store.new_staging_path()
-    for spec in model.entities:
-        rows = stage(read_extract(store.spark, folder, spec.extract))
-        rows.write.partitionBy("batch_id").parquet(fs.join(path, spec.extract))
+    fs.run_concurrently([
+        lambda spec=spec: stage(read_extract(store.spark, folder, spec.extract))
+        .write.partitionBy("batch_id").parquet(fs.join(path, spec.extract))
+        for spec in model.entities
+    ])
     return store.mark_staged(path)
 
 
@@ -155,7 +157,7 @@ class JournalState:
 _BEFORE_ALL = -1  # first_batch of everything stored before the run
 
 
-def _stored_history(state: JournalState, rows: dict[str, DataFrame], accepted: list[int], model: Model):
+def _stored_history(state: JournalState, rows: dict[str, DataFrame], accepted: DataFrame, model: Model):
     """Product codes and detail versions as stored before each batch of the run.
 
     Entries carry ``first_batch``: the run's batch that adds them, or
@@ -164,7 +166,7 @@ def _stored_history(state: JournalState, rows: dict[str, DataFrame], accepted: l
     product = model.entity("product")
     base_codes = state.hub(product).select(F.col(product.bk).alias("code"), F.lit(_BEFORE_ALL).alias("first_batch"))
     run_codes = (
-        rows["product"].filter(F.col("batch_id").isin(accepted))
+        rows["product"].join(F.broadcast(accepted), "batch_id", "left_semi")
         .groupBy(F.col("product_code").alias("code")).agg(F.min("batch_id").alias("first_batch"))
         .join(base_codes.select("code"), "code", "left_anti")
     )
@@ -173,7 +175,7 @@ def _stored_history(state: JournalState, rows: dict[str, DataFrame], accepted: l
     for spec in model.entities:
         base = state.versions(spec).select(spec.hk, "hash_diff", "load_date", F.lit(_BEFORE_ALL).alias("first_batch"))
         run = (
-            rows[spec.name].filter(F.col("batch_id").isin(accepted))
+            rows[spec.name].join(F.broadcast(accepted), "batch_id", "left_semi")
             .groupBy(F.col(ops.HK).alias(spec.hk), "hash_diff")
             .agg(F.min_by("updated_at", "batch_id").alias("load_date"), F.min("batch_id").alias("first_batch"))
             .join(base.select(spec.hk, "hash_diff"), [spec.hk, "hash_diff"], "left_anti")
@@ -198,18 +200,32 @@ def decide_acceptance(state: JournalState, rows: dict[str, DataFrame], batch_ids
     """
     c, p, o = rows["customer"], rows["product"], rows["order"]
     intrinsic = checks.intrinsic_violations(c, p, o)
-    rejected = set(_batch_ids(checks.summarise(intrinsic)))
+    intrinsic_bad = checks.summarise(intrinsic).select("batch_id").distinct()
+    # First round in one job: candidates are the batches the intrinsic rules
+    # leave, expressed as a DataFrame so both rule sets evaluate together.
+    candidates = spark_ids(c.sparkSession, batch_ids).join(intrinsic_bad, "batch_id", "left_anti")
+    codes, versions = _stored_history(state, rows, candidates, model)
+    stored = checks.stored_violations(c, p, o, codes, versions)
+    found = (
+        intrinsic_bad.select("batch_id", F.lit("intrinsic").alias("kind"))
+        .unionByName(stored.select("batch_id", F.lit("stored").alias("kind")).distinct())
+        .collect()
+    )
+    rejected = {int(r.batch_id) for r in found if r.kind == "intrinsic"}
     accepted = [b for b in batch_ids if b not in rejected]
-    while True:
-        codes, versions = _stored_history(state, rows, accepted, model)
+    clashing = sorted({int(r.batch_id) for r in found if r.kind == "stored"} & set(accepted))
+    while clashing:
+        accepted.remove(clashing[0])
+        codes, versions = _stored_history(state, rows, spark_ids(c.sparkSession, accepted), model)
         stored = checks.stored_violations(c, p, o, codes, versions)
         clashing = [b for b in _batch_ids(stored) if b in accepted]
-        if not clashing:
-            break
-        accepted.remove(clashing[0])
     return accepted, checks.summarise(intrinsic + [stored])
 
 
+def spark_ids(spark: SparkSession, ids: list[int]) -> DataFrame:
+    return spark.createDataFrame([(int(i),) for i in ids], "batch_id bigint")
+
+
 def _deletion_changes(state: JournalState, prepared: DataFrame, spec: EntitySpec, ordinals: DataFrame, m: int):
     """Deletions opened and closed by a run of accepted batches.
 
@@ -286,23 +302,21 @@ def load_run(store: VaultStore, staged: str, batches: list[Batch], model: Model
         [(i + 1, b.batch_id, b.loaded_at) for i, b in enumerate(acc)],
         "ord int, batch_id bigint, now timestamp_ntz",
     )
+    writes = []
     for spec in model.entities:
         run = rows[spec.name].filter(F.col("batch_id").isin(accepted))
         hub = ops.first_occurrence(
-            ops.hub_row(run, spec).join(
-                state.hub(spec).select(spec.bk), spec.bk, "left_anti"),
+            ops.hub_row(run, spec).join(state.hub(spec).select(spec.bk), spec.bk, "left_anti"),
             [spec.bk],
         )
-        store.write(hub, spec.hub, attempt)
         versions = ops.first_occurrence(
             ops.version_row(run, spec).join(
                 state.versions(spec).select(spec.hk, "hash_diff"), [spec.hk, "hash_diff"], "left_anti"),
             [spec.hk, "hash_diff"],
         )
-        store.write(versions, spec.details, attempt)
         opened, closed_before = _deletion_changes(state, run, spec, ordinals, m)
-        store.write(opened, spec.deleted, attempt)
-        store.write(closed_before, f"{spec.deleted}_closes", attempt)
+        writes += [(hub, spec.hub), (versions, spec.details), (opened, spec.deleted),
+                   (closed_before, f"{spec.deleted}_closes")]
     link = model.link
     run_orders = rows["order"].filter(F.col("batch_id").isin(accepted))
     run_products = rows["product"].filter(F.col("batch_id").isin(accepted))
@@ -310,7 +324,9 @@ def load_run(store: VaultStore, staged: str, batches: list[Batch], model: Model
         ops.link_rows(run_orders, run_products, link).join(state.link().select(link.hk), link.hk, "left_anti"),
         [link.hk],
     )
-    store.write(links, link.name, attempt)
+    writes.append((links, link.name))
+    # The deltas are independent of each other: write them side by side.
+    fs.run_concurrently([lambda d=d, t=t: store.write(d, t, attempt) for d, t in writes])
 
     stats = _run_stats(store, attempt, model)
     full = T.StructType(list(checks.VIOLATION_SCHEMA.fields))
@@ -483,12 +499,11 @@ def publish(store: VaultStore, model: Model = RETAIL) -> dict:
     spark = store.spark
     path = store.new_publish_path()
     tables = vault_tables(JournalState(store, model), model)
-    written: dict[str, DataFrame] = {}
-    for name, df in tables.items():
-        df.write.parquet(fs.join(path, name))
-        written[name] = spark.read.parquet(fs.join(path, name))
-    for spec in model.entities:
-        pit_table(written, spec).write.parquet(fs.join(path, spec.pit))
+    fs.run_concurrently([lambda n=n, d=d: d.write.parquet(fs.join(path, n)) for n, d in tables.items()])
+    written = {n: spark.read.parquet(fs.join(path, n)) for n in tables}
+    fs.run_concurrently([
+        lambda spec=spec: pit_table(written, spec).write.parquet(fs.join(path, spec.pit)) for spec in model.entities
+    ])
     store.mark_published(path, {"last_batch": last, "tables": list(model.vault_tables)})
     return store.published()
 
