@@ -15,9 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultforge import fs
-from vaultforge.model import RETAIL
 from vaultforge.plans import gold, load
 from vaultforge.plans.store import VaultStore
+from vaultforge.functions.hashing import hash_diff as _hash_diff
+from vaultforge.functions.hashing import hash_key as _hash_key
+from vaultforge.functions.hashing import key_text as _key_text
+from vaultforge.functions.hashing import link_hash_key as _link_hash_key
+from vaultforge.model import CUSTOMER, ENTITIES, LINK, ORDER, PRODUCT
+from vaultforge.operators import checks
+from vaultforge.plans import analytics
+from vaultforge.sources.extracts import read_extract, read_load_batches, read_raw, stage
 from vaultforge.sources.extracts import table_path
 
 # Reporting time used by the published reports.
@@ -143,5 +150,217 @@ def first_batch_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def batch_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every violation that made a batch's load reject it."""
     v = replayed_vault(spark, folder)
-    from vaultforge.operators.checks import VIOLATION_COLUMNS, VIOLATION_SCHEMA
-    return v.store.read_all("violations", VIOLATION_SCHEMA).select(*VIOLATION_COLUMNS)
+    return v.store.read_all("violations", checks.VIOLATION_SCHEMA).select(*checks.VIOLATION_COLUMNS)
+
+
+# ---------------------------------------------------------------- staging and keys
+
+
+
+def _staged(spark: SparkSession, folder: str, extract: str) -> DataFrame:
+    return stage(read_extract(spark, folder, extract))
+
+
+def stage_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return _staged(spark, folder, "customer_snapshots")
+
+
+def stage_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _staged(spark, folder, "product_snapshots")
+
+
+def stage_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return _staged(spark, folder, "order_snapshots")
+
+
+def hash_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The hash key of every business key in the extracts."""
+    parts = [
+        read_extract(spark, folder, e.extract).select(_key_text(e.key).alias("business_key"))
+        .filter(F.col("business_key").isNotNull()).distinct()
+        .select(F.lit(e.name).alias("entity"), "business_key", _hash_key("business_key").alias("hash_key"))
+        for e in ENTITIES
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def link_hash_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The link hash of every order-customer-product triple in the extracts."""
+    o = read_extract(spark, folder, "order_snapshots").select("batch_id", "order_id", "customer_id", "product_id")
+    p = read_extract(spark, folder, "product_snapshots").select("batch_id", "product_id", "product_code")
+    triples = o.join(p, ["batch_id", "product_id"]).select("order_id", "customer_id", "product_code").distinct()
+    return triples.withColumn(
+        LINK.hk, _link_hash_key(_hash_key("order_id"), _hash_key("customer_id"), _hash_key("product_code")))
+
+
+def hash_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """The change fingerprint of every distinct attribute state in the extracts."""
+    parts = [
+        read_extract(spark, folder, e.extract)
+        .select(F.lit(e.name).alias("entity"), _key_text(e.key).alias("business_key"),
+                _hash_diff(*e.attributes).alias("hash_diff"))
+        .distinct()
+        for e in ENTITIES
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ---------------------------------------------------------------- vault views
+
+def _calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return read_load_batches(spark, folder)
+
+
+def deletion_events(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.deletion_events(tables(spark, folder), _calendar(spark, folder))
+
+
+def date_spine(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.date_spines(tables(spark, folder))
+
+
+def key_date_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.key_date_grids(tables(spark, folder))
+
+
+def asof_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    orders = read_extract(spark, folder, "order_snapshots")
+    return analytics.asof_versions(tables(spark, folder), orders, _calendar(spark, folder))
+
+
+# Day range rebuilt by pit_order_range.
+PIT_RANGE = (dt.date(2024, 4, 1), dt.date(2024, 4, 30))
+
+
+def pit_order_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild only the chosen days of the order PIT."""
+    t = tables(spark, folder)
+    return load.pit_table(t, ORDER, *PIT_RANGE)
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.latest_snapshots(tables(spark, folder))
+
+
+def deletion_status(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.deletion_statuses(tables(spark, folder))
+
+
+def dim_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.dim_customer_history(tables(spark, folder))
+
+
+# Day read by customer_as_of.
+AS_OF_DAY = dt.date(2024, 4, 15)
+
+
+def customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_as_of(tables(spark, folder), AS_OF_DAY)
+
+
+def revenue_by_tier_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revenue_by_tier_at_order_time(tables(spark, folder))
+
+
+def daily_order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_order_status_counts(tables(spark, folder))
+
+
+def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.status_transition_counts(tables(spark, folder))
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_lifetime_value(tables(spark, folder))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_price_history(tables(spark, folder))
+
+
+def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_products_by_category(tables(spark, folder))
+
+
+def order_reassignments(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.order_reassignments(tables(spark, folder))
+
+
+def stale_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.stale_open_orders(tables(spark, folder), REPORT_AS_OF)
+
+
+def approx_buyers_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_buyers_by_category_month(tables(spark, folder))
+
+
+def approx_status_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_status_duration_percentiles(fact_order_status_timeline(spark, folder))
+
+
+def tier_movement_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.tier_movement_by_month(rpt_customer_tier_history(spark, folder))
+
+
+def daily_revenue_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_revenue_rolling(tables(spark, folder))
+
+
+# ---------------------------------------------------------------- checks
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicate keys in the staged extracts (per batch) and in the vault."""
+    parts = []
+    keys = {"customer_snapshots": [["customer_id"]], "product_snapshots": [["product_id"], ["product_code"]],
+            "order_snapshots": [["order_id"]]}
+    for extract, key_sets in keys.items():
+        staged = _staged(spark, folder, extract)
+        parts += [checks.duplicate_keys(staged, extract, k, per_batch=True) for k in key_sets]
+    t = tables(spark, folder)
+    for e in ENTITIES:
+        parts.append(checks.duplicate_keys(t[e.hub], e.hub, [e.hk], per_batch=False))
+        parts.append(checks.duplicate_keys(t[e.hub], e.hub, [e.bk], per_batch=False))
+        parts.append(checks.duplicate_keys(t[e.details], e.details, [e.hk, "load_date"], per_batch=False))
+        parts.append(checks.duplicate_keys(t[e.deleted], e.deleted, [e.hk, "load_date"], per_batch=False))
+        parts.append(checks.duplicate_keys(t[e.pit], e.pit, [e.hk, "snapshot_date"], per_batch=False))
+    parts.append(checks.duplicate_keys(t[LINK.name], LINK.name, [LINK.hk], per_batch=False))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphans among the extracts (per batch) and among the vault tables."""
+    o = _staged(spark, folder, "order_snapshots")
+    parts = [
+        checks.orphans(o, "order_snapshots", "customer_id", _staged(spark, folder, "customer_snapshots"),
+                       "customer_snapshots", "customer_id", per_batch=True),
+        checks.orphans(o, "order_snapshots", "product_id", _staged(spark, folder, "product_snapshots"),
+                       "product_snapshots", "product_id", per_batch=True),
+    ]
+    t = tables(spark, folder)
+    for e in ENTITIES:
+        for child in (e.details, e.deleted):
+            parts.append(checks.orphans(t[child], child, e.hk, t[e.hub], e.hub, e.hk, per_batch=False))
+    for m in LINK.members:
+        parts.append(checks.orphans(t[LINK.name], LINK.name, m.hk, t[m.hub], m.hub, m.hk, per_batch=False))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts in the source's required columns, per extract batch."""
+    parts = [checks.null_violations(_staged(spark, folder, e.extract), e.extract, list(e.required)) for e in ENTITIES]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Over-long text and overflowing decimals, per extract batch, on the raw files."""
+    parts = []
+    for e in ENTITIES:
+        text, dec = checks.entity_domain_limits(e)
+        parts.append(checks.domain_violations(stage(read_raw(spark, folder, e.extract)), e.extract, text, dec))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
