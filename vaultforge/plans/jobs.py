@@ -22,8 +22,9 @@ from vaultforge.functions.hashing import hash_key as _hash_key
 from vaultforge.functions.hashing import key_text as _key_text
 from vaultforge.functions.hashing import link_hash_key as _link_hash_key
 from vaultforge.model import CUSTOMER, ENTITIES, LINK, ORDER, PRODUCT
-from vaultforge.operators import checks
-from vaultforge.plans import analytics
+from vaultforge.operators import checks, sinks
+from vaultforge.operators import vault as vault_ops
+from vaultforge.plans import analytics, history
 from vaultforge.sources.extracts import read_extract, read_load_batches, read_raw, stage
 from vaultforge.sources.extracts import table_path
 
@@ -364,3 +365,64 @@ def check_domains(spark: SparkSession, folder: str) -> DataFrame:
         text, dec = checks.entity_domain_limits(e)
         parts.append(checks.domain_violations(stage(read_raw(spark, folder, e.extract)), e.extract, text, dec))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ---------------------------------------------------------------- versioning variants and histories
+
+def sat_customer_details_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer satellite under the compare-with-latest rule, same accepted batches."""
+    v = replayed_vault(spark, folder)
+    rows = vault_ops.prepare(v.staged(CUSTOMER, v.accepted_batches()), CUSTOMER)
+    return vault_ops.latest_rule_versions(rows, CUSTOMER)
+
+
+def event_type_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.history_rule(read_raw(spark, folder, "events"))
+
+
+def event_type_history_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return history.latest_rule(read_raw(spark, folder, "events"))
+
+
+# ---------------------------------------------------------------- sinks
+
+# Bucket count of the clustered order satellite.
+CLUSTER_BUCKETS = 8
+
+
+def sink_clustered(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the order satellite bucketed by hash key, newest version first."""
+    v = replayed_vault(spark, folder)
+    path = fs.join(v.store.root, "clustered", fs.new_id())
+    table = "sat_order_details_clustered_" + path.rsplit("/", 1)[1]
+    return sinks.write_clustered(v[ORDER.details], path, ORDER.hk, CLUSTER_BUCKETS, "load_date", table)
+
+
+def vault_after(spark: SparkSession, folder: str, last_batch: int) -> load.Vault:
+    """The vault after loading the batches up to ``last_batch`` (built once)."""
+    store = VaultStore(spark, vault_root(spark, folder, f"upto-{last_batch}"))
+    if store.published() is None:
+        load.replay(store, folder, upto=last_batch)
+        load.publish(store)
+    return load.Vault(store)
+
+
+def sink_keyed_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Close returning orders' open deletions as a keyed update of the stored table.
+
+    Target: the order deletion satellite after batch 4.  Changes: the order
+    ids of batch 5, closed at batch 5's load time.  The update is written as
+    the table's next version; the previous version stays until it succeeds.
+    """
+    target_vault = vault_after(spark, folder, 4)
+    cal = {b.batch_id: b for b in load.calendar(spark, folder)}
+    root = fs.join(target_vault.store.root, "keyed-update", fs.new_id())
+    sinks.replace(target_vault[ORDER.deleted], root)
+    changes = read_extract(spark, folder, ORDER.extract).filter(F.col("batch_id") == 5).select(
+        _hash_key("order_id").alias(ORDER.hk))
+    updated = sinks.update_by_key(
+        sinks.read_current(spark, root), changes, [ORDER.hk], F.col("load_end_date").isNull(),
+        {"load_end_date": F.lit(cal[5].loaded_at).cast("timestamp_ntz")},
+    )
+    sinks.replace(updated, root)
+    return sinks.read_current(spark, root)

@@ -535,3 +535,23 @@ class Vault:
 
     def staged(self, spec: EntitySpec, batch_ids: list[int] | None = None) -> DataFrame:
         return staged_rows(self.store, self.store.staged_root(), spec, batch_ids)
+
+
+def table_counts(vault: "Vault", model: Model = RETAIL) -> DataFrame:
+    """Row count of each vault table, counted side by side."""
+    names = list(model.vault_tables)
+    counts = fs.run_concurrently([lambda n=n: vault[n].count() for n in names])
+    return vault.spark.createDataFrame(list(zip(names, counts)), "table_name string, row_count bigint")
+
+
+def resume(store: VaultStore, folder: str, model: Model = RETAIL) -> DataFrame:
+    """Finish a replay that stopped: load what is missing and publish.
+
+    Committed batches are skipped.  Rows an unfinished load left in the
+    journal belong to an attempt no commit marker names, so they are never
+    read; the batch is loaded again under a new attempt.  The remaining
+    batches are loaded one at a time, each committed before the next.
+    """
+    replay(store, folder, model, one_by_one=True)
+    publish(store, model)
+    return table_counts(Vault(store, model), model)

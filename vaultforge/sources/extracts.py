@@ -126,3 +126,10 @@ def apply_defaults(df: DataFrame, name: str, now: Column) -> DataFrame:
             fills[field.name] = now.cast(field.dataType)
     out = df.withColumns(fills) if fills else df
     return out.select([f.name for f in schema.fields if f.name in out.columns])
+
+
+def fill_defaults(df: DataFrame, name: str, calendar: DataFrame) -> DataFrame:
+    """:func:`apply_defaults` with each row's "now" taken from its batch's load time."""
+    now = F.col("_loaded_at")
+    joined = df.join(F.broadcast(calendar.select("batch_id", F.col("loaded_at").alias("_loaded_at"))), "batch_id")
+    return apply_defaults(joined, name, now)
