@@ -20,7 +20,13 @@ HK = "hk"
 
 
 def prepare(snapshot: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Add the business key text, its hash key and the change fingerprint."""
+    """Add the business key text, its hash key and the change fingerprint.
+
+    Staged extracts already carry them (hashed once when staged); they are
+    computed only when missing.
+    """
+    if {BK, HK, "hash_diff"} <= set(snapshot.columns):
+        return snapshot
     return snapshot.withColumns({
         BK: key_text(spec.key),
         HK: hash_key(spec.key),

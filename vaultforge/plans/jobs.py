@@ -151,7 +151,7 @@ def first_batch_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def batch_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every violation that made a batch's load reject it."""
     v = replayed_vault(spark, folder)
-    return v.store.read_all("violations", checks.VIOLATION_SCHEMA).select(*checks.VIOLATION_COLUMNS)
+    return v.store.read_violations(checks.VIOLATION_SCHEMA).select(*checks.VIOLATION_COLUMNS)
 
 
 # ---------------------------------------------------------------- staging and keys

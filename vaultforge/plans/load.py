@@ -14,6 +14,7 @@ journal.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -102,8 +103,9 @@ def stage_extracts(store: VaultStore, folder: str, model: Model = RETAIL) -> str
     if done:
         return done
     path = store.new_staging_path()
+    # Keys and fingerprints are hashed here once; every later step reads them.
     fs.run_concurrently([
-        lambda spec=spec: stage(read_extract(store.spark, folder, spec.extract))
+        lambda spec=spec: ops.prepare(stage(read_extract(store.spark, folder, spec.extract)), spec)
         .write.partitionBy("batch_id").parquet(fs.join(path, spec.extract))
         for spec in model.entities
     ])
@@ -111,11 +113,13 @@ def stage_extracts(store: VaultStore, folder: str, model: Model = RETAIL) -> str
 
 
 def staged_rows(store: VaultStore, staged: str, spec: EntitySpec, batch_ids: list[int] | None = None) -> DataFrame:
+    """Staged rows of the given batches, with ``bk``, ``hk`` and ``hash_diff``."""
     schema = EXTRACT_SCHEMAS[spec.extract]
     df = store.spark.read.parquet(fs.join(staged, spec.extract))
     if batch_ids is not None:
         df = df.filter(F.col("batch_id").isin(batch_ids))
-    return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+    derived = [c for c in (ops.BK, ops.HK, "hash_diff") if c in df.columns]
+    return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields] + derived)
 
 
 # ---------------------------------------------------------------- state readers
@@ -188,38 +192,56 @@ def _batch_ids(df: DataFrame) -> list[int]:
     return sorted(int(r.batch_id) for r in df.select("batch_id").distinct().collect())
 
 
-def decide_acceptance(state: JournalState, rows: dict[str, DataFrame], batch_ids: list[int], model: Model):
-    """Which batches of the run are accepted, and the full violation report.
+_REPORT_SCHEMA = T.StructType(list(checks.VIOLATION_SCHEMA.fields) + [T.StructField("stored_rule", T.BooleanType())])
+
+
+def decide_acceptance(store: VaultStore, state: JournalState, rows: dict[str, DataFrame], batch_ids: list[int],
+                      model: Model, attempt: str) -> tuple[list[int], str]:
+    """Write the run's violation report; return the accepted batches and the report's table.
 
     Rules that need only the batch are evaluated for all batches at once.
     Rules judged against the stored vault depend on which earlier batches
-    were accepted: they are evaluated for every batch assuming the current
-    candidate set, and the earliest batch that violates one is certainly
-    rejected; the check repeats until no candidate violates anything.  Each
-    round is one distributed job; the loop runs at most once per batch.
+    were accepted; they are first evaluated assuming every batch that the
+    other rules leave is accepted.  The report is written once and its small
+    per-batch summary read back; if a candidate violates a stored-vault
+    rule, the earliest such batch is certainly rejected, and the report is
+    rewritten for the remaining candidates until none violates anything.
     """
+    spark = store.spark
     c, p, o = rows["customer"], rows["product"], rows["order"]
     intrinsic = checks.intrinsic_violations(c, p, o)
     intrinsic_bad = checks.summarise(intrinsic).select("batch_id").distinct()
-    # First round in one job: candidates are the batches the intrinsic rules
-    # leave, expressed as a DataFrame so both rule sets evaluate together.
-    candidates = spark_ids(c.sparkSession, batch_ids).join(intrinsic_bad, "batch_id", "left_anti")
-    codes, versions = _stored_history(state, rows, candidates, model)
-    stored = checks.stored_violations(c, p, o, codes, versions)
-    found = (
-        intrinsic_bad.select("batch_id", F.lit("intrinsic").alias("kind"))
-        .unionByName(stored.select("batch_id", F.lit("stored").alias("kind")).distinct())
-        .collect()
-    )
-    rejected = {int(r.batch_id) for r in found if r.kind == "intrinsic"}
-    accepted = [b for b in batch_ids if b not in rejected]
-    clashing = sorted({int(r.batch_id) for r in found if r.kind == "stored"} & set(accepted))
-    while clashing:
+    accepted: list[int] | None = None
+    round_ = 0
+    while True:
+        if accepted is None:
+            candidates = spark_ids(spark, batch_ids).join(intrinsic_bad, "batch_id", "left_anti")
+        else:
+            candidates = spark_ids(spark, accepted)
+        codes, versions = _stored_history(state, rows, candidates, model)
+        stored = checks.stored_violations(c, p, o, codes, versions).withColumn("_stored", F.lit(True))
+        flagged = [f.withColumn("_stored", F.lit(False)) for f in intrinsic] + [stored]
+        report = (
+            reduce(DataFrame.unionByName, flagged)
+            .groupBy("batch_id", "source_table", "rule", "business_key")
+            .agg(F.count(F.lit(1)).alias("rows"), F.max("_stored").alias("stored_rule"))
+        )
+        table = f"violations_r{round_}"
+        store.write(report, table, attempt)
+        summary = (
+            spark.read.schema(_REPORT_SCHEMA).parquet(store.journal_path(table, attempt))
+            .groupBy("batch_id")
+            .agg(F.count_if(~F.col("stored_rule")).alias("intrinsic"), F.count_if("stored_rule").alias("stored"))
+            .collect()
+        )
+        if accepted is None:
+            bad = {int(r.batch_id) for r in summary if r.intrinsic > 0}
+            accepted = [b for b in batch_ids if b not in bad]
+        clashing = sorted(int(r.batch_id) for r in summary if r.stored > 0 and int(r.batch_id) in accepted)
+        if not clashing:
+            return accepted, table
         accepted.remove(clashing[0])
-        codes, versions = _stored_history(state, rows, spark_ids(c.sparkSession, accepted), model)
-        stored = checks.stored_violations(c, p, o, codes, versions)
-        clashing = [b for b in _batch_ids(stored) if b in accepted]
-    return accepted, checks.summarise(intrinsic + [stored])
+        round_ += 1
 
 
 def spark_ids(spark: SparkSession, ids: list[int]) -> DataFrame:
@@ -292,9 +314,8 @@ def load_run(store: VaultStore, staged: str, batches: list[Batch], model: Model
     state = JournalState(store, model)
     rows = {spec.name: ops.prepare(staged_rows(store, staged, spec, ids), spec) for spec in model.entities}
 
-    accepted, violations = decide_acceptance(state, rows, ids, model)
     attempt = fs.new_id()
-    store.write(violations, "violations", attempt)
+    accepted, report = decide_acceptance(store, state, rows, ids, model, attempt)
 
     acc = [b for b in todo if b.batch_id in accepted]
     m = len(acc)
@@ -329,16 +350,15 @@ def load_run(store: VaultStore, staged: str, batches: list[Batch], model: Model
     fs.run_concurrently([lambda d=d, t=t: store.write(d, t, attempt) for d, t in writes])
 
     stats = _run_stats(store, attempt, model)
-    full = T.StructType(list(checks.VIOLATION_SCHEMA.fields))
     v_rows = {int(r.batch_id): int(r.n) for r in
-              spark.read.schema(full).parquet(store.journal_path("violations", attempt))
+              spark.read.schema(_REPORT_SCHEMA).parquet(store.journal_path(report, attempt))
               .groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     last = max(committed.values(), key=lambda x: x["batch_id"]) if committed else None
     totals = dict(last["totals"]) if last else {}
     markers = []
     for batch in todo:
         b = batch.batch_id
-        base = {"batch_id": b, "attempt": attempt, "loaded_at": str(batch.loaded_at)}
+        base = {"batch_id": b, "attempt": attempt, "loaded_at": str(batch.loaded_at), "violations": report}
         if b not in accepted:
             markers.append(store.commit({**base, "status": "rejected", "violation_rows": v_rows.get(b, 0),
                                          "totals": totals}))

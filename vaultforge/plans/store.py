@@ -110,19 +110,18 @@ class VaultStore:
     def mark_published(self, path: str, payload: dict) -> None:
         fs.write_json(self.spark, fs.join(path, "_PUBLISHED.json"), {**payload, "path": path})
 
-    def read_all(self, table: str, schema: T.StructType) -> DataFrame:
-        """Rows of every committed batch, accepted or rejected."""
-        visible: dict[str, list[int]] = {}
-        for b, m in sorted(self.commits().items()):
-            visible.setdefault(m["attempt"], []).append(b)
-        return self.read(table, schema, extra=None) if not visible else self._read_visible(table, schema, visible)
-
-    def _read_visible(self, table: str, schema: T.StructType, visible: dict[str, list[int]]) -> DataFrame:
+    def read_violations(self, schema: T.StructType) -> DataFrame:
+        """The violation report of every committed batch, accepted or rejected."""
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+        visible: dict[tuple[str, str], list[int]] = {}
+        for b, m in sorted(self.commits().items()):
+            visible.setdefault((m["attempt"], m.get("violations", "violations")), []).append(b)
         parts = [
             self.spark.read.schema(full).parquet(self.journal_path(table, attempt)).filter(F.col("batch_id").isin(ids))
-            for attempt, ids in visible.items()
+            for (attempt, table), ids in visible.items()
         ]
+        if not parts:
+            return self.spark.createDataFrame([], full)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
