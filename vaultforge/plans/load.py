@@ -112,10 +112,20 @@ def stage_extracts(store: VaultStore, folder: str, model: Model = RETAIL) -> str
     return store.mark_staged(path)
 
 
-def staged_rows(store: VaultStore, staged: str, spec: EntitySpec, batch_ids: list[int] | None = None) -> DataFrame:
-    """Staged rows of the given batches, with ``bk``, ``hk`` and ``hash_diff``."""
+def staged_rows(store: VaultStore, staged: str | dict[int, str], spec: EntitySpec,
+                batch_ids: list[int] | None = None) -> DataFrame:
+    """Staged rows of the given batches, with ``bk``, ``hk`` and ``hash_diff``.
+
+    ``staged`` is one staging folder for all batches, or a folder per batch
+    (batches that arrived one at a time).
+    """
     schema = EXTRACT_SCHEMAS[spec.extract]
-    df = store.spark.read.parquet(fs.join(staged, spec.extract))
+    if isinstance(staged, dict):
+        ids = sorted(staged) if batch_ids is None else batch_ids
+        parts = [store.spark.read.parquet(fs.join(staged[b], spec.extract)) for b in ids]
+        df = reduce(DataFrame.unionByName, parts)
+    else:
+        df = store.spark.read.parquet(fs.join(staged, spec.extract))
     if batch_ids is not None:
         df = df.filter(F.col("batch_id").isin(batch_ids))
     derived = [c for c in (ops.BK, ops.HK, "hash_diff") if c in df.columns]
@@ -295,7 +305,7 @@ def _deletion_changes(state: JournalState, prepared: DataFrame, spec: EntitySpec
     return opened, closed_before
 
 
-def load_run(store: VaultStore, staged: str, batches: list[Batch], model: Model = RETAIL) -> list[dict]:
+def load_run(store: VaultStore, staged: str | dict[int, str], batches: list[Batch], model: Model = RETAIL) -> list[dict]:
     """Validate and load consecutive batches in one pass; commit each.
 
     Equivalent to loading the batches one after the other: each hub key,
