@@ -29,6 +29,7 @@ class VaultStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commits: dict[int, dict] | None = None
 
     # ------------------------------------------------------------ staging
     def staged_root(self) -> str | None:
@@ -45,18 +46,22 @@ class VaultStore:
         return fs.join(self.root, "staged", fs.new_id())
 
     # ------------------------------------------------------------ commits
-    def commits(self) -> dict[int, dict]:
-        out = {}
-        for name in fs.list_names(self.spark, fs.join(self.root, "commits")):
-            if name.endswith(".json"):
-                m = fs.read_json(self.spark, fs.join(self.root, "commits", name))
-                out[int(m["batch_id"])] = m
-        return out
+    def commits(self, refresh: bool = False) -> dict[int, dict]:
+        """Commit markers by batch id (cached; markers are never changed)."""
+        known = dict(self._commits or {})
+        names = fs.list_names(self.spark, fs.join(self.root, "commits"))
+        if refresh or len([n for n in names if n.endswith(".json")]) != len(known):
+            for name in names:
+                if name.endswith(".json") and int(name[:-5]) not in known:
+                    m = fs.read_json(self.spark, fs.join(self.root, "commits", name))
+                    known[int(m["batch_id"])] = m
+            self._commits = known
+        return dict(known)
 
     def commit(self, marker: dict) -> dict:
         path = fs.join(self.root, "commits", f"{int(marker['batch_id']):08d}.json")
         fs.write_json(self.spark, path, marker)
-        return fs.read_json(self.spark, path)
+        return self.commits()[int(marker["batch_id"])]
 
     # ------------------------------------------------------------ journal
     def journal_path(self, table: str, attempt: str) -> str:
