@@ -24,7 +24,7 @@ from vaultforge.functions.hashing import link_hash_key as _link_hash_key
 from vaultforge.model import CUSTOMER, ENTITIES, LINK, ORDER, PRODUCT
 from vaultforge.operators import checks, sinks
 from vaultforge.operators import vault as vault_ops
-from vaultforge.plans import analytics, history
+from vaultforge.plans import analytics, history, model_training
 from vaultforge.sources.extracts import read_extract, read_load_batches, read_raw, stage
 from vaultforge.sources.extracts import table_path
 
@@ -426,3 +426,17 @@ def sink_keyed_update(spark: SparkSession, folder: str) -> DataFrame:
     )
     sinks.replace(updated, root)
     return sinks.read_current(spark, root)
+
+
+# ---------------------------------------------------------------- learning
+
+# Orders first loaded from this batch on are held out for scoring.
+HOLDOUT_FROM_BATCH = 9
+
+
+def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on earlier orders, score orders first loaded in the last batches."""
+    v = replayed_vault(spark, folder)
+    first_batch = load.JournalState(v.store, v.model).hub(ORDER).select(ORDER.hk, F.col("batch_id").alias("first_batch"))
+    feats = model_training.order_features(v, first_batch)
+    return model_training.train_and_score(feats, HOLDOUT_FROM_BATCH)
