@@ -36,7 +36,8 @@ def hd(attrs):
     return "md5(concat_ws('|', " + ", ".join(f"coalesce(CAST({a} AS VARCHAR), '')" for a in attrs) + "))"
 
 
-def replay(folder: str, upto: int | None = None, compare: str = "history") -> duckdb.DuckDBPyConnection:
+def replay(folder: str, upto: int | None = None, compare: str = "history",
+           accept: set[int] | None = None) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in ("load_batches", "customer_snapshots", "product_snapshots", "order_snapshots"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
@@ -58,7 +59,7 @@ def replay(folder: str, upto: int | None = None, compare: str = "history") -> du
             break
         for e, s in ENTITIES.items():
             con.execute(f"CREATE OR REPLACE TEMP TABLE b_{e} AS SELECT DISTINCT * FROM {s['src']} WHERE batch_id = {b}")
-        n_viol = _validate(con, b)
+        n_viol = _validate(con, b) if accept is None else (0 if b in accept else 1)
         if n_viol:
             con.execute(f"INSERT INTO audit VALUES ({b}, 'batch', 'reject', {n_viol})")
             continue
