@@ -130,3 +130,27 @@ def test_customer_as_of_matches_pit(spark, both):
     day = dt.date(2024, 4, 15)
     pit = v["pit_customer"].filter(f"snapshot_date = DATE'{day}' AND sat_customer_details_ldts IS NOT NULL")
     assert jobs.customer_as_of(spark, folder).count() == pit.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_snapshot_diff_against_sql(spark, folder):
+    import duckdb
+    f = data_dir(folder)
+    con = duckdb.connect()
+    parts = []
+    for src, table, key in (("customers", "customer_snapshots", "customer_id"),
+                            ("products", "product_snapshots", "product_id"), ("orders", "order_snapshots", "order_id")):
+        con.execute(f"CREATE VIEW {table} AS SELECT DISTINCT * FROM read_parquet('{f}/{table}.parquet')")
+        rowset = f"(SELECT * EXCLUDE (batch_id) FROM {table} x WHERE x.batch_id = {{b}} AND x.{key} = k.{key})"
+        parts.append(f"""
+          SELECT '{src}', b.batch_id, k.{key},
+                 CASE WHEN NOT EXISTS {rowset.format(b='b.batch_id')} THEN 'delete'
+                      WHEN NOT EXISTS {rowset.format(b='b.batch_id - 1')} THEN 'insert'
+                      WHEN EXISTS ({rowset.format(b='b.batch_id')} EXCEPT {rowset.format(b='b.batch_id - 1')})
+                        OR EXISTS ({rowset.format(b='b.batch_id - 1')} EXCEPT {rowset.format(b='b.batch_id')})
+                      THEN 'update' END c
+          FROM (SELECT DISTINCT batch_id FROM {table} WHERE batch_id >= 2) b,
+               (SELECT DISTINCT {key} FROM {table}) k
+          WHERE EXISTS (SELECT 1 FROM {table} y WHERE y.{key} = k.{key} AND y.batch_id IN (b.batch_id, b.batch_id - 1))""")
+    expected = [r for r in con.execute(" UNION ALL ".join(parts)).fetchall() if r[3] is not None]
+    assert rows(jobs.snapshot_diff(spark, f)) == sorted(expected, key=repr)

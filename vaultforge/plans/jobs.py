@@ -22,7 +22,7 @@ from vaultforge.functions.hashing import hash_key as _hash_key
 from vaultforge.functions.hashing import key_text as _key_text
 from vaultforge.functions.hashing import link_hash_key as _link_hash_key
 from vaultforge.model import CUSTOMER, ENTITIES, LINK, ORDER, PRODUCT
-from vaultforge.operators import checks, sinks
+from vaultforge.operators import cdc, checks, sinks
 from vaultforge.operators import vault as vault_ops
 from vaultforge.plans import analytics, history, model_training
 from vaultforge.sources.extracts import read_extract, read_load_batches, read_raw, stage
@@ -440,3 +440,12 @@ def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
     first_batch = load.JournalState(v.store, v.model).hub(ORDER).select(ORDER.hk, F.col("batch_id").alias("first_batch"))
     feats = model_training.order_features(v, first_batch)
     return model_training.train_and_score(feats, HOLDOUT_FROM_BATCH)
+
+
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys inserted, deleted or updated between consecutive extracts, per source."""
+    parts = []
+    for e, key in ((CUSTOMER, "customer_id"), (PRODUCT, "product_id"), (ORDER, "order_id")):
+        diff = cdc.snapshot_diff(read_extract(spark, folder, e.extract), key)
+        parts.append(diff.select(F.lit(e.source).alias("source_table"), "batch_id", "business_key", "change"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
