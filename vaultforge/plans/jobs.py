@@ -449,3 +449,68 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
         diff = cdc.snapshot_diff(read_extract(spark, folder, e.extract), key)
         parts.append(diff.select(F.lit(e.source).alias("source_table"), "batch_id", "business_key", "change"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+STAGED_CUSTOMERS_SQL = "SELECT DISTINCT * FROM customer_snapshots"
+STAGED_PRODUCTS_SQL = "SELECT DISTINCT * FROM product_snapshots"
+STAGED_ORDERS_SQL = "SELECT DISTINCT * FROM order_snapshots"
+
+BUSINESS_KEY_HASHES_SQL = """
+SELECT entity, business_key, md5(upper(trim(business_key, ' '))) AS hash_key FROM (
+  SELECT DISTINCT 'customer' AS entity, CAST(customer_id AS VARCHAR) AS business_key FROM customer_snapshots
+  UNION SELECT DISTINCT 'product', product_code FROM product_snapshots
+  UNION SELECT DISTINCT 'order', CAST(order_id AS VARCHAR) FROM order_snapshots
+) WHERE business_key IS NOT NULL
+"""
+
+LINK_TRIPLE_HASHES_SQL = """
+SELECT DISTINCT o.order_id, o.customer_id, p.product_code,
+  md5(concat_ws('||', md5(upper(trim(CAST(o.order_id AS VARCHAR), ' '))),
+                      md5(upper(trim(CAST(o.customer_id AS VARCHAR), ' '))),
+                      md5(upper(trim(p.product_code, ' '))))) AS lnk_order_hk
+FROM order_snapshots o JOIN product_snapshots p ON o.batch_id = p.batch_id AND o.product_id = p.product_id
+"""
+
+
+def _fingerprint_sql(cols: tuple[str, ...]) -> str:
+    return "md5(concat_ws('|', " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in cols) + "))"
+
+
+ATTRIBUTE_FINGERPRINTS_SQL = " UNION ".join(
+    f"SELECT DISTINCT '{e.name}' AS entity, CAST({e.key} AS VARCHAR) AS business_key, "
+    f"{_fingerprint_sql(e.attributes)} AS hash_diff FROM {e.extract}"
+    for e in ENTITIES
+)
+
+REQUIRED_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{e.extract}' AS table_name, batch_id, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM (SELECT DISTINCT * FROM {e.extract}) GROUP BY batch_id"
+    for e in ENTITIES for c in e.required
+)
+
+EVENT_TYPE_RUNS_SQL = """
+WITH e AS (SELECT DISTINCT user_id, ts, event_type FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+first_at_ts AS (
+  SELECT user_id, ts, event_type FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, ts ORDER BY event_type ASC NULLS FIRST) AS n FROM e)
+  WHERE n = 1),
+marked AS (
+  SELECT *, lag(event_type) OVER w AS previous, row_number() OVER w AS step
+  FROM first_at_ts WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+starts AS (SELECT user_id, ts, event_type FROM marked WHERE step = 1 OR previous IS DISTINCT FROM event_type)
+SELECT user_id, ts AS load_date, lead(ts) OVER (PARTITION BY user_id ORDER BY ts) AS load_end_date, event_type
+FROM starts
+"""
+
+REFERENCE_SQL = {
+    "stage_customers": STAGED_CUSTOMERS_SQL,
+    "stage_products": STAGED_PRODUCTS_SQL,
+    "stage_orders": STAGED_ORDERS_SQL,
+    "hash_key": BUSINESS_KEY_HASHES_SQL,
+    "link_hash_key": LINK_TRIPLE_HASHES_SQL,
+    "hash_diff": ATTRIBUTE_FINGERPRINTS_SQL,
+    "check_not_null": REQUIRED_NULL_COUNTS_SQL,
+    "event_type_history_latest": EVENT_TYPE_RUNS_SQL,
+}
