@@ -101,9 +101,9 @@ SQL = {
 }
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "odd-accepted"])
 def both(request, spark):
-    folder = data_dir(request.param)
+    folder = request.getfixturevalue("odd_accepted") if request.param == "odd-accepted" else data_dir(request.param)
     return folder, replay(folder)
 
 

@@ -10,9 +10,9 @@ from vaultforge.plans import jobs, load
 TABLES = [t for t in RETAIL.vault_tables if not t.startswith("pit_")]
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "odd", "odd-accepted"])
 def both(request, spark):
-    folder = data_dir(request.param)
+    folder = request.getfixturevalue("odd_accepted") if request.param == "odd-accepted" else data_dir(request.param)
     return jobs.replayed_vault(spark, folder), replay(folder), folder
 
 
@@ -23,6 +23,12 @@ def test_tables_match(both, table):
     assert rows(vault[table]) == expected
 
 
+def test_odd_accepted_loads_batches(spark, odd_accepted):
+    v = jobs.replayed_vault(spark, odd_accepted)
+    assert len(v.accepted_batches()) >= 5
+    assert v["sat_customer_details"].count() > 0
+
+
 def test_audit_matches(both, spark):
     vault, con, _ = both
     expected = sorted(con.execute("SELECT * FROM audit").fetchall(), key=repr)
@@ -41,9 +47,9 @@ def test_pit_matches_brute_force(both, entity):
     assert rows(vault[f"pit_{entity}"]) == sorted(pit(con, entity), key=repr)
 
 
-def test_one_by_one_equals_single_pass(spark, tmp_path):
+def test_one_by_one_equals_single_pass(spark, tmp_path, odd_accepted):
     from vaultforge.plans.store import VaultStore
-    folder = data_dir("odd")
+    folder = odd_accepted
     a = VaultStore(spark, str(tmp_path / "a"))
     load.replay(a, folder, one_by_one=True)
     load.publish(a)

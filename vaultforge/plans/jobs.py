@@ -234,9 +234,8 @@ PIT_RANGE = (dt.date(2024, 4, 1), dt.date(2024, 4, 30))
 
 
 def pit_order_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild only the chosen days of the order PIT."""
-    t = tables(spark, folder)
-    return load.pit_table(t, ORDER, *PIT_RANGE)
+    """Rebuild only the chosen days of the stored order PIT and return them."""
+    return load.refresh_pit_days(tables(spark, folder), ORDER, *PIT_RANGE)
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:

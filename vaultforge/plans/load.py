@@ -553,6 +553,9 @@ class Vault:
         return self.store.spark
 
     def table(self, name: str) -> DataFrame:
+        chunks = pit_chunks(self.store, self.meta["path"], name)
+        if chunks is not None:
+            return _read_chunks(self.spark, chunks)
         if name not in self._cache:
             self._cache[name] = self.spark.read.parquet(fs.join(self.meta["path"], name))
         return self._cache[name]
@@ -567,6 +570,54 @@ class Vault:
         return staged_rows(self.store, self.store.staged_root(), spec, batch_ids)
 
 
+# ---------------------------------------------------------------- refreshing PIT days
+
+def _manifest_dir(published: str, table: str) -> str:
+    return fs.join(published, f"_{table}_manifests")
+
+
+def pit_chunks(store: VaultStore, published: str, table: str) -> list[dict] | None:
+    """The chunks making up a PIT after day-range refreshes, newest manifest first.
+
+    A chunk is a folder of PIT rows plus day ranges to leave out; None
+    means the table was never refreshed and is the published folder alone.
+    """
+    names = [n for n in fs.list_names(store.spark, _manifest_dir(published, table)) if n.endswith(".json")]
+    if not names:
+        return None
+    return fs.read_json(store.spark, fs.join(_manifest_dir(published, table), max(names)))["chunks"]
+
+
+def _read_chunks(spark: SparkSession, chunks: list[dict]) -> DataFrame:
+    parts = []
+    for chunk in chunks:
+        df = spark.read.parquet(chunk["path"])
+        for lo, hi in chunk["exclude"]:
+            df = df.filter(~F.col("snapshot_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+        parts.append(df)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def refresh_pit_days(vault: Vault, spec: EntitySpec, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Rebuild only the days ``first_day..last_day`` of a stored PIT.
+
+    The chosen days are written as a new chunk and a new manifest names the
+    earlier chunks with those days left out, plus the new chunk; nothing is
+    rewritten outside the range and nothing is deleted.  Returns the rows of
+    the chosen days as stored after the refresh.
+    """
+    store, published = vault.store, vault.meta["path"]
+    chunks = pit_chunks(store, published, spec.pit) or [{"path": fs.join(published, spec.pit), "exclude": []}]
+    stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{fs.new_id()}"
+    path = fs.join(published, f"_{spec.pit}_days", stamp)
+    pit_table(vault, spec, first_day, last_day).write.parquet(path)
+    kept = [{"path": c["path"], "exclude": c["exclude"] + [[str(first_day), str(last_day)]]} for c in chunks]
+    fs.write_json(store.spark, fs.join(_manifest_dir(published, spec.pit), f"{stamp}.json"),
+                  {"chunks": kept + [{"path": path, "exclude": []}]})
+    refreshed = vault.table(spec.pit)
+    return refreshed.filter(F.col("snapshot_date").between(F.lit(first_day), F.lit(last_day)))
+
+
 def table_counts(vault: "Vault", model: Model = RETAIL) -> DataFrame:
     """Row count of each vault table, counted side by side."""
     names = list(model.vault_tables)

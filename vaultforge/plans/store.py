@@ -85,7 +85,7 @@ class VaultStore:
                 visible.setdefault(m["attempt"], []).append(b)
         for attempt, ids in (extra or {}).items():
             visible.setdefault(attempt, []).extend(ids)
-        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+        full = _with_batch(schema)
         parts = [
             self.spark.read.schema(full).parquet(self.journal_path(table, attempt))
             .filter(F.col("batch_id").isin(ids))
@@ -117,7 +117,7 @@ class VaultStore:
 
     def read_violations(self, schema: T.StructType) -> DataFrame:
         """The violation report of every committed batch, accepted or rejected."""
-        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+        full = _with_batch(schema)
         visible: dict[tuple[str, str], list[int]] = {}
         for b, m in sorted(self.commits().items()):
             visible.setdefault((m["attempt"], m.get("violations", "violations")), []).append(b)
@@ -131,3 +131,9 @@ class VaultStore:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    if "batch_id" in schema.fieldNames():
+        return schema
+    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
