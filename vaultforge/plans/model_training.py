@@ -88,10 +88,13 @@ def train_and_score(features: DataFrame, holdout_from_batch: int, open_only: boo
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+    classes = scored.agg(F.count_distinct("label")).first()[0]
+    # The area under the curve is undefined when the held-out set has one class only.
+    auc = (BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+           if classes == 2 else None)
     return scored.select(
         "order_id", "first_batch", F.col("label").cast("boolean").alias("ends_cancelled"),
         vector_to_array("probability")[1].alias("p_cancelled"),
         (F.col("prediction") == 1.0).alias("predicted_cancelled"),
-        F.lit(auc).alias("holdout_auc"),
+        F.lit(auc).cast("double").alias("holdout_auc"),
     )
