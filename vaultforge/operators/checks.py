@@ -46,28 +46,45 @@ def _summarise(flagged: list[DataFrame]) -> DataFrame:
     )
 
 
-def _duplicates(rows: DataFrame, spec: EntitySpec) -> DataFrame:
-    by_key = Window.partitionBy("batch_id", spec.key)
-    flag = F.count(F.lit(1)).over(by_key) > 1
+def _duplicate_flag(spec: EntitySpec) -> Column:
+    flag = F.count(F.lit(1)).over(Window.partitionBy("batch_id", spec.key)) > 1
     if spec.name == PRODUCT.name:
         flag = flag | (F.count(F.lit(1)).over(Window.partitionBy("batch_id", "product_id")) > 1)
-    return rows.withColumn("_dup", flag).filter("_dup")
+    return flag
+
+
+def _rules(rows: DataFrame, spec: EntitySpec, flags: dict[str, Column]) -> DataFrame:
+    """One flagged row per rule a row breaks, from a single pass over the rows."""
+    marked = rows.select("batch_id", key_text(spec.key).alias("business_key"),
+                         *[c.alias(f"_{r}") for r, c in flags.items()])
+    rules = F.explode(F.array(*[F.when(F.col(f"_{r}"), F.lit(r)) for r in flags]))
+    return (
+        marked.select("batch_id", F.lit(spec.source).alias("source_table"), rules.alias("rule"), "business_key")
+        .filter(F.col("rule").isNotNull())
+    )
 
 
 def intrinsic_violations(customers: DataFrame, products: DataFrame, orders: DataFrame) -> list[DataFrame]:
-    """Flagged rows for the rules that need nothing but the batch itself."""
+    """Flagged rows for the rules that need nothing but the batch itself.
+
+    Each extract is scanned once: the duplicate, missing-value and length
+    rules are flags of the same pass, and both orphan rules are flags of one
+    pass over the orders.
+    """
     out: list[DataFrame] = []
     for spec, rows in ((CUSTOMER, customers), (PRODUCT, products), (ORDER, orders)):
-        out.append(_flagged(_duplicates(rows, spec), spec, "duplicate_key"))
-        out.append(_flagged(rows.filter(_any([F.col(c).isNull() for c in spec.required])), spec, "missing_value"))
-        too_long = [F.length(c) > n for c, n in spec.text_limits.items()]
-        out.append(_flagged(rows.filter(_any(too_long)), spec, "too_long"))
-    for rule, parent, col in (("orphan_customer", customers, "customer_id"), ("orphan_product", products, "product_id")):
-        orphans = (
-            orders.filter(F.col(col).isNotNull())
-            .join(parent.select("batch_id", col).distinct(), ["batch_id", col], "left_anti")
-        )
-        out.append(_flagged(orphans, ORDER, rule))
+        out.append(_rules(rows, spec, {
+            "duplicate_key": _duplicate_flag(spec),
+            "missing_value": _any([F.col(c).isNull() for c in spec.required]),
+            "too_long": _any([F.length(c) > n for c, n in spec.text_limits.items()]),
+        }))
+    present_c = customers.select("batch_id", "customer_id").distinct().withColumn("_c", F.lit(True))
+    present_p = products.select("batch_id", "product_id").distinct().withColumn("_p", F.lit(True))
+    linked = orders.join(present_c, ["batch_id", "customer_id"], "left").join(present_p, ["batch_id", "product_id"], "left")
+    out.append(_rules(linked, ORDER, {
+        "orphan_customer": F.col("customer_id").isNotNull() & F.col("_c").isNull(),
+        "orphan_product": F.col("product_id").isNotNull() & F.col("_p").isNull(),
+    }))
     return out
 
 
