@@ -26,38 +26,49 @@ def _ts(value) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def current(tables: Tables, spec: EntitySpec) -> DataFrame:
+    """Per key: its newest version, newest deletion row and deletion status.
+
+    Columns: ``hk, snapshot_date, details_ldts, deleted_ldts, is_deleted,
+    deleted_at`` and the version's attributes.  One ``max_by`` aggregate
+    per satellite (partial aggregation before the shuffle, no join back);
+    ``snapshot_date`` is the spine's last day, where a fully rebuilt PIT
+    holds exactly these pointers.
+    """
+    d = tables[spec.details]
+    attrs = [c for c in d.columns if c not in (spec.hk, "load_date", "load_end_date", "record_source", "hash_diff")]
+    newest = d.groupBy(spec.hk).agg(F.max_by(F.struct("load_date", *attrs), "load_date").alias("_v"))
+    dels = tables[spec.deleted].groupBy(spec.hk).agg(
+        F.max_by(F.struct("load_date", "load_end_date", "is_deleted"), "load_date").alias("_d"))
+    hi = pit_ops.spine_bounds(d, tables[spec.deleted]).select(F.col("hi").alias("snapshot_date"))
+    deleted = F.coalesce(F.col("_d.is_deleted").eqNullSafe(True) & F.col("_d.load_end_date").isNull(), F.lit(False))
+    return newest.join(dels, spec.hk, "left").crossJoin(hi).select(
+        spec.hk, "snapshot_date",
+        F.col("_v.load_date").alias("details_ldts"),
+        F.col("_d.load_date").alias("deleted_ldts"),
+        deleted.alias("is_deleted"),
+        F.when(deleted, F.col("_d.load_date")).alias("deleted_at"),
+        *[F.col(f"_v.{a}").alias(a) for a in attrs],
+    )
+
+
 def latest(tables: Tables, spec: EntitySpec) -> DataFrame:
     """Per key: ``hk, snapshot_date, details_ldts, deleted_ldts``."""
-    return pit_ops.latest_pointers(tables[spec.details], tables[spec.deleted], spec.hk)
+    return current(tables, spec).select(spec.hk, "snapshot_date", "details_ldts", "deleted_ldts")
 
 
-def deletion_status(tables: Tables, spec: EntitySpec, latest_rows: DataFrame | None = None) -> DataFrame:
-    """``hk, is_deleted, deleted_at`` for each key of the latest snapshot.
+def deletion_status(tables: Tables, spec: EntitySpec) -> DataFrame:
+    """``hk, is_deleted, deleted_at`` (with the pointers) for each key with a version.
 
     A key is deleted when the deletion row its pointer names is still open.
     """
-    lat = latest_rows if latest_rows is not None else latest(tables, spec)
-    d = tables[spec.deleted].select(
-        spec.hk, F.col("load_date").alias("deleted_ldts"), F.col("load_end_date").alias("_end"),
-        F.col("is_deleted").alias("_flag"),
-    )
-    joined = lat.join(d, [spec.hk, "deleted_ldts"], "left")
-    deleted = F.coalesce(F.col("_flag").eqNullSafe(True) & F.col("_end").isNull(), F.lit(False))
-    return joined.select(
-        spec.hk, "snapshot_date", "details_ldts", "deleted_ldts",
-        deleted.alias("is_deleted"),
-        F.when(deleted, F.col("deleted_ldts")).alias("deleted_at"),
-    )
+    return current(tables, spec).select(spec.hk, "snapshot_date", "details_ldts", "deleted_ldts",
+                                        "is_deleted", "deleted_at")
 
 
 def _current(tables: Tables, spec: EntitySpec) -> DataFrame:
-    """Latest pointers joined to hub and the version they point at."""
-    status = deletion_status(tables, spec)
-    versions = tables[spec.details].withColumnRenamed("load_date", "details_ldts")
-    return (
-        status.join(tables[spec.hub].select(spec.hk, spec.bk), spec.hk)
-        .join(versions, [spec.hk, "details_ldts"])
-    )
+    """Current state joined to the hub's business key."""
+    return current(tables, spec).join(tables[spec.hub].select(spec.hk, spec.bk), spec.hk)
 
 
 def dim_customer(tables: Tables) -> DataFrame:
