@@ -356,10 +356,13 @@ def load_run(store: VaultStore, staged: str | dict[int, str], batches: list[Batc
         [link.hk],
     )
     writes.append((links, link.name))
-    # The deltas are independent of each other: write them side by side.
-    fs.run_concurrently([lambda d=d, t=t: store.write(d, t, attempt) for d, t in writes])
+    # The deltas are independent of each other: write them side by side,
+    # counting rows per batch (and the days they touch) as they are written.
+    observed = fs.run_concurrently([
+        lambda d=d, t=t: store.write(d, t, attempt, _batch_metrics(t, accepted, model)) for d, t in writes
+    ])
+    stats = _stats_from_metrics(dict(zip([t for _, t in writes], observed)), accepted, model)
 
-    stats = _run_stats(store, attempt, model)
     v_rows = {int(r.batch_id): int(r.n) for r in
               spark.read.schema(_REPORT_SCHEMA).parquet(store.journal_path(report, attempt))
               .groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -378,41 +381,39 @@ def load_run(store: VaultStore, staged: str | dict[int, str], batches: list[Batc
     return [store.commits()[b.batch_id] for b in batches]
 
 
-def _run_stats(store: VaultStore, attempt: str, model: Model) -> dict[tuple[str, int], tuple]:
-    """Per table and batch: rows written and first/last day touched (one job)."""
-    spark = store.spark
-    parts = []
+def _day_metric_tables(model: Model) -> set[str]:
+    return {e.details for e in model.entities} | {e.deleted for e in model.entities}
 
-    def add(label: str, table: str, schema: T.StructType, batch_col: str, day_col: str | None = None):
-        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        df = spark.read.schema(full).parquet(store.journal_path(table, attempt))
-        day = F.to_date(day_col) if day_col else F.lit(None).cast("date")
-        parts.append(
-            df.filter(F.col(batch_col).isNotNull())
-            .groupBy(F.col(batch_col).alias("batch_id"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min(day).alias("lo"), F.max(day).alias("hi"))
-            .withColumn("label", F.lit(label))
-        )
 
-    for spec in model.entities:
-        add(spec.hub, spec.hub, hub_schema(spec), "batch_id")
-        add(spec.details, spec.details, versions_schema(spec), "batch_id", "load_date")
-        opened = T.StructType(list(deleted_schema(spec).fields) + [T.StructField("closed_batch", T.LongType())])
-        add(spec.deleted, spec.deleted, opened, "batch_id", "load_date")
-        # Deletions opened and closed within the run are updates of the closing batch.
-        add(f"{spec.deleted}:closed", spec.deleted, opened, "closed_batch")
-        add(f"{spec.deleted}:closed", f"{spec.deleted}_closes", closes_schema(spec), "batch_id")
-    add(model.link.name, model.link.name, link_schema(model), "batch_id")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def _batch_metrics(table: str, batch_ids: list[int], model: Model) -> list:
+    """Per batch: rows, first and last day touched, and closes recorded."""
+    out = []
+    for b in batch_ids:
+        mine = F.col("batch_id") == b
+        out.append(F.count_if(mine).alias(f"n_{b}"))
+        if table in _day_metric_tables(model):
+            out.append(F.min(F.when(mine, F.to_date("load_date"))).alias(f"lo_{b}"))
+            out.append(F.max(F.when(mine, F.to_date("load_date"))).alias(f"hi_{b}"))
+        if table in {e.deleted for e in model.entities}:
+            # Deletions opened and closed within the run update the closing batch.
+            out.append(F.count_if(F.col("closed_batch") == b).alias(f"closed_{b}"))
+    return out
+
+
+def _stats_from_metrics(observed: dict[str, dict], batch_ids: list[int], model: Model) -> dict[tuple[str, int], tuple]:
     stats: dict[tuple[str, int], tuple] = {}
-    for r in out.collect():
-        key = (r.label, int(r.batch_id))
-        n, lo, hi = stats.get(key, (0, None, None))
-        los = [d for d in (lo, r.lo) if d is not None]
-        his = [d for d in (hi, r.hi) if d is not None]
-        stats[key] = (n + int(r.n), min(los) if los else None, max(his) if his else None)
+    for table, m in observed.items():
+        for b in batch_ids:
+            if table.endswith("_closes"):
+                label = table[: -len("_closes")] + ":closed"
+                n, lo, hi = stats.get((label, b), (0, None, None))
+                stats[(label, b)] = (n + int(m.get(f"n_{b}", 0)), lo, hi)
+                continue
+            stats[(table, b)] = (int(m.get(f"n_{b}", 0)), m.get(f"lo_{b}"), m.get(f"hi_{b}"))
+            if f"closed_{b}" in m:
+                label = f"{table}:closed"
+                n, lo, hi = stats.get((label, b), (0, None, None))
+                stats[(label, b)] = (n + int(m[f"closed_{b}"]), lo, hi)
     return stats
 
 

@@ -18,7 +18,7 @@ batch, so each load writes only what changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,9 +67,19 @@ class VaultStore:
     def journal_path(self, table: str, attempt: str) -> str:
         return fs.join(self.root, "journal", table, attempt)
 
-    def write(self, df: DataFrame, table: str, attempt: str) -> None:
-        """Append rows of one load attempt, partitioned by ``batch_id``."""
-        df.write.mode("errorifexists").partitionBy("batch_id").parquet(self.journal_path(table, attempt))
+    def write(self, df: DataFrame, table: str, attempt: str, metrics: list | None = None) -> dict:
+        """Append rows of one load attempt, partitioned by ``batch_id``.
+
+        ``metrics`` are aggregate columns observed on the rows while they are
+        written, so counting them needs no second pass.
+        """
+        out = df
+        obs = None
+        if metrics:
+            obs = Observation(f"{table}-{attempt}-{id(df)}")
+            out = df.observe(obs, *metrics)
+        out.write.mode("errorifexists").partitionBy("batch_id").parquet(self.journal_path(table, attempt))
+        return dict(obs.get) if obs is not None else {}
 
     def read(self, table: str, schema: T.StructType, extra: dict[str, list[int]] | None = None) -> DataFrame:
         """Journal rows of every accepted batch.
