@@ -36,9 +36,24 @@ INPUT_TABLES = ("load_batches", "customer_snapshots", "product_snapshots", "orde
 _opened: dict[tuple[int, str], load.Vault] = {}
 
 
+def _code_digest() -> str:
+    """Digest of this library's source, so a changed library never reuses an old vault."""
+    import hashlib
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        h.update(path.read_bytes())
+    return h.hexdigest()[:10]
+
+
+CODE_DIGEST = _code_digest()
+
+
 def vault_root(spark: SparkSession, folder: str, purpose: str = "vault") -> str:
     digest = fs.fingerprint(spark, [table_path(folder, t) for t in INPUT_TABLES])
-    return fs.join(fs.work_root(spark), "vaultforge", f"{purpose}-{digest}")
+    return fs.join(fs.work_root(spark), "vaultforge", f"{purpose}-{CODE_DIGEST}-{digest}")
 
 
 def replayed_vault(spark: SparkSession, folder: str) -> load.Vault:

@@ -106,7 +106,7 @@ def stage_extracts(store: VaultStore, folder: str, model: Model = RETAIL) -> str
     # Keys and fingerprints are hashed here once; every later step reads them.
     fs.run_concurrently([
         lambda spec=spec: ops.prepare(stage(read_extract(store.spark, folder, spec.extract)), spec)
-        .write.partitionBy("batch_id").parquet(fs.join(path, spec.extract))
+        .sortWithinPartitions("batch_id").write.partitionBy("batch_id").parquet(fs.join(path, spec.extract))
         for spec in model.entities
     ])
     return store.mark_staged(path)

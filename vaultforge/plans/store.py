@@ -78,7 +78,9 @@ class VaultStore:
         if metrics:
             obs = Observation(f"{table}-{attempt}-{id(df)}")
             out = df.observe(obs, *metrics)
-        out.write.mode("errorifexists").partitionBy("batch_id").parquet(self.journal_path(table, attempt))
+        # Rows sorted by the partition column let each task write one file at a time.
+        (out.sortWithinPartitions("batch_id").write.mode("errorifexists")
+         .partitionBy("batch_id").parquet(self.journal_path(table, attempt)))
         return dict(obs.get) if obs is not None else {}
 
     def read(self, table: str, schema: T.StructType, extra: dict[str, list[int]] | None = None) -> DataFrame:
