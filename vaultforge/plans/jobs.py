@@ -453,7 +453,8 @@ def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
     v = replayed_vault(spark, folder)
     first_batch = load.JournalState(v.store, v.model).hub(ORDER).select(ORDER.hk, F.col("batch_id").alias("first_batch"))
     feats = model_training.order_features(v, first_batch)
-    return model_training.train_and_score(feats, HOLDOUT_FROM_BATCH)
+    model_path = fs.join(v.store.root, "models", f"order-cancellation-{fs.new_id()}")
+    return model_training.train_and_score(feats, HOLDOUT_FROM_BATCH, model_path)
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -67,11 +67,13 @@ def order_features(tables: Mapping[str, DataFrame], first_batch: DataFrame) -> D
     ).fillna(0.0, subset=list(NUMERIC))
 
 
-def train_and_score(features: DataFrame, holdout_from_batch: int, open_only: bool = True) -> DataFrame:
+def train_and_score(features: DataFrame, holdout_from_batch: int, model_path: str, open_only: bool = True) -> DataFrame:
     """Fit on orders first loaded before ``holdout_from_batch``; score the rest.
 
     With ``open_only`` orders already cancelled in their first stored state
-    are left out, since their outcome is known.  Returns the held-out
+    are left out, since their outcome is known.  The fitted pipeline is
+    stored at ``model_path`` and the held-out orders are scored with the
+    stored copy.  Returns the held-out
     orders with the predicted probability of ending cancelled and, on every
     row, the held-out area under the ROC curve.
     """
@@ -86,8 +88,8 @@ def train_and_score(features: DataFrame, holdout_from_batch: int, open_only: boo
     stages.append(StandardScaler(inputCol="numeric", outputCol="numeric_scaled"))
     stages.append(VectorAssembler(inputCols=["numeric_scaled"] + [f"{c}_vec" for c in CATEGORICAL], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
+    Pipeline(stages=stages).fit(train).write().save(model_path)
+    scored = PipelineModel.load(model_path).transform(test)
     classes = scored.agg(F.count_distinct("label")).first()[0]
     # The area under the curve is undefined when the held-out set has one class only.
     auc = (BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
