@@ -58,6 +58,16 @@ LATEST = """
 """.replace("{as_of}", AS_OF)
 
 SQL = {
+    "dim_product_history": """
+        SELECT s.hub_product_hk, h.product_bk, s.load_date, s.load_end_date, s.load_end_date IS NULL,
+               s.product_name, s.category, s.unit_price, s.currency, s.is_active
+        FROM sat_product_details s JOIN hub_product h USING (hub_product_hk)""",
+    "order_lifecycle_summary": """
+        SELECT h.order_bk, count(*), arg_min(s.status, s.load_date), arg_max(s.status, s.load_date), h.load_date,
+               min(s.load_date) FILTER (WHERE s.status IN ('delivered', 'cancelled')) fa,
+               CASE WHEN fa IS NOT NULL THEN CAST(CAST((date_diff('microsecond', h.load_date, fa) + 18000000) // 36000000
+                    AS DECIMAL(18,0)) / 100 AS DECIMAL(18,2)) END
+        FROM sat_order_details s JOIN hub_order h USING (hub_order_hk) GROUP BY h.order_bk, h.load_date""",
     "dim_customer": "SELECT * FROM dim_c",
     "dim_product": "SELECT * FROM dim_p",
     "fact_orders": "SELECT * FROM fact",

@@ -303,3 +303,35 @@ def daily_revenue_rolling(t: Tables, window_days: int = 7) -> DataFrame:
 
 def entity_of(name: str) -> EntitySpec:
     return {e.name: e for e in ENTITIES}[name]
+
+
+def dim_product_history(t: Tables) -> DataFrame:
+    """Type-2 product dimension: every version with its validity interval."""
+    p = PRODUCT
+    return t[p.details].join(t[p.hub].select(p.hk, p.bk), p.hk).select(
+        F.col(p.hk).alias("product_key"), F.col(p.bk).alias("product_code"),
+        F.col("load_date").alias("valid_from"), F.col("load_end_date").alias("valid_to"),
+        F.col("load_end_date").isNull().alias("is_current"), *p.attributes,
+    )
+
+
+def order_lifecycle_summary(t: Tables) -> DataFrame:
+    """Per order: versions, first and current status, and time to a final status.
+
+    ``final_at`` is the start of the order's first version whose status is
+    final (delivered or cancelled); hours run from the order's creation (its
+    hub load date).  One aggregate per order key.
+    """
+    o = ORDER
+    final = F.col("status").isin("delivered", "cancelled")
+    per_order = t[o.details].groupBy(o.hk).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min_by("status", "load_date").alias("first_status"),
+        F.max_by("status", "load_date").alias("current_status"),
+        F.min(F.when(final, F.col("load_date"))).alias("final_at"),
+    )
+    return per_order.join(t[o.hub].select(o.hk, o.bk, F.col("load_date").alias("created_at")), o.hk).select(
+        F.col(o.bk).alias("order_id"), "versions", "first_status", "current_status", "created_at", "final_at",
+        F.when(F.col("final_at").isNotNull(), hours_between(F.col("created_at"), F.col("final_at")))
+        .alias("hours_to_final"),
+    )

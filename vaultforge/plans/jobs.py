@@ -529,3 +529,11 @@ REFERENCE_SQL = {
     "check_not_null": REQUIRED_NULL_COUNTS_SQL,
     "event_type_history_latest": EVENT_TYPE_RUNS_SQL,
 }
+
+
+def dim_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.dim_product_history(tables(spark, folder))
+
+
+def order_lifecycle_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.order_lifecycle_summary(tables(spark, folder))
