@@ -174,8 +174,9 @@ def daily_order_status_counts(t: Tables) -> DataFrame:
     )
     spine = pit_ops.date_spine(t[o.details], t[o.deleted])
     statuses = deltas.select("status").distinct()
-    # Days x statuses is bounded by the calendar and the status list.
-    grid = spine.crossJoin(F.broadcast(statuses)).withColumnRenamed("snapshot_date", "day")
+    # Days x statuses: both sides are small aggregates; adaptive execution
+    # chooses the join from their measured sizes.
+    grid = spine.crossJoin(statuses).withColumnRenamed("snapshot_date", "day")
     w = Window.partitionBy("status").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = grid.join(deltas, ["status", "day"], "left").withColumn(
         "orders", F.sum(F.coalesce("d", F.lit(0))).over(w).cast("bigint"))
