@@ -164,3 +164,88 @@ def test_snapshot_diff_against_sql(spark, folder):
           WHERE EXISTS (SELECT 1 FROM {table} y WHERE y.{key} = k.{key} AND y.batch_id IN (b.batch_id, b.batch_id - 1))""")
     expected = [r for r in con.execute(" UNION ALL ".join(parts)).fetchall() if r[3] is not None]
     assert rows(jobs.snapshot_diff(spark, f)) == sorted(expected, key=repr)
+
+
+PIT_SQL = """
+CREATE OR REPLACE TABLE pit_{e} AS
+WITH bounds AS (SELECT min(d) lo, max(d) hi FROM (SELECT CAST(load_date AS DATE) d FROM sat_{e}_details
+                UNION ALL SELECT CAST(load_date AS DATE) FROM sat_{e}_deleted)),
+     days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) sd FROM bounds WHERE lo IS NOT NULL)
+SELECT h.hub_{e}_hk hk, sd,
+  (SELECT max(load_date) FROM sat_{e}_details s WHERE s.hub_{e}_hk = h.hub_{e}_hk AND s.load_date < CAST(sd + 1 AS TIMESTAMP)) det,
+  (SELECT max(load_date) FROM sat_{e}_deleted s WHERE s.hub_{e}_hk = h.hub_{e}_hk AND s.load_date < CAST(sd + 1 AS TIMESTAMP)) del
+FROM hub_{e} h, days
+"""
+
+MORE_SQL = {
+    "daily_order_status_counts": """
+        SELECT p.sd, s.status, count(*) FROM pit_order p
+        JOIN sat_order_details s ON s.hub_order_hk = p.hk AND s.load_date = p.det
+        LEFT JOIN sat_order_deleted d ON d.hub_order_hk = p.hk AND d.load_date = p.del
+        WHERE p.del IS NULL OR d.load_end_date < CAST(p.sd + 1 AS TIMESTAMP) GROUP BY ALL""",
+    "customer_as_of": """
+        SELECT h.customer_bk, s.full_name, s.email, s.phone, s.country, s.tier,
+               coalesce(d.is_deleted AND (d.load_end_date IS NULL OR d.load_end_date >= TIMESTAMP '2024-04-16'), false)
+        FROM pit_customer p JOIN hub_customer h ON h.hub_customer_hk = p.hk
+        JOIN sat_customer_details s ON s.hub_customer_hk = p.hk AND s.load_date = p.det
+        LEFT JOIN sat_customer_deleted d ON d.hub_customer_hk = p.hk AND d.load_date = p.del
+        WHERE p.sd = DATE '2024-04-15'""",
+    "revenue_by_tier_at_order_time": """
+        SELECT (SELECT s.tier FROM sat_customer_details s WHERE s.hub_customer_hk = f.customer_key
+                  AND s.load_date < CAST(f.order_date + 1 AS TIMESTAMP) ORDER BY s.load_date DESC LIMIT 1) t,
+               p.category, count(*), CAST(sum(f.total_amount) AS DECIMAL(22,2))
+        FROM fact f JOIN dim_p p ON p.product_key = f.product_key
+        WHERE f.status IS NOT NULL AND f.status <> 'cancelled' GROUP BY ALL""",
+    "top_products_by_category": """
+        SELECT category, CAST(rk AS INTEGER), product_code, product_name, rev FROM (
+          SELECT *, row_number() OVER (PARTITION BY category ORDER BY rev DESC, product_code) rk FROM (
+            SELECT p.category, p.product_code, p.product_name, CAST(sum(f.total_amount) AS DECIMAL(22,2)) rev
+            FROM fact f JOIN dim_p p ON p.product_key = f.product_key
+            WHERE f.status IS NOT NULL AND f.status <> 'cancelled'
+            GROUP BY p.product_key, p.category, p.product_code, p.product_name)) WHERE rk <= 10""",
+    "product_price_history": """
+        SELECT h.product_bk, s.load_date, s.unit_price, s.prev,
+               CASE WHEN s.prev IS NOT NULL AND s.prev <> 0 THEN
+                 CAST(CAST(CAST(sign(s.unit_price - s.prev) AS HUGEINT)
+                      * ((abs(CAST((s.unit_price - s.prev) * 1000000 AS HUGEINT)) * 2 + CAST(s.prev * 100 AS HUGEINT))
+                         // (2 * CAST(s.prev * 100 AS HUGEINT))) AS DECIMAL(18,0)) / 100 AS DECIMAL(18,2)) END
+        FROM (SELECT *, lag(unit_price) OVER w prev, row_number() OVER w n FROM sat_product_details
+              WINDOW w AS (PARTITION BY hub_product_hk ORDER BY load_date)) s JOIN hub_product h USING (hub_product_hk)
+        WHERE s.n = 1 OR s.unit_price IS DISTINCT FROM s.prev""",
+    "tier_movement_by_month": """
+        SELECT date_trunc('month', load_date)::DATE, dir, count(*), count(DISTINCT customer_bk) FROM (
+          SELECT s.load_date, h.customer_bk,
+                 CASE WHEN lag(r.rk) OVER w IS NULL THEN 'initial' WHEN r.rk > lag(r.rk) OVER w THEN 'upgrade'
+                      WHEN r.rk < lag(r.rk) OVER w THEN 'downgrade' ELSE 'lateral' END dir
+          FROM sat_customer_details s JOIN hub_customer h USING (hub_customer_hk)
+          JOIN (VALUES ('bronze', 1), ('silver', 2), ('gold', 3), ('platinum', 4)) r(t, rk) ON r.t = s.tier
+          WINDOW w AS (PARTITION BY s.hub_customer_hk ORDER BY s.load_date)) GROUP BY ALL""",
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE_SQL))
+def test_more_against_sql(spark, both, name):
+    folder, con = both
+    for e in ("customer", "order"):
+        con.execute(PIT_SQL.format(e=e))
+    expected = con.execute(f"WITH {LATEST} {MORE_SQL[name]}").fetchall()
+    assert rows(getattr(jobs, name)(spark, folder)) == sorted(expected, key=repr)
+
+
+def test_deletion_events_and_asof(spark, both):
+    folder, con = both
+    con.execute(f"CREATE OR REPLACE VIEW lb AS SELECT * FROM read_parquet('{folder}/load_batches.parquet')")
+    parts = []
+    for e in ("customer", "product", "order"):
+        parts.append(f"""SELECT '{e}', h.{e}_bk, b.batch_id, 'deleted', d.load_date FROM sat_{e}_deleted d
+                         JOIN hub_{e} h USING (hub_{e}_hk) JOIN lb b ON b.loaded_at = d.load_date
+                         UNION ALL SELECT '{e}', h.{e}_bk, b.batch_id, 'returned', d.load_end_date FROM sat_{e}_deleted d
+                         JOIN hub_{e} h USING (hub_{e}_hk) JOIN lb b ON b.loaded_at = d.load_end_date""")
+    expected = con.execute(" UNION ALL ".join(parts)).fetchall()
+    assert rows(jobs.deletion_events(spark, folder)) == sorted(expected, key=repr)
+    expected = con.execute(f"""
+        SELECT p.batch_id, p.order_id, (SELECT max(s.load_date) FROM sat_order_details s
+               WHERE s.hub_order_hk = md5(upper(trim(CAST(p.order_id AS VARCHAR), ' '))) AND s.load_date < b.extracted_at)
+        FROM (SELECT DISTINCT batch_id, order_id FROM read_parquet('{folder}/order_snapshots.parquet')) p
+        JOIN lb b USING (batch_id)""").fetchall()
+    assert rows(jobs.asof_lookup(spark, folder)) == sorted(expected, key=repr)
