@@ -224,7 +224,10 @@ def decide_acceptance(store: VaultStore, state: JournalState, rows: dict[str, Da
     accepted: list[int] | None = None
     round_ = 0
     while True:
-        if accepted is None:
+        if len(batch_ids) == 1:
+            # No batch of the run precedes the only one: nothing it adds counts as stored.
+            candidates = spark_ids(spark, [])
+        elif accepted is None:
             candidates = spark_ids(spark, batch_ids).join(intrinsic_bad, "batch_id", "left_anti")
         else:
             candidates = spark_ids(spark, accepted)
