@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultforge.functions.hashing import hash_key, key_text
-from vaultforge.model import BUSINESS_KEY_LIMIT, CUSTOMER, ORDER, PRODUCT, EntitySpec, Model
+from vaultforge.model import BUSINESS_KEY_LIMIT, CUSTOMER, ORDER, PRODUCT, EntitySpec
 from vaultforge.operators.vault import HK, prepare
 
 VIOLATION_COLUMNS = ("batch_id", "source_table", "rule", "business_key", "rows")
@@ -268,6 +268,3 @@ def entity_domain_limits(spec: EntitySpec) -> tuple[dict[str, int], dict[str, tu
         text[spec.key] = BUSINESS_KEY_LIMIT
     return text, dict(spec.decimal_limits)
 
-
-def model_required(model: Model) -> dict[str, tuple[str, ...]]:
-    return {e.extract: e.required for e in model.entities}

@@ -198,10 +198,6 @@ def _stored_history(state: JournalState, rows: dict[str, DataFrame], accepted: D
     return codes, versions
 
 
-def _batch_ids(df: DataFrame) -> list[int]:
-    return sorted(int(r.batch_id) for r in df.select("batch_id").distinct().collect())
-
-
 _REPORT_SCHEMA = T.StructType(list(checks.VIOLATION_SCHEMA.fields) + [T.StructField("stored_rule", T.BooleanType())])
 
 
