@@ -249,3 +249,41 @@ def test_deletion_events_and_asof(spark, both):
         FROM (SELECT DISTINCT batch_id, order_id FROM read_parquet('{folder}/order_snapshots.parquet')) p
         JOIN lb b USING (batch_id)""").fetchall()
     assert rows(jobs.asof_lookup(spark, folder)) == sorted(expected, key=repr)
+
+
+def _per_entity(sql: str) -> str:
+    return " UNION ALL ".join(sql.format(e=e) for e in ("customer", "product", "order"))
+
+
+PIT_VIEWS = {
+    "date_spine": _per_entity("""
+        SELECT '{e}', CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) FROM (
+          SELECT min(CAST(load_date AS DATE)) lo, max(CAST(load_date AS DATE)) hi FROM (
+            SELECT load_date FROM sat_{e}_details UNION ALL SELECT load_date FROM sat_{e}_deleted)) WHERE lo IS NOT NULL"""),
+    "latest_snapshot": _per_entity("""
+        SELECT '{e}', hk, sd, det, del FROM (
+          SELECT *, row_number() OVER (PARTITION BY hk ORDER BY sd DESC) n FROM pit_{e} WHERE det IS NOT NULL) WHERE n = 1"""),
+    "deletion_status": _per_entity("""
+        SELECT '{e}', l.hk, coalesce(d.is_deleted AND d.load_end_date IS NULL, false),
+               CASE WHEN d.is_deleted AND d.load_end_date IS NULL THEN d.load_date END
+        FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY hk ORDER BY sd DESC) n FROM pit_{e}
+                             WHERE det IS NOT NULL) WHERE n = 1) l
+        LEFT JOIN sat_{e}_deleted d ON d.hub_{e}_hk = l.hk AND d.load_date = l.del"""),
+}
+
+
+def test_pit_views_against_sql(spark, both):
+    folder, con = both
+    for e in ("customer", "product", "order"):
+        con.execute(PIT_SQL.format(e=e))
+    for name, sql in PIT_VIEWS.items():
+        expected = con.execute(sql).fetchall()
+        assert rows(getattr(jobs, name)(spark, folder)) == sorted(expected, key=repr), name
+    grid = con.execute(_per_entity("SELECT '{e}', count(*), min(sd), max(sd) FROM pit_{e} GROUP BY ALL")).fetchall()
+    from pyspark.sql import functions as F
+    got = jobs.key_date_grid(spark, folder).groupBy("entity").agg(
+        F.count(F.lit(1)), F.min("snapshot_date"), F.max("snapshot_date")).collect()
+    assert sorted(tuple(r) for r in got) == sorted(grid)
+    bad = jobs.key_date_grid(spark, folder).filter(
+        F.col("upper_bound") != F.date_add("snapshot_date", 1).cast("timestamp_ntz")).count()
+    assert bad == 0
