@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from vaultforge.llm import (
     chat_collapse,
+    decontamination,
     language_id,
     near_duplicates,
     piece_codec,
     quality_rules,
     sharding,
+    token_packing,
 )
 from vaultforge.llm.tables import read_table
 
@@ -56,3 +58,13 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
     model = language_id.fit(documents.filter(~held_out))
     return language_id.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark question that occurs in a document, verbatim or re-parameterised."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def pack_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as rows of 2,048 byte-pair ids."""
+    return token_packing.pack_documents(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.tiktoken"))
