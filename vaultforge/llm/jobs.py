@@ -13,6 +13,7 @@ from vaultforge.llm import (
     language_id,
     near_duplicates,
     piece_codec,
+    quality_classifier,
     quality_rules,
     sharding,
     token_packing,
@@ -68,3 +69,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as rows of 2,048 byte-pair ids."""
     return token_packing.pack_documents(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the votes of simple heuristics."""
+    documents = read_table(spark, folder, "documents")
+    return quality_classifier.classify(documents, quality_classifier.fit(documents))
