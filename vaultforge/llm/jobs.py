@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from vaultforge.llm import (
     chat_collapse,
     decontamination,
+    html_content,
     language_id,
     near_duplicates,
+    page_samples,
     piece_codec,
     quality_classifier,
     quality_rules,
@@ -58,7 +60,9 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
     model = language_id.fit(documents.filter(~held_out))
-    return language_id.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return language_id.with_language(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "prediction.lang_pred", "prediction.score"
+    )
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,4 +78,11 @@ def pack_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from the votes of simple heuristics."""
     documents = read_table(spark, folder, "documents")
-    return quality_classifier.classify(documents, quality_classifier.fit(documents))
+    model = quality_classifier.fit(documents)
+    return quality_classifier.with_quality(documents.select("doc_id", "text"), model).select("doc_id", "quality.*")
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    model = html_content.fit(page_samples.labelled_pages())
+    return html_content.extract_text(read_table(spark, folder, "pages"), model)

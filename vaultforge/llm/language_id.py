@@ -145,23 +145,26 @@ def fit(labelled: DataFrame, sample_documents: int = 60, document_characters: in
     return model
 
 
-def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row of ``documents``, from its whole text.
+def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """``documents`` with ``prediction (lang_pred, score)`` of each row's whole ``text``.
 
     A text that is NULL or has no letters is ``und`` with score 0, and so is
     everything when no language was learned.  Equal costs go to the language
-    first in the alphabet.
+    first in the alphabet.  All rows and other columns stay as they are.
     """
     box = share(documents.sparkSession.sparkContext, model)
 
-    def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared(box)
-        for frame in frames:
-            texts = [t if isinstance(t, str) else "" for t in frame["text"]]
-            size = np.cumsum([len(t) for t in texts]) // BATCH_CHARACTERS
-            for _, rows in frame.groupby(size):
-                texts = [t if isinstance(t, str) else None for t in rows["text"]]
-                names, scores = model.predict(texts) if model.languages else ([UNDETERMINED] * len(texts), 0.0)
-                yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "lang_pred": names, "score": scores})
-
-    return documents.select("doc_id", "text").mapInPandas(predict, "doc_id long, lang_pred string, score double")
+        for batch in batches:
+            texts = [t if isinstance(t, str) else "" for t in batch]
+            part = np.cumsum([len(t) for t in texts]) // BATCH_CHARACTERS
+            names, scores = [], []
+            for start, end in zip(starts := np.flatnonzero(np.diff(part, prepend=-1)), [*starts[1:], len(texts)]):
+                found = model.predict(texts[start:end]) if model.languages else ([UNDETERMINED] * (end - start), [0.0] * (end - start))
+                names += found[0]
+                scores += list(found[1])
+            yield pd.DataFrame({"lang_pred": names, "score": scores})
+
+    return documents.withColumn("prediction", predict.asNondeterministic()("text"))

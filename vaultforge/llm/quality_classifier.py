@@ -104,13 +104,13 @@ def fit_labellers(patterns: dict[str, int], rounds: int = 200) -> dict[str, floa
     return dict(zip(names, posterior.tolist()))
 
 
-def fit_scorer(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> np.ndarray:
+def fit_scorer(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 200, penalty: float = 1e-4) -> np.ndarray:
     """Weights of a logistic regression on soft labels; the last one is the constant."""
     x = np.hstack([x, np.ones((len(x), 1), dtype=np.float32)])
     w, momentum, scale = np.zeros(x.shape[1]), np.zeros(x.shape[1]), np.full(x.shape[1], 1e-8)
-    weight = weight / weight.sum()
+    weight, y = (weight / weight.sum()).astype(np.float32), y.astype(np.float32)
     for step in range(1, steps + 1):
-        slope = x.T @ (weight * (1 / (1 + np.exp(-(x @ w))) - y)) + penalty * w
+        slope = x.T @ (weight * (1 / (1 + np.exp(-(x @ w.astype(np.float32)))) - y)) + penalty * w
         momentum, scale = 0.9 * momentum + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
         w -= 0.1 * (momentum / (1 - 0.9**step)) / np.sqrt(scale / (1 - 0.99**step))
     return w
@@ -174,27 +174,27 @@ def fit(documents: DataFrame, sample_size: int = 3000) -> QualityModel:
     return QualityModel(posterior, fit_scorer(x, y, weight))
 
 
-def classify(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id, votes, weak_label, score, kept`` for every row of ``documents``.
+def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """``documents`` with ``quality (votes, weak_label, score, kept)`` of each row's whole ``text``.
 
     ``weak_label`` is the posterior of the document's votes, ``score`` the
     scorer's probability that the text is good, and ``kept`` whether that is at
     least one half.  Texts without words (NULL, empty or blank) have the score 0.
+    All rows and other columns stay as they are.
     """
     box = share(documents.sparkSession.sparkContext, model)
 
-    def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("votes string, weak_label double, score double, kept boolean")
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared(box)
-        for frame in frames:
+        for batch in batches:
             out = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+            for text in batch:
                 data = (text if isinstance(text, str) else "").encode()
                 values = measures(data)
                 pattern = votes(values)
                 score = model.score(data, values) if data.strip() else 0.0
-                out.append((doc_id, pattern, model.patterns.get(pattern), score, score >= 0.5))
-            yield pd.DataFrame(out, columns=["doc_id", "votes", "weak_label", "score", "kept"]).astype({"doc_id": "Int64"})
+                out.append((pattern, model.patterns.get(pattern), score, score >= 0.5))
+            yield pd.DataFrame(out, columns=["votes", "weak_label", "score", "kept"])
 
-    return documents.select("doc_id", "text").mapInPandas(
-        judge, "doc_id long, votes string, weak_label double, score double, kept boolean"
-    )
+    return documents.withColumn("quality", judge.asNondeterministic()("text"))
