@@ -6,17 +6,18 @@ their sets have a Jaccard similarity of at least a threshold.  Each set gets
 signature read from another place on, so similar sets stand close together in
 some order and the length of their common prefix tells how close.
 
-Documents that share a prefix of four values form a region.  Three passes look
+Documents that share a prefix of four values form a region.  The passes look
 for links there and go as deep as a region needs:
 
 1. neighbours in three of the orders.  They join large groups of copies
    with a number of comparisons that is linear in the group's size;
 2. neighbours of different components, in all orders;
-3. all remaining pairs of different components in a region, compared by
-   signature in blocks of bounded size.
+3. all remaining pairs of different components in a region, in blocks of
+   bounded size.  A pair is looked at in the first region that it shares, by
+   signature and then by its full sets, and only links leave the task.
 
 So a crowded region of copies costs its neighbours, and no region is cut off.
-Every candidate is confirmed on the full shingle sets.  At a similarity of 0.8
+Every link is confirmed on the full shingle sets.  At a similarity of 0.8
 a pair shares a region with a probability above 0.99999.
 """
 
@@ -99,10 +100,10 @@ def _shingle_sets(documents: DataFrame, size: int) -> DataFrame:
         for frame in frames:
             for start in range(0, len(frame), 500):
                 part = frame.iloc[start : start + 500]
-                found = [shingle_set(text, size).view(np.int64) for text in part["text"]]
+                found = [shingle_set(text, size).tobytes() for text in part["text"]]
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "shingles": found})
 
-    return documents.select("doc_id", "text").mapInPandas(sets, "doc_id long, shingles array<long>")
+    return documents.select("doc_id", "text").mapInPandas(sets, "doc_id long, shingles binary")
 
 
 def _whole_regions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,17 +124,21 @@ def _whole_regions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _likely(frame: pd.DataFrame, signatures: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     """Which pairs of rows can reach the ``similarity``, by set size and signature.
 
-    The signature's share of equal values may be five standard errors low.
+    The signature's share of equal values may be four standard errors low.
     """
     sizes = frame["n_shingles"].to_numpy()
     close = np.minimum(sizes[a], sizes[b]) >= similarity * np.maximum(sizes[a], sizes[b]) - 1e-9
     a, b, keep = a[close], b[close], np.flatnonzero(close)
-    least = HASHES * (similarity - 5 * (similarity * (1 - similarity) / HASHES) ** 0.5)
-    good = np.zeros(len(close), dtype=bool)
+    least = HASHES * (similarity - 4 * (similarity * (1 - similarity) / HASHES) ** 0.5)
+    equal = np.zeros(len(close), dtype=np.int64)
     for start in range(0, len(a), 100_000):
         part = slice(start, start + 100_000)
-        good[keep[part]] = (signatures[a[part]] == signatures[b[part]]).sum(axis=1) >= least
-    return good
+        equal[keep[part]] = (signatures[a[part]] == signatures[b[part]]).sum(axis=1)
+    return equal >= least
+
+
+def _signatures(frame: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(frame["signature"]), dtype=np.uint16).reshape(len(frame), HASHES)
 
 
 def _neighbours(similarity: float):
@@ -147,19 +152,20 @@ def _neighbours(similarity: float):
             last = frame.iloc[-1:]
             region, component = frame["region"].to_numpy(), frame["component"].to_numpy()
             a = np.flatnonzero((region[1:] == region[:-1]) & (component[1:] != component[:-1]))
-            yield _pairs(frame, a, a + 1, similarity)
+            good = _likely(frame, _signatures(frame), a, a + 1, similarity)
+            yield _pairs(frame, a[good], a[good] + 1)
 
     return pairs
 
 
-def _all_pairs(similarity: float):
-    """All pairs of rows of a region that belong to different components.
+def _remaining_links(percent: int):
+    """The links between rows of a region that belong to different components.
 
     Rows come sorted by region and component, so a row's partners are the rows
     from the end of its component to the end of its region.
     """
 
-    def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _whole_regions(frames):
             region, component = frame["region"].to_numpy(), frame["component"].to_numpy()
             new_region = np.append(np.flatnonzero(region[1:] != region[:-1]) + 1, len(frame))
@@ -167,37 +173,48 @@ def _all_pairs(similarity: float):
             new_run = np.append(np.flatnonzero(new_run) + 1, len(frame))
             rows = np.arange(len(frame))
             end = new_region[np.searchsorted(new_region, rows, side="right")]
-            partner = new_run[np.searchsorted(new_run, rows, side="right")]
-            while len(rows := rows[partner < end]):
-                partner, end = partner[partner < end], end[partner < end]
-                yield _pairs(frame, rows, partner, similarity)
-                partner = partner + 1
-
-    return pairs
-
-
-def _pairs(frame: pd.DataFrame, a: np.ndarray, b: np.ndarray, similarity: float) -> pd.DataFrame:
-    if len(a):
-        signatures = np.frombuffer(b"".join(frame["signature"]), dtype=np.uint16).reshape(len(frame), HASHES)
-        good = _likely(frame, signatures, a, b, similarity)
-        a, b = a[good], b[good]
+            start = new_run[np.searchsorted(new_run, rows, side="right")]
+            signatures, tree = _signatures(frame), frame["tree"].to_numpy()
+            sets = [np.frombuffer(s, dtype=np.uint64) for s in frame["shingles"]]
+            a, b = [], []
+            for i in np.flatnonzero(start < end):
+                partners = np.arange(start[i], end[i])
+                partners = partners[_likely(frame, signatures, np.full(len(partners), i), partners, percent / 100)]
+                same = (signatures[partners] == signatures[i]).reshape(-1, TREES, PREFIX).all(axis=2)
+                partners = partners[same.argmax(axis=1) == tree[i]]
+                if len(partners):
+                    theirs = np.concatenate([sets[j] for j in partners])
+                    at = np.minimum(np.searchsorted(sets[i], theirs), len(sets[i]) - 1)
+                    sizes = np.array([len(sets[j]) for j in partners])
+                    shared = np.add.reduceat((sets[i][at] == theirs).astype(np.int64), np.cumsum(sizes) - sizes)
+                    partners = partners[100 * shared >= percent * (len(sets[i]) + sizes - shared)]
+                    a += [i] * len(partners)
+                    b += partners.tolist()
+            yield _pairs(frame, np.array(a, dtype=np.int64), np.array(b, dtype=np.int64))
+
+    return links
+
+
+def _pairs(frame: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
     ids = frame["doc_id"].to_numpy()
     return pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])}, dtype=np.int64)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose full shingle sets are similar enough."""
+
+    @F.pandas_udf("boolean")
+    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+        out = []
+        for a, b in zip(left, right):
+            a, b = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            out.append(100 * shared >= percent * (len(a) + len(b) - shared))
+        return pd.Series(out, dtype=bool)
+
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
-    return (
-        pairs.distinct()
-        .join(left, "a")
-        .join(right, "b")
-        .select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right") - shared).alias("united"))
-        .filter(F.lit(100) * F.col("shared") >= F.lit(percent) * F.col("united"))
-        .select("a", "b")
-    )
+    return pairs.distinct().join(left, "a").join(right, "b").filter(similar("left", "right")).select("a", "b")
 
 
 def duplicate_classes(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -230,7 +247,7 @@ def duplicate_classes(documents: DataFrame, shingle_words: int = 5, percent: int
     sets = stored(_shingle_sets(documents.join(members, "doc_id", "left_semi"), shingle_words), "shingle-sets")
 
     classes = None
-    for trees, candidates in ((FIRST_TREES, _neighbours), (TREES, _neighbours), (TREES, _all_pairs)):
+    for trees, neighbours in ((FIRST_TREES, True), (TREES, True), (TREES, False)):
         rows = regions.filter(F.col("tree") < trees)
         if classes is None:
             rows = rows.withColumn("component", F.col("doc_id"))
@@ -241,22 +258,24 @@ def duplicate_classes(documents: DataFrame, shingle_words: int = 5, percent: int
             mixed = rows.groupBy("region").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
             rows = rows.join(mixed.filter("lo < hi").select("region"), "region", "left_semi")
         rows = rows.join(distinct.drop("digest"), "doc_id")
-        columns = ["region", "component", "doc_id", "n_shingles", "signature"]
-        if candidates is _neighbours:
+        if neighbours:
             # The signature read from the tree's place on, which is the tree's sort order.
             start = F.col("tree") * (2 * PREFIX)
             order = F.concat(F.substring("signature", start + 1, F.lit(2 * HASHES)), F.substring("signature", F.lit(1), start))
             rows = rows.withColumn("order", order)
             rows = rows.repartitionByRange("region", "order").sortWithinPartitions("region", "order")
+            rows = rows.select("region", "component", "doc_id", "n_shingles", "signature")
+            links = _confirmed(rows.mapInPandas(_neighbours(similarity), "a long, b long"), sets, percent)
         else:
             # A region of several blocks is compared block against block.
             blocks = F.ceil(F.col("members") / BLOCK)
             own = F.pmod(F.xxhash64("doc_id"), blocks)
             rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             cell = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
-            rows = rows.withColumn("region", cell).repartition("region").sortWithinPartitions("region", "component")
-        pairs = rows.select(*columns).mapInPandas(candidates(similarity), "a long, b long")
-        links = _confirmed(pairs, sets, percent)
+            rows = rows.withColumn("region", cell).join(sets, "doc_id")
+            rows = rows.select("region", "component", "doc_id", "n_shingles", "signature", "tree", "shingles")
+            rows = rows.repartition("region").sortWithinPartitions("region", "component")
+            links = rows.mapInPandas(_remaining_links(percent), "a long, b long")
         if classes is not None:
             links = links.union(classes.select("node", "component"))
         classes = stored(connected_components(links), "classes")
