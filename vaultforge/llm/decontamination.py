@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultforge.llm.sharing import share, shared
+from vaultforge.llm.tables import stored
 
 WINDOW = 5
 #: Words of a window that must not be placeholders.
@@ -130,9 +131,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = 0.
     wanted[bits.to_numpy(dtype=np.int64)] = True
 
     theirs = items.select("item_id", "window", F.col("position").alias("item_position"), F.col("slots").alias("item_slots"))
-    found = _windows(documents, "doc_id", wanted).join(theirs, "window").withColumn(
-        "shift", F.col("position") - F.col("item_position")
-    )
+    matches = _windows(documents, "doc_id", wanted).join(theirs, "window")
+    found = stored(matches.withColumn("shift", F.col("position") - F.col("item_position")), "matches")
     alignment = ["doc_id", "item_id", "shift"]
     filled = found.select(*alignment, F.explode(F.arrays_zip("item_slots", "slots")).alias("slot")).groupBy(*alignment).agg(
         F.countDistinct("slot").alias("pairs"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -31,13 +32,21 @@ BATCH_CHARACTERS = 4_000_000
 
 @dataclass
 class LanguageModel:
-    """The automata: per language the transitions of all states, row by row."""
+    """Labelled text of each language, as letter classes; the automata are built where they are first used."""
 
     languages: list[str]
     classes: np.ndarray
-    transitions: list[np.ndarray]
-    #: Bits that name a place in each language's text, the cost of one phrase.
-    phrase_bits: np.ndarray
+    samples: list[np.ndarray]
+
+    @cached_property
+    def transitions(self) -> list[np.ndarray]:
+        """Per language the transitions of all states, row by row."""
+        return [suffix_automaton(symbols[symbols != _OTHER]) for symbols in self.samples]
+
+    @property
+    def phrase_bits(self) -> np.ndarray:
+        """Bits that name a place in each language's text, the cost of one phrase."""
+        return np.log2([len(symbols) + 2 for symbols in self.samples])
 
     def symbols(self, text: str) -> np.ndarray:
         """Letter classes of ``text``, with one 0 for each stretch of other characters."""
@@ -119,7 +128,7 @@ def fit(labelled: DataFrame, sample_documents: int = 60, document_characters: in
     usable = labelled.select("doc_id", "text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros(0x110000, dtype=np.uint8), [], np.zeros(0))
+        return LanguageModel([], np.zeros(0x110000, dtype=np.uint8), [])
     # Twice the wanted share, so that chance leaves enough; the cut below makes the number exact.
     rates = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 2.0 * sample_documents / n + 20 / n))])
     place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1e6
@@ -137,11 +146,8 @@ def fit(labelled: DataFrame, sample_documents: int = 60, document_characters: in
     for code in range(0x110000):
         if (c := chr(code)).isalpha():
             classes[code] = common.get(c.lower(), _OTHER)
-    model = LanguageModel(list(samples), classes, [], np.zeros(len(samples)))
-    for k, text in enumerate(samples.values()):
-        symbols = model.symbols(text)
-        model.transitions.append(suffix_automaton(symbols[symbols != _OTHER]))
-        model.phrase_bits[k] = np.log2(len(symbols) + 2)
+    model = LanguageModel(list(samples), classes, [])
+    model.samples = [model.symbols(text) for text in samples.values()]
     return model
 
 

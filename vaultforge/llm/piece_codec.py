@@ -15,8 +15,8 @@ encoding and not merely one with a high score.
 from __future__ import annotations
 
 import math
-import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain
@@ -131,7 +131,9 @@ class PieceVocabulary:
         ids, endings, apart = self.ids, self._endings, self._apart
         before, last = "", []
         for word in sorted(set(words)):
-            common = len(os.path.commonprefix((before, word)))
+            common, limit = 0, min(len(before), len(word))
+            while common < limit and before[common] == word[common]:
+                common += 1
             del last[common:]
             for end in range(common + 1, len(word) + 1):
                 fitting, start = [end - 1], end - 1
@@ -168,8 +170,13 @@ def encoded(texts: list[str | None], vocabulary: PieceVocabulary, normalize) ->
         known.clear()
         vocabulary._apart.clear()
     new = set(chain.from_iterable(w for w in words if w)).difference(known)
+    ids = vocabulary.ids
     for word, pieces in vocabulary.segment(new):
-        known[word] = np.array([i for piece in pieces for i in vocabulary.piece_ids(piece)], dtype=np.int32).tobytes()
+        try:
+            found = [ids[piece] for piece in pieces]
+        except KeyError:
+            found = [i for piece in pieces for i in vocabulary.piece_ids(piece)]
+        known[word] = array("i", found).tobytes()
     return [None if w is None else np.frombuffer(b"".join(map(known.__getitem__, w)), dtype=np.int32) for w in words]
 
 
