@@ -108,6 +108,8 @@ def _windows(table: DataFrame, key: str, wanted: np.ndarray | None = None) -> Da
                     tokens = _Tokens()
                 texts = [t if isinstance(t, str) else None for t in part["text"]]
                 found = template_windows(texts, tokens, shared(box))
+                if found.empty:
+                    continue
                 found.insert(0, key, part[key].to_numpy()[found.pop("text").to_numpy(dtype=np.int64)])
                 yield found
 
