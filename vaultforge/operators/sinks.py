@@ -69,7 +69,8 @@ def write_clustered(df: DataFrame, path: str, key: str, buckets: int, time_col:
     """Store ``df`` bucketed by ``key`` and sorted by key, then time descending.
 
     The table is registered in the session catalog over ``path`` so that
-    joins and aggregations on ``key`` read it without a shuffle.  Bucketed
+    joins and aggregations on ``key`` read it without a shuffle.  The rows are
+    dealt out by bucket first, so each bucket is one sorted file.  Bucketed
     sorting is ascending, so a derived column ``<time>_desc_order``
     (microseconds before the epoch) carries the descending time order.
     """
@@ -77,7 +78,7 @@ def write_clustered(df: DataFrame, path: str, key: str, buckets: int, time_col:
     epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
     laid_out = df.withColumn(order_col, F.timestamp_diff("MICROSECOND", F.col(time_col), epoch))
     (
-        laid_out.write.bucketBy(buckets, key).sortBy(key, order_col)
+        laid_out.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, order_col)
         .option("path", path).format("parquet").saveAsTable(table)
     )
     return df.sparkSession.table(table).select(*df.columns)

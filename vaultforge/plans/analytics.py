@@ -178,7 +178,9 @@ def daily_order_status_counts(t: Tables) -> DataFrame:
     # chooses the join from their measured sizes.
     grid = spine.crossJoin(statuses).withColumnRenamed("snapshot_date", "day")
     w = Window.partitionBy("status").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = grid.join(deltas, ["status", "day"], "left").withColumn(
+    counted = grid.join(
+        deltas.select(F.col("status").alias("_status"), F.col("day").alias("_day"), "d"),
+        F.col("status").eqNullSafe(F.col("_status")) & (F.col("day") == F.col("_day")), "left").withColumn(
         "orders", F.sum(F.coalesce("d", F.lit(0))).over(w).cast("bigint"))
     return counted.filter("orders > 0").select(F.col("day").alias("snapshot_date"), "status", "orders")
 

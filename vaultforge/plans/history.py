@@ -43,7 +43,7 @@ def _with_end(versions: DataFrame, width_seconds: int) -> DataFrame:
     return nxt.select("user_id", F.col("ts").alias("load_date"), "load_end_date", "event_type")
 
 
-def history_rule(events: DataFrame, width_seconds: int = 3600, max_rounds: int = 64) -> DataFrame:
+def history_rule(events: DataFrame, width_seconds: int = 3600) -> DataFrame:
     """One version per user and distinct event type (compare with history).
 
     A type's version starts at its first event, unless a smaller type took
@@ -56,7 +56,7 @@ def history_rule(events: DataFrame, width_seconds: int = 3600, max_rounds: int =
     """
     e = _events(events)
     cand = e.groupBy("user_id", "event_type").agg(F.min("ts").alias("ts"))
-    for _ in range(max_rounds):
+    while True:
         w = Window.partitionBy("user_id", "ts").orderBy(_type_order())
         ranked = cand.withColumn("_rank", F.row_number().over(w)).checkpoint()
         losers = ranked.filter("_rank > 1")
@@ -78,8 +78,6 @@ def history_rule(events: DataFrame, width_seconds: int = 3600, max_rounds: int =
             .select("user_id", F.lit(None).cast("string").alias("event_type"), "ts")
         )
         cand = ranked.filter("_rank = 1").drop("_rank").unionByName(moved).unionByName(null_moved)
-    else:
-        raise RuntimeError("version assignment did not converge")
     w = Window.partitionBy("user_id").orderBy("ts")
     # A user holds one version per distinct type, so this window stays small.
     return cand.select("user_id", F.col("ts").alias("load_date"), F.lead("ts").over(w).alias("load_end_date"),

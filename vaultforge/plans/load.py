@@ -94,40 +94,42 @@ def calendar(spark: SparkSession, folder: str) -> list[Batch]:
     return [Batch(int(r.batch_id), r.extracted_at, r.loaded_at) for r in rows]
 
 
-def stage_extracts(store: VaultStore, folder: str, model: Model = RETAIL) -> str:
-    """Write each extract once, exact repeats removed, partitioned by batch.
+def stage_extracts(store: VaultStore, folder: str, batch_ids: list[int], model: Model = RETAIL) -> dict[int, str]:
+    """Write the given batches' extracts once, exact repeats removed, partitioned by batch.
 
-    Every later load reads only its own batch's partition.
+    Batches staged before are left as they are.  Every later load reads only
+    its own batch's partition; the result names the folder of each batch.
     """
-    done = store.staged_root()
-    if done:
+    done = store.staged()
+    missing = [b for b in batch_ids if b not in done]
+    if not missing:
         return done
     path = store.new_staging_path()
     # Keys and fingerprints are hashed here once; every later step reads them.
     fs.run_concurrently([
-        lambda spec=spec: ops.prepare(stage(read_extract(store.spark, folder, spec.extract)), spec)
+        lambda spec=spec: ops.prepare(
+            stage(read_extract(store.spark, folder, spec.extract).filter(F.col("batch_id").isin(missing))), spec)
         .sortWithinPartitions("batch_id").write.partitionBy("batch_id").parquet(fs.join(path, spec.extract))
         for spec in model.entities
     ])
-    return store.mark_staged(path)
+    store.mark_staged(path, missing)
+    return store.staged()
 
 
-def staged_rows(store: VaultStore, staged: str | dict[int, str], spec: EntitySpec,
-                batch_ids: list[int] | None = None) -> DataFrame:
+def staged_rows(store: VaultStore, staged: dict[int, str], spec: EntitySpec, batch_ids: list[int]) -> DataFrame:
     """Staged rows of the given batches, with ``bk``, ``hk`` and ``hash_diff``.
 
-    ``staged`` is one staging folder for all batches, or a folder per batch
-    (batches that arrived one at a time).
+    ``staged`` names the folder of each batch; several may share one.
     """
     schema = EXTRACT_SCHEMAS[spec.extract]
-    if isinstance(staged, dict):
-        ids = sorted(staged) if batch_ids is None else batch_ids
-        parts = [store.spark.read.parquet(fs.join(staged[b], spec.extract)) for b in ids]
-        df = reduce(DataFrame.unionByName, parts)
-    else:
-        df = store.spark.read.parquet(fs.join(staged, spec.extract))
-    if batch_ids is not None:
-        df = df.filter(F.col("batch_id").isin(batch_ids))
+    folders: dict[str, list[int]] = {}
+    for b in batch_ids:
+        folders.setdefault(staged[b], []).append(b)
+    parts = [
+        store.spark.read.parquet(fs.join(path, spec.extract)).filter(F.col("batch_id").isin(ids))
+        for path, ids in folders.items()
+    ]
+    df = reduce(DataFrame.unionByName, parts)
     derived = [c for c in (ops.BK, ops.HK, "hash_diff") if c in df.columns]
     return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields] + derived)
 
@@ -258,7 +260,7 @@ def spark_ids(spark: SparkSession, ids: list[int]) -> DataFrame:
 
 
 def _deletion_changes(state: JournalState, prepared: DataFrame, spec: EntitySpec, ordinals: DataFrame, m: int):
-    """Deletions opened and closed by a run of accepted batches.
+    """Deletions opened by a run of accepted batches, and closes under the batch that makes them.
 
     After each load a key is deleted exactly when it was absent from that
     batch, so deletions open and close at the gaps in a key's presence.
@@ -290,21 +292,25 @@ def _deletion_changes(state: JournalState, prepared: DataFrame, spec: EntitySpec
         .select(spec.hk, F.col("_t").alias("load_date"), F.col("_b").alias("batch_id"), "_close")
         .join(F.broadcast(at), F.col("_close") == F.col("_o"), "left")
         .select(
-            spec.hk, "load_date", F.col("_t").alias("load_end_date"),
-            F.lit(spec.delete_source).alias("record_source"), F.lit(True).alias("is_deleted"),
-            "batch_id", F.col("_b").alias("closed_batch"),
+            spec.hk, "load_date", F.col("_t").alias("_closed_at"), "batch_id", F.col("_b").alias("_closed_by"),
         )
     )
+    rows = opened.select(
+        spec.hk, "load_date", F.lit(None).cast("timestamp_ntz").alias("load_end_date"),
+        F.lit(spec.delete_source).alias("record_source"), F.lit(True).alias("is_deleted"), "batch_id",
+    )
+    closed_within = opened.filter(F.col("_closed_by").isNotNull()).select(
+        spec.hk, "load_date", F.col("_closed_at").alias("load_end_date"), F.col("_closed_by").alias("batch_id"))
     closed_before = (
         steps.filter(~F.col("present") & F.col("_next").isNotNull())
         .join(F.broadcast(at), F.col("_next") == F.col("_o"))
         .select(spec.hk, F.col("_open_ld").alias("load_date"), F.col("_t").alias("load_end_date"),
                 F.col("_b").alias("batch_id"))
     )
-    return opened, closed_before
+    return rows, closed_before.unionByName(closed_within)
 
 
-def load_run(store: VaultStore, staged: str | dict[int, str], batches: list[Batch], model: Model = RETAIL) -> list[dict]:
+def load_run(store: VaultStore, staged: dict[int, str], batches: list[Batch], model: Model = RETAIL) -> list[dict]:
     """Validate and load consecutive batches in one pass; commit each.
 
     Equivalent to loading the batches one after the other: each hub key,
@@ -344,9 +350,9 @@ def load_run(store: VaultStore, staged: str | dict[int, str], batches: list[Batc
                 state.versions(spec).select(spec.hk, "hash_diff"), [spec.hk, "hash_diff"], "left_anti"),
             [spec.hk, "hash_diff"],
         )
-        opened, closed_before = _deletion_changes(state, run, spec, ordinals, m)
+        opened, closed = _deletion_changes(state, run, spec, ordinals, m)
         writes += [(hub, spec.hub), (versions, spec.details), (opened, spec.deleted),
-                   (closed_before, f"{spec.deleted}_closes")]
+                   (closed, f"{spec.deleted}_closes")]
     link = model.link
     run_orders = rows["order"].filter(F.col("batch_id").isin(accepted))
     run_products = rows["product"].filter(F.col("batch_id").isin(accepted))
@@ -393,9 +399,6 @@ def _batch_metrics(table: str, batch_ids: list[int], model: Model) -> list:
         if table in _day_metric_tables(model):
             out.append(F.min(F.when(mine, F.to_date("load_date"))).alias(f"lo_{b}"))
             out.append(F.max(F.when(mine, F.to_date("load_date"))).alias(f"hi_{b}"))
-        if table in {e.deleted for e in model.entities}:
-            # Deletions opened and closed within the run update the closing batch.
-            out.append(F.count_if(F.col("closed_batch") == b).alias(f"closed_{b}"))
     return out
 
 
@@ -409,10 +412,6 @@ def _stats_from_metrics(observed: dict[str, dict], batch_ids: list[int], model:
                 stats[(label, b)] = (n + int(m.get(f"n_{b}", 0)), lo, hi)
                 continue
             stats[(table, b)] = (int(m.get(f"n_{b}", 0)), m.get(f"lo_{b}"), m.get(f"hi_{b}"))
-            if f"closed_{b}" in m:
-                label = f"{table}:closed"
-                n, lo, hi = stats.get((label, b), (0, None, None))
-                stats[(label, b)] = (n + int(m[f"closed_{b}"]), lo, hi)
     return stats
 
 
@@ -487,8 +486,9 @@ def replay(store: VaultStore, folder: str, model: Model = RETAIL, upto: int | No
     (:func:`load_run`); ``one_by_one`` commits each batch before reading the
     next, the mode for batches that arrive over time.
     """
-    staged = stage_extracts(store, folder, model)
     todo = [b for b in calendar(store.spark, folder) if upto is None or b.batch_id <= upto]
+    committed = store.commits()
+    staged = stage_extracts(store, folder, [b.batch_id for b in todo if b.batch_id not in committed], model)
     if one_by_one:
         return [load_run(store, staged, [b], model)[0] for b in todo]
     return load_run(store, staged, todo, model)

@@ -32,15 +32,17 @@ class VaultStore:
         self._commits: dict[int, dict] | None = None
 
     # ------------------------------------------------------------ staging
-    def staged_root(self) -> str | None:
-        marker = fs.join(self.root, "staged", "_STAGED.json")
-        if not fs.exists(self.spark, marker):
-            return None
-        return fs.read_json(self.spark, marker)["path"]
-
-    def mark_staged(self, path: str) -> str:
-        fs.write_json(self.spark, fs.join(self.root, "staged", "_STAGED.json"), {"path": path})
-        return self.staged_root()
+    def staged(self) -> dict[int, str]:
+        """The folder that holds the staged rows of each staged batch."""
+        out: dict[int, str] = {}
+        for name in fs.list_names(self.spark, fs.join(self.root, "staged")):
+            if name.endswith(".json"):
+                marker = fs.read_json(self.spark, fs.join(self.root, "staged", name))
+                out |= {int(b): marker["path"] for b in marker["batches"]}
+        return out
+
+    def mark_staged(self, path: str, batch_ids: list[int]) -> None:
+        fs.write_json(self.spark, f"{path}.json", {"path": path, "batches": batch_ids})
 
     def new_staging_path(self) -> str:
         return fs.join(self.root, "staged", fs.new_id())
