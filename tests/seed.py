@@ -1,7 +1,6 @@
 """A tiny shop extract used by the golden tests.
 
-The people, e-mail addresses and phone numbers below are made up for the
-tests.
+All rows are made up for the tests.
 """
 
 import datetime as dt
@@ -14,28 +13,20 @@ T = dt.datetime
 D = Decimal
 
 CUSTOMERS = [
-    (1, "Alice Johnson", "alice@example.com", "+1-555-0101", "USA", "gold", T(2023, 1, 10, 8, 0)),
-    (2, "Bob Martinez", "bob@example.com", "+1-555-0202", "USA", "silver", T(2023, 2, 14, 9, 15)),
-    (3, "Clara Schmidt", "clara@example.com", "+49-30-1234", "Germany", "bronze", T(2023, 3, 1, 10, 0)),
-    (4, "David Okafor", "david@example.com", "+234-800-00", "Nigeria", "silver", T(2023, 3, 20, 11, 30)),
-    (5, "Eva Chen", "eva@example.com", "+86-21-5555", "China", "gold", T(2023, 4, 5, 7, 45)),
+    (11, "Mira Tolvanen", "mira@shop.example", "+358-555-11", "Finland", "platinum", T(2022, 5, 2, 6)),
+    (12, "Jon Aske", "jon@shop.example", "+47-555-12", "Norway", "bronze", T(2022, 5, 10, 18)),
+    (13, "Rosa Pinto", "rosa@shop.example", "+351-555-13", "Portugal", "silver", T(2022, 5, 20, 12)),
 ]
 PRODUCTS = [
-    (101, "PROD-A001", "Wireless Keyboard", "Electronics", D("49.99"), T(2023, 1, 5, 8, 0)),
-    (102, "PROD-A002", "USB-C Hub 7-port", "Electronics", D("34.99"), T(2023, 1, 5, 8, 0)),
-    (103, "PROD-B001", "Ergonomic Chair", "Furniture", D("299.00"), T(2023, 2, 1, 9, 0)),
-    (104, "PROD-B002", "Standing Desk", "Furniture", D("549.00"), T(2023, 2, 1, 9, 0)),
-    (105, "PROD-C001", "Noise-Cancel Headset", "Electronics", D("89.99"), T(2023, 3, 10, 10, 0)),
+    (21, "TEA-GREEN", "Green tea", "Tea", D("8.50"), T(2022, 5, 1)),
+    (22, "TEA-BLACK", "Black tea", "Tea", D("7.00"), T(2022, 5, 1)),
+    (23, "CUP-LARGE", "Large cup", "Dishes", D("12.00"), T(2022, 5, 4, 9)),
 ]
 ORDERS = [
-    (1001, 1, 101, 1, D("49.99"), D("49.99"), dt.date(2023, 5, 1), "delivered", T(2023, 5, 1, 10), T(2023, 5, 3, 14)),
-    (1002, 1, 103, 1, D("299.00"), D("299.00"), dt.date(2023, 5, 2), "delivered", T(2023, 5, 2, 11), T(2023, 5, 5, 9)),
-    (1003, 2, 102, 2, D("34.99"), D("69.98"), dt.date(2023, 5, 10), "shipped", T(2023, 5, 10, 12), T(2023, 5, 11, 8)),
-    (1004, 3, 105, 1, D("89.99"), D("89.99"), dt.date(2023, 5, 15), "pending", T(2023, 5, 15, 15), T(2023, 5, 15, 15)),
-    (1005, 4, 104, 1, D("549.00"), D("549.00"), dt.date(2023, 5, 20), "delivered", T(2023, 5, 20, 9), T(2023, 5, 25, 10)),
-    (1006, 5, 101, 3, D("49.99"), D("149.97"), dt.date(2023, 6, 1), "delivered", T(2023, 6, 1, 8), T(2023, 6, 4, 11)),
-    (1007, 2, 103, 1, D("299.00"), D("299.00"), dt.date(2023, 6, 5), "cancelled", T(2023, 6, 5, 13), T(2023, 6, 6, 10)),
-    (1008, 5, 105, 2, D("89.99"), D("179.98"), dt.date(2023, 6, 10), "shipped", T(2023, 6, 10, 9), T(2023, 6, 11, 7)),
+    (501, 11, 21, 2, D("8.50"), D("17.00"), dt.date(2022, 6, 1), "delivered", T(2022, 6, 1, 9), T(2022, 6, 3, 12)),
+    (502, 12, 21, 1, D("8.50"), D("8.50"), dt.date(2022, 6, 2), "returned", T(2022, 6, 2, 9), T(2022, 6, 6)),
+    (503, 11, 23, 4, D("12.00"), D("48.00"), dt.date(2022, 6, 4), "pending", T(2022, 6, 4, 8), T(2022, 6, 4, 8)),
+    (504, 13, 22, 3, D("7.00"), D("21.00"), dt.date(2022, 6, 5), "cancelled", T(2022, 6, 5, 10), T(2022, 6, 5, 22)),
 ]
 
 
@@ -51,7 +42,7 @@ def write_seed(spark, folder: str, batches: list[dict] | None = None) -> str:
     rows = {"customer_snapshots": [], "product_snapshots": [], "order_snapshots": []}
     calendar = []
     state = {"customer_snapshots": customers, "product_snapshots": products, "order_snapshots": orders}
-    plan = [{"loaded_at": T(2023, 6, 15)}] + (batches or [])
+    plan = [{"loaded_at": T(2022, 6, 10)}] + (batches or [])
     for b, edit in enumerate(plan, start=1):
         for table in rows:
             if table in edit:
