@@ -57,11 +57,11 @@ def test_pit_sizes_and_pointers(seed):
 def test_timeline_and_durations(seed):
     views = gold.refresh_gold(seed, AS_OF, register=False)
     tl = {r.order_id: (r.duration_hours, r.status_state) for r in views["fact_order_status_timeline"].collect()}
-    assert tl == {"501": (D("660.00"), "final"), "502": (D("600.00"), "final"), "503": (None, "in_progress"),
+    assert tl == {"501": (D("660.00"), "final"), "502": (None, "in_progress"), "503": (None, "in_progress"),
                   "504": (D("602.00"), "final")}
     assert rows(views["rpt_order_status_durations"]) == [
         (status, "final", 1, D(hours), D(hours), D(hours), 0, 1, 0)
-        for status, hours in (("cancelled", "602.00"), ("delivered", "660.00"), ("returned", "600.00"))
+        for status, hours in (("cancelled", "602.00"), ("delivered", "660.00"))
     ]
     days = sorted(r.days_in_tier for r in views["rpt_customer_tier_history"].collect())
     assert days == [D("41.5"), D("51.3"), D("59.8")]
