@@ -1,54 +1,63 @@
-"""Single-load vault operators on small made-up frames."""
+"""Vault operators on small made-up frames."""
 
 import datetime as dt
+from functools import reduce
 
 from conftest import rows
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultforge.model import CUSTOMER, LINK
+from vaultforge.operators import checks
 from vaultforge.operators import vault as ops
+from vaultforge.plans.load import closes_schema, deleted_schema
 from vaultforge.sources.extracts import EXTRACT_SCHEMAS
 
 T = dt.datetime
 
 
-def snapshot(spark, data):
+def snapshot(spark, data, batch_id=1):
     # Made-up customers for the test.
-    full = [(1, cid, name, "x@example.com", None, "US", tier, T(2024, 1, 1), upd) for cid, name, tier, upd in data]
-    return ops.prepare(spark.createDataFrame(full, EXTRACT_SCHEMAS["customer_snapshots"]).drop("batch_id"), CUSTOMER)
+    full = [(batch_id, cid, name, "x@example.com", None, "US", tier, T(2024, 1, 1), upd) for cid, name, tier, upd in data]
+    return ops.prepare(spark.createDataFrame(full, EXTRACT_SCHEMAS["customer_snapshots"]), CUSTOMER)
 
 
-def test_new_hub_rows_match_raw_key(spark):
-    s = snapshot(spark, [(1, "A", "gold", T(2024, 1, 1)), (2, "B", "gold", T(2024, 1, 1))])
-    hub = ops.hub_row(s.filter("customer_id = 1"), CUSTOMER)
-    assert [r.customer_bk for r in ops.new_hub_rows(s, hub, CUSTOMER).collect()] == ["2"]
+def test_first_batch_adds_the_hub_key(spark):
+    both = snapshot(spark, [(1, "A", "gold", T(2024, 1, 1))]).unionByName(
+        snapshot(spark, [(1, "A", "gold", T(2024, 1, 1)), (2, "B", "gold", T(2024, 1, 1))], 2))
+    added = ops.first_occurrence(ops.hub_row(both, CUSTOMER), [CUSTOMER.bk])
+    assert {r.customer_bk: r.batch_id for r in added.collect()} == {"1": 1, "2": 2}
 
 
 def test_history_and_latest_rules(spark):
-    stored = ops.version_row(snapshot(spark, [(1, "A", "gold", T(2024, 1, 1)), (1, "A", "silver", T(2024, 1, 2))]),
-                             CUSTOMER)
-    back = snapshot(spark, [(1, "A", "gold", T(2024, 1, 3))])
-    assert ops.new_versions(back, stored, CUSTOMER, "history").count() == 0
-    assert ops.new_versions(back, stored, CUSTOMER, "latest").count() == 1
-    same_time = snapshot(spark, [(1, "A", "bronze", T(2024, 1, 2))])
-    assert ops.new_versions(same_time, stored, CUSTOMER, "latest").count() == 0
+    loads = [("gold", T(2024, 1, 1)), ("silver", T(2024, 1, 2)), ("gold", T(2024, 1, 3)), ("bronze", T(2024, 1, 3))]
+    rows_ = reduce(DataFrame.unionByName, [snapshot(spark, [(1, "A", tier, t)], i + 1) for i, (tier, t) in enumerate(loads)])
+    history = ops.first_occurrence(ops.version_row(rows_, CUSTOMER), [CUSTOMER.hk, "hash_diff"])
+    assert sorted(r.batch_id for r in history.collect()) == [1, 2, 4]
+    # A return to an earlier state counts here, a second version at the same time does not.
+    latest = ops.latest_rule_versions(rows_, CUSTOMER)
+    assert [r.tier for r in latest.orderBy("load_date").collect()] == ["gold", "silver", "gold"]
 
 
-def test_end_dates_and_deletions(spark):
+def test_end_dates_and_closes(spark):
     v = ops.version_row(snapshot(spark, [(1, "A", "gold", T(2024, 1, 5)), (1, "A", "silver", T(2024, 1, 2))]),
                         CUSTOMER)
     ended = {r.load_date: r.load_end_date for r in ops.end_date(v, CUSTOMER).collect()}
     assert ended == {T(2024, 1, 2): T(2024, 1, 5), T(2024, 1, 5): None}
-    hub = ops.hub_row(snapshot(spark, [(1, "A", "gold", T(2024, 1, 1)), (2, "B", "gold", T(2024, 1, 1))]), CUSTOMER)
-    present = snapshot(spark, [(1, "A", "gold", T(2024, 1, 1))])
-    now = F.lit(T(2024, 2, 1)).cast("timestamp_ntz")
-    empty_open = ops.detect_deletes(present, hub.filter("false"), hub.limit(0).select(CUSTOMER.hk), CUSTOMER, now)
-    opened = ops.detect_deletes(present, hub, empty_open, CUSTOMER, now)
-    assert [r.load_date for r in opened.collect()] == [T(2024, 2, 1)]
-    closes = ops.close_deletes(snapshot(spark, [(2, "B", "gold", T(2024, 1, 1))]), opened, CUSTOMER,
-                               F.lit(T(2024, 3, 1)).cast("timestamp_ntz"))
+    opened = spark.createDataFrame(
+        [("k", T(2024, 2, 1), None, "src", True), ("m", T(2024, 2, 1), None, "src", True)], deleted_schema(CUSTOMER))
+    closes = spark.createDataFrame([("k", T(2024, 2, 1), T(2024, 3, 1))], closes_schema(CUSTOMER))
     closed = ops.apply_closes(opened, closes, CUSTOMER)
-    assert [r.load_end_date for r in closed.collect()] == [T(2024, 3, 1)]
+    assert {r[0]: r.load_end_date for r in closed.collect()} == {"k": T(2024, 3, 1), "m": None}
+    assert [r[0] for r in ops.open_deletions(closed).collect()] == ["m"]
+
+
+def test_orphans_are_found_per_batch(spark):
+    customers = spark.createDataFrame([(1, 7), (2, 8)], "batch_id bigint, customer_id bigint")
+    orders = spark.createDataFrame(
+        [(1, 7, 10), (1, 8, 11), (1, 8, 12), (2, 8, 11), (2, None, 13)], "batch_id bigint, customer_id bigint, order_id bigint")
+    found = checks.orphans(orders, "orders", "customer_id", customers, "customers", "customer_id", per_batch=True)
+    assert rows(found) == [("orders.customer_id->customers.customer_id", 1, "8", 2)]
 
 
 def test_link_hashes_members_not_keys(spark):
@@ -57,5 +66,5 @@ def test_link_hashes_members_not_keys(spark):
     b = spark.createDataFrame([(5, "ABC")], "product_id bigint, product_code string")
     ha = rows(ops.link_rows(orders, a, LINK).select(LINK.hk))
     assert ha == rows(ops.link_rows(orders, b, LINK).select(LINK.hk))
-    stored = ops.link_rows(orders, a, LINK)
-    assert ops.new_link_rows(orders, b, stored, LINK).count() == 0
+    both = ops.link_rows(orders, a, LINK).unionByName(ops.link_rows(orders, b, LINK)).withColumn("batch_id", F.lit(1))
+    assert ops.first_occurrence(both, [LINK.hk]).count() == 1

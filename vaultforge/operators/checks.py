@@ -1,10 +1,11 @@
 """Integrity checks that stand in for the source and vault constraints.
 
 Parquet enforces no keys, so the constraints become jobs that return their
-violations.  :func:`batch_violations` decides whether an extract batch may
-be loaded; the ``check_*`` functions report duplicates, orphans, NULLs and
-out-of-domain values of extracts and vault tables.  All of them are plain
-aggregations and anti joins, partially aggregated before any shuffle.
+violations.  :func:`intrinsic_violations` and :func:`stored_violations` decide
+whether an extract batch may be loaded; the remaining functions report
+duplicates, orphans, NULLs and out-of-domain values of extracts and vault
+tables.  All of them are plain aggregations and anti joins, partially
+aggregated before any shuffle.
 """
 
 from __future__ import annotations
@@ -68,8 +69,7 @@ def intrinsic_violations(customers: DataFrame, products: DataFrame, orders: Data
     """Flagged rows for the rules that need nothing but the batch itself.
 
     Each extract is scanned once: the duplicate, missing-value and length
-    rules are flags of the same pass, and both orphan rules are flags of one
-    pass over the orders.
+    rules are flags of the same pass.  The orphan rules follow on their own.
     """
     out: list[DataFrame] = []
     for spec, rows in ((CUSTOMER, customers), (PRODUCT, products), (ORDER, orders)):
@@ -78,16 +78,22 @@ def intrinsic_violations(customers: DataFrame, products: DataFrame, orders: Data
             "missing_value": _any([F.col(c).isNull() for c in spec.required]),
             "too_long": _any([F.length(c) > n for c, n in spec.text_limits.items()]),
         }))
-    present_c = customers.select("batch_id", "customer_id").distinct().withColumn("_c", F.lit(True))
-    present_p = products.select("batch_id", "product_id").distinct().withColumn("_p", F.lit(True))
-    linked = orders.join(present_c, ["batch_id", "customer_id"], "left").join(present_p, ["batch_id", "product_id"], "left")
-    out.append(_rules(linked, ORDER, {
-        "orphan_customer": F.col("customer_id").isNotNull() & F.col("_c").isNull(),
-        "orphan_product": F.col("product_id").isNotNull() & F.col("_p").isNull(),
-    }))
+    for parents, key, rule in ((customers, "customer_id", "orphan_customer"), (products, "product_id", "orphan_product")):
+        out.append(_flagged(_orphan_rows(orders, parents, key), ORDER, rule))
     return out
 
 
+def _orphan_rows(orders: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Order rows whose ``key`` names no row of ``parents`` in the same batch.
+
+    The distinct references are matched first, so a customer with very many
+    orders meets the parents once; only missing references go back to the orders.
+    """
+    references = orders.filter(F.col(key).isNotNull()).select("batch_id", key).distinct()
+    missing = references.join(parents.select("batch_id", key), ["batch_id", key], "left_anti")
+    return orders.join(missing, ["batch_id", key], "left_semi")
+
+
 def key_case_clashes(products: DataFrame, stored_codes: DataFrame | None) -> DataFrame:
     """Product rows whose code normalises (trim, upper case) like a different code.
 
@@ -145,29 +151,6 @@ def stored_violations(customers: DataFrame, products: DataFrame, orders: DataFra
     return reduce(DataFrame.unionByName, flagged)
 
 
-def batch_violations(
-    customers: DataFrame,
-    products: DataFrame,
-    orders: DataFrame,
-    stored_codes: DataFrame | None = None,
-    stored_versions: dict[str, DataFrame] | None = None,
-) -> DataFrame:
-    """Every violation that makes the load reject a batch.
-
-    Inputs are staged extract rows (exact repeats removed) of one or more
-    batches.  ``stored_codes`` (``code, first_batch``) and
-    ``stored_versions`` (per entity ``hk, hash_diff, load_date,
-    first_batch``) describe the vault; an entry counts as stored for the
-    batches after ``first_batch``.
-    """
-    flagged = intrinsic_violations(customers, products, orders)
-    if stored_versions is None:
-        flagged.append(key_case_clashes(products, stored_codes))
-    else:
-        flagged.append(stored_violations(customers, products, orders, stored_codes, stored_versions))
-    return summarise(flagged)
-
-
 def summarise(flagged: list[DataFrame]) -> DataFrame:
     return _summarise(flagged).select(*VIOLATION_COLUMNS)
 
@@ -201,10 +184,13 @@ def orphans(child: DataFrame, child_table: str, child_col: str, parent: DataFram
             parent_col: str, per_batch: bool) -> DataFrame:
     """Child rows whose non-NULL reference has no parent row."""
     keys = (["batch_id"] if per_batch else [])
-    p = parent.select(*keys, F.col(parent_col).alias("_ref")).distinct()
-    c = child.filter(F.col(child_col).isNotNull()).select(*keys, F.col(child_col).alias("_ref"))
-    missing = c.join(p, keys + ["_ref"], "left_anti")
-    return missing.groupBy(*keys, "_ref").agg(F.count(F.lit(1)).alias("rows")).select(
+    p = parent.select(*keys, F.col(parent_col).alias("_ref"))
+    # Counted before the join, so a reference that many rows share meets the parents once.
+    c = (
+        child.filter(F.col(child_col).isNotNull())
+        .groupBy(*keys, F.col(child_col).alias("_ref")).agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return c.join(p, keys + ["_ref"], "left_anti").select(
         F.lit(f"{child_table}.{child_col}->{parent_table}.{parent_col}").alias("reference"),
         (F.col("batch_id") if per_batch else F.lit(None).cast("bigint")).alias("batch_id"),
         F.col("_ref").cast("string").alias("orphan_value"),

@@ -13,6 +13,8 @@ after the only shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,17 +146,21 @@ def latest_pointers(details: DataFrame, deleted: DataFrame, hk: str) -> DataFram
     return det.join(dele, hk, "left").crossJoin(hi).select(hk, "snapshot_date", "details_ldts", "deleted_ldts")
 
 
-def asof_lookup(probes: DataFrame, versions: DataFrame, probe_key: str, bound: str, version_key: str) -> DataFrame:
+def asof_lookup(probes: DataFrame, versions: DataFrame, probe_key: str, bound: str, version_key: str,
+                carry: Mapping[str, str] | None = None) -> DataFrame:
     """Attach the greatest version ``load_date`` strictly before ``bound``.
 
     ``versions`` must carry ``load_end_date`` = the next version's
     ``load_date`` (a detail satellite does).  The lookup is then an
     equi-join on the key with a validity-interval condition: each probe
     meets at most one version.  A key has at most one version per loaded
-    batch, and adaptive execution splits hot probe keys.
+    batch, and adaptive execution splits hot probe keys.  ``carry`` names
+    further columns of the version to attach, each with its name in the result.
     """
+    carried = [F.col(column).alias(name) for column, name in (carry or {}).items()]
     v = versions.select(
-        F.col(version_key).alias("_vk"), F.col("load_date").alias("version_load_date"), F.col("load_end_date").alias("_vend"),
+        F.col(version_key).alias("_vk"), F.col("load_date").alias("version_load_date"),
+        F.col("load_end_date").alias("_vend"), *carried,
     )
     cond = (
         (F.col(probe_key) == F.col("_vk"))

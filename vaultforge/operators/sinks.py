@@ -18,11 +18,6 @@ from vaultforge import fs
 _POINTER = "_CURRENT.json"
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Add rows to a table (hubs and links only ever grow)."""
-    df.write.mode("append").parquet(path)
-
-
 def current_version(spark: SparkSession, table_root: str) -> str | None:
     names = [n for n in fs.list_names(spark, table_root) if n.startswith("_CURRENT-")]
     if not names:

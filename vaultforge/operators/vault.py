@@ -49,11 +49,6 @@ def hub_row(prepared: DataFrame, spec: EntitySpec) -> DataFrame:
     )
 
 
-def new_hub_rows(prepared: DataFrame, hub: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Keys of the snapshot whose raw business key text is not in the hub yet."""
-    return hub_row(prepared, spec).join(hub.select(spec.bk), spec.bk, "left_anti")
-
-
 def version_row(prepared: DataFrame, spec: EntitySpec) -> DataFrame:
     return prepared.select(
         F.col(HK).alias(spec.hk),
@@ -65,32 +60,6 @@ def version_row(prepared: DataFrame, spec: EntitySpec) -> DataFrame:
     )
 
 
-def new_versions(prepared: DataFrame, versions: DataFrame, spec: EntitySpec, compare: str = "history") -> DataFrame:
-    """Rows of the snapshot that open a new detail version.
-
-    ``compare="history"`` adds a row when its fingerprint occurs nowhere in
-    the key's stored history, so a return to an earlier state adds nothing.
-    ``compare="latest"`` adds it when the fingerprint differs from the key's
-    latest stored version (greatest ``load_date``), unless a version with
-    the same ``load_date`` is already stored.
-    """
-    rows = version_row(prepared, spec)
-    if compare == "history":
-        return rows.join(versions.select(spec.hk, "hash_diff"), [spec.hk, "hash_diff"], "left_anti")
-    if compare != "latest":
-        raise ValueError(f"compare must be 'history' or 'latest', not {compare!r}")
-    latest = (
-        versions.groupBy(spec.hk)
-        .agg(F.max_by("hash_diff", "load_date").alias("_latest_hash_diff"))
-    )
-    return (
-        rows.join(versions.select(spec.hk, "load_date"), [spec.hk, "load_date"], "left_anti")
-        .join(latest, spec.hk, "left")
-        .filter(F.col("_latest_hash_diff").isNull() | (F.col("_latest_hash_diff") != F.col("hash_diff")))
-        .drop("_latest_hash_diff")
-    )
-
-
 def end_date(versions: DataFrame, spec: EntitySpec) -> DataFrame:
     """Set ``load_end_date`` to the next version's ``load_date`` per key.
 
@@ -107,40 +76,6 @@ def open_deletions(deleted: DataFrame) -> DataFrame:
     return deleted.filter(F.col("load_end_date").isNull() & F.col("is_deleted"))
 
 
-def detect_deletes(prepared: DataFrame, hub: DataFrame, open_deleted: DataFrame, spec: EntitySpec, now: Column) -> DataFrame:
-    """Open a deletion at ``now`` for hub keys absent from the snapshot.
-
-    Keys are matched on their raw business key text; keys that already have
-    an open deletion get no second one.
-    """
-    present = prepared.select(F.col(BK).alias(spec.bk))
-    return (
-        hub.select(spec.hk, spec.bk)
-        .join(present, spec.bk, "left_anti")
-        .join(open_deleted.select(spec.hk), spec.hk, "left_anti")
-        .select(
-            spec.hk,
-            now.alias("load_date"),
-            F.lit(None).cast("timestamp_ntz").alias("load_end_date"),
-            F.lit(spec.delete_source).alias("record_source"),
-            F.lit(True).alias("is_deleted"),
-        )
-    )
-
-
-def close_deletes(prepared: DataFrame, open_deleted: DataFrame, spec: EntitySpec, now: Column) -> DataFrame:
-    """Open deletions whose hash key is back in the snapshot, closed at ``now``.
-
-    Returns ``(hk, load_date, load_end_date)`` for each row to update.
-    """
-    present = prepared.select(F.col(HK).alias(spec.hk))
-    return (
-        open_deleted.select(spec.hk, "load_date")
-        .join(present, spec.hk, "left_semi")
-        .withColumn("load_end_date", now)
-    )
-
-
 def apply_closes(deleted: DataFrame, closes: DataFrame, spec: EntitySpec) -> DataFrame:
     """Deletion rows with the recorded closes applied as a keyed update."""
     c = closes.select(spec.hk, "load_date", F.col("load_end_date").alias("_closed_at"))
@@ -173,10 +108,6 @@ def link_rows(orders: DataFrame, products: DataFrame, link: LinkSpec) -> DataFra
     )
 
 
-def new_link_rows(orders: DataFrame, products: DataFrame, link_table: DataFrame, link: LinkSpec) -> DataFrame:
-    return link_rows(orders, products, link).join(link_table.select(link.hk), link.hk, "left_anti")
-
-
 def first_occurrence(rows: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
     """Per key, the row with the smallest ``order`` value (one aggregate).
 

@@ -135,11 +135,7 @@ def revenue_by_tier_at_order_time(t: Tables) -> DataFrame:
     c = CUSTOMER
     fact = gold.counted_orders(gold.fact_orders(t)).withColumn(
         "_bound", F.date_add("order_date", 1).cast("timestamp_ntz"))
-    tiers = pit_ops.asof_lookup(fact, t[c.details], "customer_key", "_bound", c.hk)
-    tiers = tiers.join(
-        t[c.details].select(F.col(c.hk).alias("customer_key"), F.col("load_date").alias("version_load_date"),
-                            F.col("tier").alias("tier_at_order")),
-        ["customer_key", "version_load_date"], "left")
+    tiers = pit_ops.asof_lookup(fact, t[c.details], "customer_key", "_bound", c.hk, {"tier": "tier_at_order"})
     p = gold.dim_product(t).select("product_key", F.col("category").alias("product_category"))
     return tiers.join(p, "product_key").groupBy("tier_at_order", "product_category").agg(
         F.count(F.lit(1)).alias("total_orders"),

@@ -141,19 +141,23 @@ def revenue_report(fact: DataFrame, dim_c: DataFrame, dim_p: DataFrame, active_o
     """Orders, units, revenue and mean order value by tier, category and product.
 
     ``active_only`` leaves out rows whose order, customer or product is
-    deleted now.
+    deleted now.  Orders are summed per customer and product before they meet
+    the dimensions, so a customer with very many orders joins as a few rows.
     """
     f = counted_orders(fact)
-    c = dim_c.select("customer_key", F.col("tier").alias("customer_tier"), F.col("is_deleted").alias("_c_del"))
-    p = dim_p.select("product_key", F.col("category").alias("product_category"), "product_name",
-                     F.col("is_deleted").alias("_p_del"))
-    star = f.join(c, "customer_key").join(p, "product_key")
     if active_only:
-        star = star.filter(~F.col("is_deleted") & ~F.col("_c_del") & ~F.col("_p_del"))
-    agg = star.groupBy("customer_tier", "product_category", "product_name").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("quantity").cast("bigint").alias("total_units_sold"),
-        F.sum("total_amount").cast("decimal(22,2)").alias("total_revenue_usd"),
+        f, dim_c, dim_p = (df.filter(~F.col("is_deleted")) for df in (f, dim_c, dim_p))
+    sums = f.groupBy("customer_key", "product_key").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("quantity").alias("_units"), F.sum("total_amount").alias("_revenue"),
+    )
+    c = dim_c.select("customer_key", F.col("tier").alias("customer_tier"))
+    p = dim_p.select("product_key", F.col("category").alias("product_category"), "product_name")
+    agg = sums.join(c, "customer_key").join(p, "product_key").groupBy(
+        "customer_tier", "product_category", "product_name"
+    ).agg(
+        F.sum("_orders").alias("total_orders"),
+        F.sum("_units").cast("bigint").alias("total_units_sold"),
+        F.sum("_revenue").cast("decimal(22,2)").alias("total_revenue_usd"),
     )
     return agg.withColumn(
         "avg_order_value", exact_mean(F.col("total_revenue_usd"), F.col("total_orders"), 2, 22)

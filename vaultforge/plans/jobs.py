@@ -444,17 +444,18 @@ def sink_keyed_update(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- learning
 
-# Orders first loaded from this batch on are held out for scoring.
-HOLDOUT_FROM_BATCH = 9
+# Orders first loaded in these batches (first, last) are held out for scoring;
+# the extracts after them show how the orders ended.
+HOLDOUT_BATCHES = (7, 9)
 
 
 def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on earlier orders, score orders first loaded in the last batches."""
+    """Train on earlier orders, score orders of the last batches whose outcome later extracts show."""
     v = replayed_vault(spark, folder)
     first_batch = load.JournalState(v.store, v.model).hub(ORDER).select(ORDER.hk, F.col("batch_id").alias("first_batch"))
     feats = model_training.order_features(v, first_batch)
     model_path = fs.join(v.store.root, "models", f"order-cancellation-{fs.new_id()}")
-    return model_training.train_and_score(feats, HOLDOUT_FROM_BATCH, model_path)
+    return model_training.train_and_score(feats, HOLDOUT_BATCHES, model_path)
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Incremental vault loads, replay of an extract history, and publishing.
 
-:func:`load_batch` is one load: it validates the batch against the source
-rules and the stored vault, and if nothing is violated it appends new hub
-keys, new detail versions, newly opened and closed deletions and new link
-rows to the journal, then commits the batch.  A rejected batch writes only
-its violation report.  :func:`replay` loads every batch of the calendar in
+:func:`load_run` validates batches against the source rules and the stored
+vault.  For each batch that violates nothing it appends new hub keys, new
+detail versions, newly opened and closed deletions and new link rows to the
+journal, then commits the batch.  A rejected batch writes only its violation
+report.  :func:`replay` loads every batch of the calendar in
 order, skipping batches that are already committed, so a stopped replay
 resumes where it stopped.  :func:`publish` materialises the 13 vault tables
 (end dates, closed deletions and point-in-time tables included) from the
@@ -49,11 +49,6 @@ def versions_schema(spec: EntitySpec) -> T.StructType:
     return _struct((spec.hk, _S), ("load_date", _TS), ("record_source", _S), ("hash_diff", _S), *attribute_types(spec))
 
 
-def details_schema(spec: EntitySpec) -> T.StructType:
-    return _struct((spec.hk, _S), ("load_date", _TS), ("load_end_date", _TS), ("record_source", _S),
-                   ("hash_diff", _S), *attribute_types(spec))
-
-
 def deleted_schema(spec: EntitySpec) -> T.StructType:
     return _struct((spec.hk, _S), ("load_date", _TS), ("load_end_date", _TS), ("record_source", _S),
                    ("is_deleted", T.BooleanType()))
@@ -67,11 +62,6 @@ def link_schema(model: Model) -> T.StructType:
     return _struct((model.link.hk, _S), *[(m.hk, _S) for m in model.link.members], ("load_date", _TS), ("record_source", _S))
 
 
-def pit_schema(spec: EntitySpec) -> T.StructType:
-    return _struct((spec.hk, _S), ("snapshot_date", T.DateType()), (f"{spec.details}_ldts", _TS),
-                   (f"{spec.deleted}_ldts", _TS))
-
-
 AUDIT_SCHEMA = _struct(("batch_id", T.LongType()), ("table_name", _S), ("action", _S), ("rows", T.LongType()))
 
 
@@ -122,6 +112,8 @@ def staged_rows(store: VaultStore, staged: dict[int, str], spec: EntitySpec, bat
     ``staged`` names the folder of each batch; several may share one.
     """
     schema = EXTRACT_SCHEMAS[spec.extract]
+    if not batch_ids:
+        return ops.prepare(store.spark.createDataFrame([], schema), spec)
     folders: dict[str, list[int]] = {}
     for b in batch_ids:
         folders.setdefault(staged[b], []).append(b)
@@ -566,8 +558,8 @@ class Vault:
     def accepted_batches(self) -> list[int]:
         return [b for b, m in sorted(self.store.commits().items()) if m["status"] == "accepted"]
 
-    def staged(self, spec: EntitySpec, batch_ids: list[int] | None = None) -> DataFrame:
-        return staged_rows(self.store, self.store.staged_root(), spec, batch_ids)
+    def staged(self, spec: EntitySpec, batch_ids: list[int]) -> DataFrame:
+        return staged_rows(self.store, self.store.staged(), spec, batch_ids)
 
 
 # ---------------------------------------------------------------- refreshing PIT days

@@ -1,12 +1,14 @@
 """Predict whether an order ends cancelled, from its first stored state.
 
-Features come from the vault: the order's first detail version (quantity,
-prices, discount, first status, weekday and month of the order date, hours
-between creation and that version), its first link row's customer (current
-tier and country) and product (category, list price, currency, active
-flag).  The label is whether the order's current version is cancelled.
-Orders first loaded in the last batches are held out and scored; the rest
-train a logistic regression.  Training and scoring run as Spark ML jobs.
+Features come from the vault as it stood when the order's first detail
+version was written: that version (quantity, prices, discount, first status,
+weekday and month of the order date, hours between creation and the version),
+and the versions then valid of its first link row's customer (tier and
+country) and product (category, list price, currency, active flag).  The
+label is whether the order's current version is cancelled.  Orders of late
+batches that later extracts have followed are held out and scored; those of
+the batches before train a logistic regression.  Training and scoring run as
+Spark ML jobs.
 """
 
 from __future__ import annotations
@@ -18,38 +20,40 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultforge.model import CUSTOMER, LINK, ORDER, PRODUCT
-from vaultforge.plans import gold
+from vaultforge.operators.pit import asof_lookup
 
 CATEGORICAL = ("first_status", "tier", "country", "category", "currency", "order_weekday", "order_month")
 NUMERIC = ("quantity", "unit_price", "total_amount", "discount", "list_price", "hours_to_first_version", "is_active")
 
 
 def order_features(tables: Mapping[str, DataFrame], first_batch: DataFrame) -> DataFrame:
-    """One row per order: features, label and the batch that first loaded it."""
+    """One row per order: features, label and the batch that first loaded it.
+
+    A customer or product without a version before the order's first gives
+    ``unknown`` and zeros.
+    """
     o = ORDER
-    w = Window.partitionBy(o.hk).orderBy("load_date")
-    versions = tables[o.details]
-    first = versions.withColumn("_n", F.row_number().over(w)).filter("_n = 1").select(
-        o.hk, "quantity", "unit_price", "total_amount", "order_date", F.col("status").alias("first_status"),
-        F.col("load_date").alias("first_version_at"))
-    label = versions.filter(F.col("load_end_date").isNull()).select(
-        o.hk, F.coalesce(F.col("status") == "cancelled", F.lit(False)).cast("double").alias("label"))
-    lw = Window.partitionBy(o.hk).orderBy("load_date", LINK.hk)
-    link = tables[LINK.name].withColumn("_n", F.row_number().over(lw)).filter("_n = 1").select(
-        o.hk, F.col(CUSTOMER.hk).alias("customer_key"), F.col(PRODUCT.hk).alias("product_key"))
-    cust = gold.dim_customer(tables).select("customer_key", "tier", "country")
-    prod = gold.dim_product(tables).select("product_key", "category", F.col("unit_price").alias("list_price"),
-                                          "currency", "is_active")
+    first = tables[o.details].groupBy(o.hk).agg(
+        F.min("load_date").alias("first_version_at"),
+        F.min_by(F.struct("quantity", "unit_price", "total_amount", "order_date", F.col("status").alias("first_status")),
+                 "load_date").alias("_first"),
+        F.coalesce(F.max_by("status", "load_date") == "cancelled", F.lit(False)).cast("double").alias("label"),
+    ).select(o.hk, "first_version_at", "label", "_first.*")
+    link = tables[LINK.name].groupBy(o.hk).agg(
+        F.min_by(F.struct(F.col(CUSTOMER.hk).alias("customer_key"), F.col(PRODUCT.hk).alias("product_key")),
+                 F.struct("load_date", LINK.hk)).alias("_link"),
+    ).select(o.hk, "_link.*")
     hub = tables[o.hub].select(o.hk, o.bk, F.col("load_date").alias("created_at"))
-    rows = (
-        first.join(label, o.hk).join(hub, o.hk).join(link, o.hk, "left")
-        .join(cust, "customer_key", "left").join(prod, "product_key", "left")
-        .join(first_batch, o.hk)
-    )
+    rows = first.join(hub, o.hk).join(link, o.hk, "left").join(first_batch, o.hk)
+    rows = asof_lookup(rows, tables[CUSTOMER.details], "customer_key", "first_version_at", CUSTOMER.hk,
+                       {"tier": "tier", "country": "country"}).drop("version_load_date")
+    rows = asof_lookup(rows, tables[PRODUCT.details], "product_key", "first_version_at", PRODUCT.hk,
+                       {"category": "category", "unit_price": "list_price", "currency": "currency",
+                        "is_active": "is_active"})
     gross = F.col("quantity") * F.col("unit_price")
     return rows.select(
         F.col(o.bk).alias("order_id"), "first_batch", "label",
@@ -67,8 +71,8 @@ def order_features(tables: Mapping[str, DataFrame], first_batch: DataFrame) -> D
     ).fillna(0.0, subset=list(NUMERIC))
 
 
-def train_and_score(features: DataFrame, holdout_from_batch: int, model_path: str, open_only: bool = True) -> DataFrame:
-    """Fit on orders first loaded before ``holdout_from_batch``; score the rest.
+def train_and_score(features: DataFrame, holdout: tuple[int, int], model_path: str, open_only: bool = True) -> DataFrame:
+    """Fit on orders first loaded before the ``holdout`` batches (first, last); score those of these batches.
 
     With ``open_only`` orders already cancelled in their first stored state
     are left out, since their outcome is known.  The fitted pipeline is
@@ -79,8 +83,8 @@ def train_and_score(features: DataFrame, holdout_from_batch: int, model_path: st
     """
     if open_only:
         features = features.filter(F.col("first_status") != "cancelled")
-    train = features.filter(F.col("first_batch") < holdout_from_batch)
-    test = features.filter(F.col("first_batch") >= holdout_from_batch)
+    train = features.filter(F.col("first_batch") < holdout[0])
+    test = features.filter(F.col("first_batch").between(*holdout))
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                                 handleInvalid="keep"))
