@@ -24,6 +24,7 @@ from vaultforge.llm import (
     sharding,
     token_packing,
 )
+from vaultforge.llm.components import connected_components
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder")
@@ -153,6 +154,14 @@ def test_duplicate_classes_equal_all_pairs(spark, size):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found.values())
 
 
+def test_components_of_chains_stars_and_rings(spark):
+    ring = [(i, i + 1) for i in range(20, 29)] + [(29, 20)]
+    links = [(i + 1, i) for i in range(15)] + ring + [(40, i) for i in (31, 50, 60)] + [(70, 70)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    expected = {i: 0 for i in range(16)} | {i: 20 for i in range(20, 30)} | {i: 31 for i in (31, 40, 50, 60)}
+    assert sorted(map(tuple, found)) == sorted(expected.items())
+
+
 def test_duplicate_classes_of_odd_tables(spark, odd_documents):
     rows = near_duplicates.duplicate_classes(odd_documents).collect()
     assert len(rows) == odd_documents.count()

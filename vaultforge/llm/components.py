@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from vaultforge.llm.tables import stored
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or hangs under exactly one."""
+    ends = edges.select(F.col("hi").alias("node"), F.lit(1).alias("above")).union(edges.select("lo", F.lit(0)))
+    seen = ends.groupBy("node").agg(F.sum("above").alias("above"), F.min("above").alias("least"))
+    return seen.filter("above > 1 OR (above = 1 AND least = 0)").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links (a, b)``; the component is its smallest node.
 
@@ -20,8 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).filter("hi > lo").distinct(),
         "edges",
     )
-    before = None
-    while True:
+    while not _all_stars(edges):
         both = edges.select(F.col("hi").alias("node"), F.col("lo").alias("other")).union(
             edges.select(F.col("lo").alias("node"), F.col("hi").alias("other"))
         )
@@ -35,10 +41,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         roots = larger.groupBy("hi").agg(F.min("lo").alias("root"))
         smaller = larger.join(roots, "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
         edges = stored(smaller.union(roots).filter("hi > lo").distinct(), "edges")
-        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first()
-        if state == before:
-            break
-        before = state
     return (
         edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
         .union(edges.select("lo", "lo").distinct())

@@ -121,15 +121,17 @@ def _whole_regions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rest
 
 
-def _likely(frame: pd.DataFrame, signatures: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+def _likely(
+    frame: pd.DataFrame, signatures: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float, errors: float = 4
+) -> np.ndarray:
     """Which pairs of rows can reach the ``similarity``, by set size and signature.
 
-    The signature's share of equal values may be four standard errors low.
+    The signature's share of equal values may be so many standard ``errors`` low.
     """
     sizes = frame["n_shingles"].to_numpy()
     close = np.minimum(sizes[a], sizes[b]) >= similarity * np.maximum(sizes[a], sizes[b]) - 1e-9
     a, b, keep = a[close], b[close], np.flatnonzero(close)
-    least = HASHES * (similarity - 4 * (similarity * (1 - similarity) / HASHES) ** 0.5)
+    least = HASHES * (similarity - errors * (similarity * (1 - similarity) / HASHES) ** 0.5)
     equal = np.zeros(len(close), dtype=np.int64)
     for start in range(0, len(a), 100_000):
         part = slice(start, start + 100_000)
@@ -142,7 +144,13 @@ def _signatures(frame: pd.DataFrame) -> np.ndarray:
 
 
 def _neighbours(similarity: float):
-    """Pairs of rows next to each other in the sorted order, of different components."""
+    """One pair for each row and the row before it in the sorted order, if of different components.
+
+    Rows of a region that are surely similar form a tree instead of a chain: the
+    row at place p is paired with place p & (p - 1).  Any two are then a
+    logarithmic number of links apart, which spares the components most of their
+    passes, and no row gets more than a logarithmic number of partners.
+    """
 
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
@@ -151,9 +159,15 @@ def _neighbours(similarity: float):
                 frame = pd.concat([last, frame], ignore_index=True)
             last = frame.iloc[-1:]
             region, component = frame["region"].to_numpy(), frame["component"].to_numpy()
-            a = np.flatnonzero((region[1:] == region[:-1]) & (component[1:] != component[:-1]))
-            good = _likely(frame, _signatures(frame), a, a + 1, similarity)
-            yield _pairs(frame, a[good], a[good] + 1)
+            b = np.flatnonzero((region[1:] == region[:-1]) & (component[1:] != component[:-1])) + 1
+            first = np.searchsorted(region, region[b])
+            place = b - first
+            parent = first + (place & (place - 1))
+            signatures = _signatures(frame)
+            sure = (component[parent] != component[b]) & _likely(frame, signatures, parent, b, similarity, errors=-2)
+            a = np.where(sure, parent, b - 1)
+            good = _likely(frame, signatures, a, b, similarity)
+            yield _pairs(frame, a[good], b[good])
 
     return pairs
 
