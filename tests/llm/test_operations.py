@@ -182,6 +182,16 @@ def test_leaks_are_found_with_other_numbers_names_and_units(spark, odd_documents
     assert decontamination.find_leaks(docs.limit(0), bench.limit(0)).count() == 0
 
 
+def test_leaks_are_found_when_a_name_opens_sentences(spark):
+    item = "Anna has 12 apples. Anna gives 5 apples to Peter. How many apples does Anna have left?"
+    noise = " ".join(made_up_words(5, 60))
+    texts = [item, item.replace("Anna", "Clara"), item.replace("Anna", "Clara", 1), item.replace("How", "So how"), noise]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, [f"{noise}. {t} {noise}" for t in texts]), bench).collect()
+    assert {r["doc_id"]: (r["share"], r["verbatim"]) for r in found if r["doc_id"] < 2} == {0: (1.0, True), 1: (1.0, False)}
+    assert 4 not in {r["doc_id"] for r in found}
+
+
 def test_languages_of_held_out_texts(spark, odd_documents):
     sounds = {"aa": "ra lo mi ten sur ka bel", "bb": "sch ung eit ver pfa zu", "cc": "çou eau ère oi lle qu"}
     lang = [random.Random(i).choice(sorted(sounds)) for i in range(240)]

@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed
 placeholders.  Windows of five template tokens are joined by hash with those of
-the benchmark.  A question counts as leaked when most of its windows occur in
+the benchmark.  A capitalised word that opens a sentence may be a name or not, so
+its windows are read both ways.  A question counts as leaked when most of its windows occur in
 the document and its placeholders are filled consistently: one value of the
 question always stands for the same value in the document, and no two for one.
 So a question with new numbers is caught, while chance matches of phrases that
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultforge.llm.sharing import share, shared
@@ -31,9 +32,14 @@ UNITS = frozenset(
     "ml l liter liters litre litres gallon gallons second seconds s minute minutes min hour hours h day days week weeks "
     "month months year years cent cents dollar dollars euro euros percent degree degrees mph kmh watt watts volt volts".split()
 )
-_NUMBER, _UNIT, _NAME, _WORD = 1, 2, 3, 4
+#: An opener is a capitalised word at the start of a sentence, a name or a plain word.
+_NUMBER, _UNIT, _NAME, _OPENER, _WORD = 1, 2, 3, 4, 5
+#: A place in a document where an item may begin.
+ALIGNMENT = ["doc_id", "item_id", "shift"]
 #: The filter on benchmark windows has this many bits, whatever the benchmark's size.
 _FILTER = 1 << 22
+#: What each place of a window multiplies its token's hash by.
+_FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, WINDOW - i, 1 << 64)) for i in range(WINDOW)]
 
 
 class _Tokens(dict):
@@ -63,7 +69,11 @@ class _Tokens(dict):
 
 
 def template_windows(texts: list[str | None], tokens: _Tokens, wanted: np.ndarray | None) -> pd.DataFrame:
-    """``text, position, window, slots`` of the windows of ``texts``, of the ``wanted`` ones if given."""
+    """``text, position, window, slots, kinds`` of the windows of ``texts``, of the ``wanted`` ones if given.
+
+    ``slots`` are the values of the placeholders and ``kinds`` tells what they
+    are.  A window with openers comes once for each way to read them.
+    """
     split = [(t or "").split() for t in texts]
     numbers = np.array([tokens[w] for words in split for w in words], dtype=np.int64)
     owner = np.repeat(np.arange(len(texts)), [len(w) for w in split])
@@ -72,28 +82,51 @@ def template_windows(texts: list[str | None], tokens: _Tokens, wanted: np.ndarra
     ends = np.array(tokens.ends, dtype=bool)[numbers[real]] if len(numbers) else real
     numbers, owner, kind = numbers[real], owner[real], kind[real]
     if len(numbers) < WINDOW:
-        return pd.DataFrame({"text": [], "position": [], "window": [], "slots": []})
+        return pd.DataFrame({"text": [], "position": [], "window": [], "slots": [], "kinds": []})
     starts = np.append(True, owner[1:] != owner[:-1])
     opening = starts | np.append(True, ends[:-1])
-    kind = np.where((kind == _NAME) & opening, _WORD, kind)
+    kind = np.where((kind == _NAME) & opening, _OPENER, kind)
     after_number = np.append(False, kind[:-1] == _NUMBER) & ~starts
     kind = np.where((kind == _UNIT) & ~after_number, _WORD, kind)
     hashes = np.array(tokens.hashes, dtype=np.uint64)[numbers]
-    hashes = np.where(kind == _WORD, hashes, kind.astype(np.uint64))
+    hashes = np.where(kind >= _OPENER, hashes, kind.astype(np.uint64))
 
     n = len(numbers) - WINDOW + 1
-    window, literals = np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=np.int8)
-    for i in range(WINDOW):
-        window = (window ^ (window >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[i : n + i]
-        literals += kind[i : n + i] == _WORD
-    window ^= window >> np.uint64(32)
+    window, literals, openers = np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=np.int8), np.zeros(n, dtype=np.int8)
+    for i, factor in enumerate(_FACTORS):
+        window += hashes[i : n + i] * factor
+        literals += kind[i : n + i] >= _OPENER
+        openers += kind[i : n + i] == _OPENER
     good = (owner[:n] == owner[WINDOW - 1 :]) & (literals >= LITERALS)
+
+    # The other readings: place by place, each window with an opener there is added with a name instead.
+    # One literal is left at least, since placeholders alone say nothing.
+    other = np.flatnonzero(good & (openers > 0))
+    other_window, names = window[other], np.zeros(len(other), dtype=np.int8)
+    for i, factor in enumerate(_FACTORS):
+        more = np.flatnonzero(kind[other + i] == _OPENER)
+        change = (np.uint64(_NAME) - hashes[other[more] + i]) * factor
+        other_window = np.append(other_window, other_window[more] + change)
+        names = np.append(names, names[more] | np.int8(1 << i))
+        other = np.append(other, other[more])
+    named = (names > 0) & (np.bitwise_count(names) < literals[other])
+    at = np.append(np.flatnonzero(good), other[named])
+    names = np.append(np.zeros(len(at) - named.sum(), dtype=np.int8), names[named])
+    window = np.append(window[good], other_window[named])
+    window ^= window >> np.uint64(32)
     if wanted is not None:
-        good &= wanted[(window & np.uint64(_FILTER - 1)).astype(np.int64)]
-    at = np.flatnonzero(good)
-    slots = [[tokens.values[numbers[j]] for j in range(i, i + WINDOW) if kind[j] != _WORD] for i in at]
-    position = at - np.searchsorted(owner, owner[at])
-    return pd.DataFrame({"text": owner[at], "position": position, "window": window[at].view(np.int64), "slots": slots})
+        hit = wanted[(window & np.uint64(_FILTER - 1)).astype(np.int64)]
+        at, names, window = at[hit], names[hit], window[hit]
+    places = [[i + k for k in range(WINDOW) if kind[i + k] < _OPENER or m >> k & 1] for i, m in zip(at.tolist(), names.tolist())]
+    return pd.DataFrame(
+        {
+            "text": owner[at],
+            "position": at - np.searchsorted(owner, owner[at]),
+            "window": window.view(np.int64),
+            "slots": [[tokens.values[numbers[j]] for j in js] for js in places],
+            "kinds": [[int(kind[j]) for j in js] for js in places],
+        }
+    )
 
 
 def _windows(table: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
@@ -113,10 +146,34 @@ def _windows(table: DataFrame, key: str, wanted: np.ndarray | None = None) -> Da
                 found.insert(0, key, part[key].to_numpy()[found.pop("text").to_numpy(dtype=np.int64)])
                 yield found
 
-    columns = f"{key} long, position long, window long, slots array<string>"
+    columns = f"{key} long, position long, window long, slots array<string>, kinds array<int>"
     return table.filter(F.col(key).isNotNull()).select(key, "text").mapInPandas(find, columns)
 
 
+def _conflicts(found: DataFrame) -> DataFrame:
+    """Alignments whose placeholders are not filled one to one, with the ``wrong`` pairs of values.
+
+    An alignment is ``broken`` when values that are surely placeholders
+    contradict each other.  An opener may be a plain word that was changed, so
+    a contradiction there only speaks against the windows that read it as a name.
+    """
+    pairs = (
+        found.select(*ALIGNMENT, F.explode(F.arrays_zip("pairs", "kinds")).alias("slot"))
+        .select(*ALIGNMENT, "slot.pairs.old", "slot.pairs.new", (F.col("slot.kinds") < _OPENER).alias("sure"))
+        .repartition(*ALIGNMENT)
+        .groupBy(*ALIGNMENT, "old", "new")
+        .agg(F.bool_or("sure").alias("sure"), F.count(F.lit(1)).alias("n"))
+    )
+    new = F.max(F.struct("sure", "n", "new")).over(Window.partitionBy(*ALIGNMENT, "old"))["new"]
+    old = F.max(F.struct("sure", "n", "old")).over(Window.partitionBy(*ALIGNMENT, "new"))["old"]
+    return (
+        pairs.select("*", new.alias("best_new"), old.alias("best_old"))
+        .filter("new <> best_new OR old <> best_old")
+        .groupBy(*ALIGNMENT)
+        .agg(F.bool_or("sure").alias("broken"), F.collect_set(F.struct("old", "new")).alias("wrong"))
+    )
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = 0.8) -> DataFrame:
     """``doc_id, item_id, share, verbatim`` of every benchmark item found in a document.
 
@@ -132,24 +189,32 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = 0.
     wanted = np.zeros(_FILTER, dtype=bool)
     wanted[bits.to_numpy(dtype=np.int64)] = True
 
-    theirs = items.select("item_id", "window", F.col("position").alias("item_position"), F.col("slots").alias("item_slots"))
+    theirs = items.select(
+        "item_id", "window", F.col("position").alias("item_position"), F.col("slots").alias("item_slots"), F.col("kinds").alias("item_kinds")
+    )
     matches = _windows(documents, "doc_id", wanted).join(theirs, "window")
-    found = stored(matches.withColumn("shift", F.col("position") - F.col("item_position")), "matches")
-    alignment = ["doc_id", "item_id", "shift"]
-    filled = found.select(*alignment, F.explode(F.arrays_zip("item_slots", "slots")).alias("slot")).groupBy(*alignment).agg(
-        F.countDistinct("slot").alias("pairs"),
-        F.countDistinct("slot.item_slots").alias("values"),
-        F.countDistinct("slot.slots").alias("fillings"),
-        F.every(F.col("slot.item_slots") == F.col("slot.slots")).alias("same"),
+    found = stored(
+        matches.select(
+            "doc_id",
+            "item_id",
+            (F.col("position") - F.col("item_position")).alias("shift"),
+            "item_position",
+            F.zip_with("item_slots", "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new"))).alias("pairs"),
+            F.zip_with("item_kinds", "kinds", lambda theirs, ours: F.greatest(theirs, ours)).alias("kinds"),
+        ),
+        "matches",
     )
+    same = F.forall("pairs", lambda pair: pair["old"] == pair["new"])
     return (
-        found.select(*alignment, "item_position")
-        .join(filled, alignment, "left")
-        .filter("pairs IS NULL OR (pairs = values AND pairs = fillings)")
+        found.join(_conflicts(found), ALIGNMENT, "left")
+        .filter("broken IS NULL OR NOT broken AND NOT arrays_overlap(pairs, wrong)")
         .groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("item_position").alias("found"), F.every(F.coalesce("same", F.lit(True))).alias("verbatim"))
+        .agg(
+            F.countDistinct("item_position").alias("found"),
+            F.countDistinct(F.when(same, F.col("item_position"))).alias("unchanged"),
+        )
         .join(sizes, "item_id")
         .withColumn("share", F.col("found") / F.col("size"))
         .filter(F.col("share") >= min_share)
-        .select("doc_id", "item_id", "share", "verbatim")
+        .select("doc_id", "item_id", "share", (F.col("unchanged") == F.col("found")).alias("verbatim"))
     )
