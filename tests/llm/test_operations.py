@@ -192,6 +192,15 @@ def test_leaks_are_found_when_a_name_opens_sentences(spark):
     assert 4 not in {r["doc_id"] for r in found}
 
 
+def test_leaks_are_found_when_new_numbers_coincide_or_split(spark):
+    cows = "A farmer has 12 cows and 5 pigs in the barn. How many legs do the 12 cows and 5 pigs have together?"
+    boxes = "There are 3 red boxes on the table and each of them holds some of the 3 keys, so which box stays empty?"
+    texts = [cows.replace("12", "7").replace("5", "7"), boxes.replace("3", "4", 1).replace("3", "6")]
+    bench = spark.createDataFrame([(0, cows), (1, boxes)], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), bench).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, 1.0, False), (1, 1, 1.0, False)]
+
+
 def test_languages_of_held_out_texts(spark, odd_documents):
     sounds = {"aa": "ra lo mi ten sur ka bel", "bb": "sch ung eit ver pfa zu", "cc": "çou eau ère oi lle qu"}
     lang = [random.Random(i).choice(sorted(sounds)) for i in range(240)]

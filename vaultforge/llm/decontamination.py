@@ -4,10 +4,11 @@ Texts become templates: numbers, names and units turn into typed
 placeholders.  Windows of five template tokens are joined by hash with those of
 the benchmark.  A capitalised word that opens a sentence may be a name or not, so
 its windows are read both ways.  A question counts as leaked when most of its windows occur in
-the document and its placeholders are filled consistently: one value of the
-question always stands for the same value in the document, and no two for one.
-So a question with new numbers is caught, while chance matches of phrases that
-merely look alike are not.
+the document and its names are filled consistently: one name of the question
+always stands for the same name in the document, and no two for one.  Numbers and
+units are free, since new ones often coincide or differ where the old ones did
+not.  So a question with new numbers is caught, while chance matches of phrases
+that merely look alike are not.
 """
 
 from __future__ import annotations
@@ -151,14 +152,15 @@ def _windows(table: DataFrame, key: str, wanted: np.ndarray | None = None) -> Da
 
 
 def _conflicts(found: DataFrame) -> DataFrame:
-    """Alignments whose placeholders are not filled one to one, with the ``wrong`` pairs of values.
+    """Alignments whose names are not filled one to one, with the ``wrong`` pairs of names.
 
-    An alignment is ``broken`` when values that are surely placeholders
-    contradict each other.  An opener may be a plain word that was changed, so
+    An alignment is ``broken`` when words that are surely names contradict
+    each other.  An opener may be a plain word that was changed, so
     a contradiction there only speaks against the windows that read it as a name.
     """
     pairs = (
         found.select(*ALIGNMENT, F.explode(F.arrays_zip("pairs", "kinds")).alias("slot"))
+        .filter(F.col("slot.kinds") >= _NAME)
         .select(*ALIGNMENT, "slot.pairs.old", "slot.pairs.new", (F.col("slot.kinds") < _OPENER).alias("sure"))
         .repartition(*ALIGNMENT)
         .groupBy(*ALIGNMENT, "old", "new")
