@@ -124,6 +124,15 @@ def test_certified_cutoffs_spare_good_documents(spark, odd_documents):
     assert quality_rules.judge_documents(odd_documents, labels.limit(0)).count() == odd_documents.count()
 
 
+def test_cutoffs_are_certified_with_few_labels(spark):
+    good = [" ".join(made_up_words(i, 60)) for i in range(500)]
+    junk = [" ".join(w + "###" for w in made_up_words(i, 60)) for i in range(30)]
+    labels = spark.createDataFrame([(i, int(i < 500)) for i in range(530)], "doc_id long, quality int")
+    rows = quality_rules.judge_documents(documents(spark, good + junk, ["en"] * 530), labels).collect()
+    kept = {r["doc_id"] for r in rows if r["kept"]}
+    assert not kept & set(range(500, 530)) and len(kept) >= 500 - 5 * len(quality_rules.RULES)
+
+
 def exact_classes(texts: list[str | None], size: int) -> list[int]:
     sets = []
     for text in texts:

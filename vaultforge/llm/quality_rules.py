@@ -2,8 +2,8 @@
 
 Simple text measures reject a document when they exceed a cutoff.  Each
 cutoff is certified on labelled documents, separately in every stratum: the
-exact binomial test must show, at a level corrected for the number of cutoffs
-tried, that the rule rejects no more than an agreed share of good documents.
+exact binomial test must show, at a level corrected for the number of rules and
+strata, that the rule rejects no more than an agreed share of good documents.
 Of the certified cutoffs the strictest is used; a stratum with too few labels
 for any certificate rejects nothing by that rule.
 
@@ -120,8 +120,10 @@ def certified_cutoffs(good: DataFrame, stratum: str, max_rejected: float, confid
     ``good`` holds the measures of documents labelled good.  A cutoff passes
     when a rule that rejected ``max_rejected`` of good documents would reject
     as few as it does here with a probability of at most ``1 - confidence``,
-    divided by the number of cutoffs tried over all rules and strata.  The
-    column of a rule is NULL where no cutoff passes.
+    divided by the number of rules and strata.  The cutoffs of one rule share
+    that level undivided: they are tested in a fixed order, from loose to strict,
+    up to the first that fails.  The column of a rule is NULL where no cutoff
+    passes.
     """
     counts = [
         F.count_if(_share(measure) > cutoff).alias(f"{rule}_{i}")
@@ -129,11 +131,11 @@ def certified_cutoffs(good: DataFrame, stratum: str, max_rejected: float, confid
         for i, cutoff in enumerate(cutoffs)
     ]
     per_stratum = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"), *counts)
-    tests = sum(len(cutoffs) for _, cutoffs in RULES.values())
     strata = per_stratum.agg(F.count(F.lit(1)).alias("_strata"))
-    level = F.lit(1 - confidence) / (F.col("_strata") * tests)
+    level = F.lit(1 - confidence) / (F.col("_strata") * len(RULES))
 
     def strictest(rule: str, cutoffs: list[float]) -> Column:
+        # A stricter cutoff rejects no fewer documents, so behind the first failure none passes.
         safe = [
             F.when(
                 (F.col(f"{rule}_{i}") < F.col("_n") * max_rejected)
