@@ -273,6 +273,15 @@ def test_articles_are_told_from_what_surrounds_them(spark):
     assert rows[1]["n_chars"] == len(rows[1]["text"]) and rows[2]["text"] == rows[None]["text"] == ""
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<a href='/'>", "<img src='a.png'>", ""])
+def test_a_head_without_end_tag_hides_no_text(start):
+    # Pages made up for the test.
+    head = "<html><head><title>No</title><meta charset=utf-8><noscript><img src='b.png'>No</noscript>\n<style>p {}</style>"
+    page, closed = (html_content.PageTree(f"{head}{end}{start}Some words.<p>More words.") for end in ("", "</head>"))
+    assert ["".join(parts) for _, parts in page.blocks] == ["Some words.", "More words."]
+    assert page.blocks == closed.blocks and page.nodes == closed.nodes
+
+
 def test_best_fit_takes_the_fullest_row():
     rng = random.Random(4)
     for _ in range(50):

@@ -31,6 +31,8 @@ SILENT = frozenset(
     "script style noscript template title head textarea select option button label svg math iframe object embed canvas "
     "audio video datalist".split()
 )
+#: Elements that leave an open head open; any other one, or text, ends it.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose start ends an open element of the second set, up to one of the third.
 _BLOCKS = frozenset(
@@ -79,7 +81,16 @@ class PageTree(HTMLParser):
             self._fresh |= tag not in INLINE
         del self._open[depth:]
 
+    def _end_head(self) -> None:
+        """Close the head, whose end tag may be left out."""
+        for depth, (tag, _) in enumerate(self._open):
+            if tag == "head":
+                self._close_down_to(depth)
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._silent and (tag == "body" or self._open[-1][0] == "head" and tag not in _IN_HEAD):
+            self._end_head()
         ended, limit = _ENDS.get(tag, ((), ()))
         for depth in range(len(self._open) - 1, 0, -1) if ended else ():
             if self._open[depth][0] in ended:
@@ -119,6 +130,8 @@ class PageTree(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self._silent and self._open[-1][0] == "head" and data.strip():
+            self._end_head()
         if self._silent:
             return
         node = self._open[-1][1]
