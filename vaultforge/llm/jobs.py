@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultforge.llm import (
+    anchor_duplicates,
     chat_collapse,
     decontamination,
     html_content,
@@ -86,3 +87,8 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     model = html_content.fit(page_samples.labelled_pages())
     return html_content.extract_text(read_table(spark, folder, "pages"), model)
+
+
+def fingerprint_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every document by SimHash fingerprints that differ in at most two bits."""
+    return anchor_duplicates.duplicate_classes(read_table(spark, folder, "documents"), shingle_words=3, threshold=2)
