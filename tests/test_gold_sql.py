@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_dir, rows
+from support import data_dir, rows
 from oracle_replay import replay
 from vaultforge.plans import jobs
 

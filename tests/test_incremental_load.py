@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir, rows
+from support import data_dir, rows
 from vaultforge.plans import load
 from vaultforge.plans.store import VaultStore
 

@@ -3,7 +3,7 @@
 import datetime as dt
 from functools import reduce
 
-from conftest import rows
+from support import rows
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

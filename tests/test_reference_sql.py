@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_dir, rows
+from support import data_dir, rows
 from vaultforge.plans import jobs
 
 TABLES = ("load_batches", "customer_snapshots", "product_snapshots", "order_snapshots", "events")

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from support import rows
 from seed import write_seed
 from vaultforge.plans import gold, jobs, load
 

@@ -1,6 +1,6 @@
 """Sink jobs: bucketed layout and keyed update."""
 
-from conftest import data_dir, rows
+from support import data_dir, rows
 from oracle_replay import replay
 from vaultforge.plans import jobs
 

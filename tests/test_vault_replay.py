@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir, rows
+from support import data_dir, rows
 from oracle_replay import pit, replay
 from vaultforge.model import RETAIL
 from vaultforge.plans import jobs, load
