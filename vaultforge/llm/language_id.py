@@ -151,8 +151,8 @@ def fit(labelled: DataFrame, sample_documents: int = 60, document_characters: in
     return model
 
 
-def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``documents`` with ``prediction (lang_pred, score)`` of each row's whole ``text``.
+def with_language(documents: DataFrame, model: LanguageModel, column: str = "prediction") -> DataFrame:
+    """``documents`` with a new ``column (lang_pred, score)`` for each row's whole ``text``.
 
     A text that is NULL or has no letters is ``und`` with score 0, and so is
     everything when no language was learned.  Equal costs go to the language
@@ -173,4 +173,4 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 scores += list(found[1])
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return documents.withColumn("prediction", predict.asNondeterministic()("text"))
+    return documents.withColumn(column, predict.asNondeterministic()("text"))

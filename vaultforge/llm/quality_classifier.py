@@ -163,7 +163,8 @@ def fit(documents: DataFrame, sample_size: int = 3000) -> QualityModel:
             vectors = [features(t, v).astype(np.float16).tobytes() for t, v in zip(texts, values)]
             yield pd.DataFrame({"votes": [votes(v) for v in values], "vector": vectors})
 
-    sample = documents.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
+    # The sample is bounded, so its ids go to the texts and no text moves.
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     rows = sample.mapInPandas(describe, "votes string, vector binary").collect()
     rows = sorted((r["votes"], bytes(r["vector"])) for r in rows)
     if not rows:
@@ -174,8 +175,8 @@ def fit(documents: DataFrame, sample_size: int = 3000) -> QualityModel:
     return QualityModel(posterior, fit_scorer(x, y, weight))
 
 
-def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``documents`` with ``quality (votes, weak_label, score, kept)`` of each row's whole ``text``.
+def with_quality(documents: DataFrame, model: QualityModel, column: str = "quality") -> DataFrame:
+    """``documents`` with a new ``column (votes, weak_label, score, kept)`` for each row's whole ``text``.
 
     ``weak_label`` is the posterior of the document's votes, ``score`` the
     scorer's probability that the text is good, and ``kept`` whether that is at
@@ -197,4 +198,4 @@ def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
                 out.append((pattern, model.patterns.get(pattern), score, score >= 0.5))
             yield pd.DataFrame(out, columns=["votes", "weak_label", "score", "kept"])
 
-    return documents.withColumn("quality", judge.asNondeterministic()("text"))
+    return documents.withColumn(column, judge.asNondeterministic()("text"))

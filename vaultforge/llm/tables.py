@@ -27,6 +27,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like :func:`stored`, with the rows laid out by ``key``: joins on it move the other side only."""
+    spark = df.sparkSession
+    table = f"{name}_{fs.new_id()}".replace("-", "_")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(parts, key).write.bucketBy(parts, key)
+    writer.option("path", fs.join(fs.work_root(spark), "llm", table)).saveAsTable(table)
+    return spark.table(table)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def words_of(text: Column) -> Column:
     """The words of ``text``: runs of characters other than ``WORD_SPACE``; no text has none."""
     parts = F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+")
