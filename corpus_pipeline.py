@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultforge.llm import decontamination, language_id, near_duplicates, piece_codec, quality_classifier
-from vaultforge.llm.tables import read_table, stored
+from vaultforge.llm.tables import free_name, read_table, stored, stored_by
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,28 +26,30 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = language_id.fit(docs)
     if not model.languages:
         return docs
-    found = language_id.with_language(docs, model).filter(F.col("prediction.lang_pred") != language_id.UNDETERMINED)
-    return found.withColumn("lang", F.col("prediction.lang_pred")).select(*docs.columns)
+    found = free_name(docs, "found")
+    judged = language_id.with_language(docs, model, found).filter(F.col(f"{found}.lang_pred") != language_id.UNDETERMINED)
+    return judged.withColumn("lang", F.col(f"{found}.lang_pred")).select(*docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    judged = quality_classifier.with_quality(docs, quality_classifier.fit(docs))
-    return judged.filter("quality.kept").select(*docs.columns)
+    verdict = free_name(docs, "verdict")
+    judged = quality_classifier.with_quality(docs, quality_classifier.fit(docs), verdict)
+    return judged.filter(F.col(f"{verdict}.kept")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and of repeated ids one row."""
-    classes = stored(near_duplicates.duplicate_classes(docs), "duplicate-classes")
-    repeated = classes.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    repeated = stored(repeated, "repeated-ids")
-    single = docs.join(classes.filter("NOT kept").select("doc_id").union(repeated), "doc_id", "left_anti")
-    first = (
-        docs.join(repeated, "doc_id", "left_semi")
-        .join(classes.filter("kept").select("doc_id"), "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"])
-    )
-    return single.select(*docs.columns).union(first.select(*docs.columns))
+    """Keep one document of each near-duplicate group.
+
+    The rows get numbers of their own, so rows that share a ``doc_id`` or have
+    none are judged by their texts like any other.  The numbered rows are laid out
+    by number once; after that only numbers move to the texts.
+    """
+    row = free_name(docs, "row")
+    numbered = stored_by(docs.withColumn(row, F.monotonically_increasing_id()), row, "numbered-documents")
+    classes = near_duplicates.duplicate_classes(numbered.select(F.col(row).alias("doc_id"), "text"))
+    dropped = stored(classes.filter("NOT kept").select(F.col("doc_id").alias(row)), "dropped-copies")
+    return numbered.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
