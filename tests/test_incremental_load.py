@@ -3,12 +3,15 @@
 import pytest
 
 from support import data_dir, rows
+from vaultforge.model import RETAIL
 from vaultforge.plans import load
+from vaultforge.plans.journal import JournalState
+from vaultforge.plans.publishing import vault_tables
 from vaultforge.plans.store import VaultStore
 
 
 def content(store: VaultStore) -> dict[str, list[tuple]]:
-    return {n: rows(d) for n, d in load.vault_tables(load.JournalState(store, load.RETAIL)).items()}
+    return {n: rows(d) for n, d in vault_tables(JournalState(store, RETAIL)).items()}
 
 
 @pytest.fixture(scope="module")

@@ -43,7 +43,7 @@ def test_pit_day_refresh_keeps_table(spark):
     from vaultforge.plans import load
     v = jobs.replayed_vault(spark, data_dir("sf0.001"))
     before = rows(v["pit_order"])
-    days = rows(load.refresh_pit_days(v, ORDER, dt.date(2024, 4, 1), dt.date(2024, 4, 30)))
+    days = rows(v.refresh_days(ORDER, dt.date(2024, 4, 1), dt.date(2024, 4, 30)))
     assert rows(v["pit_order"]) == before
     assert days == rows(v["pit_order"].filter("snapshot_date BETWEEN DATE'2024-04-01' AND DATE'2024-04-30'"))
     assert len(days) > 0

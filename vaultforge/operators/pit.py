@@ -57,15 +57,19 @@ def key_date_grid(hub: DataFrame, details: DataFrame, deleted: DataFrame, hk: st
     return grid.withColumn("upper_bound", F.date_add("snapshot_date", 1).cast("timestamp_ntz"))
 
 
-def pit_runs(hub: DataFrame, details: DataFrame, deleted: DataFrame, hk: str) -> DataFrame:
+def pit_runs(hub: DataFrame, details: DataFrame, deleted: DataFrame, hk: str, span=None) -> DataFrame:
     """Sparse PIT: ``(hk, day_from, day_to, details_ldts, deleted_ldts)``.
 
     Each run covers the days ``day_from..day_to`` on which both pointers are
     constant.  Every hub key starts with a run at the spine's first day, so
     days before its first version carry NULL pointers.  Rows per key are
-    bounded by its number of versions and deletions.
+    bounded by its number of versions and deletions.  ``span`` is the spine's
+    first and last day, if the caller knows them.
     """
-    bounds = spine_bounds(details, deleted).filter(F.col("lo").isNotNull())
+    if span is None:
+        bounds = spine_bounds(details, deleted).filter(F.col("lo").isNotNull())
+    else:
+        bounds = hub.sparkSession.createDataFrame([tuple(span)], "lo date, hi date")
     seeds = hub.select(hk).crossJoin(bounds.select("lo")).select(
         hk, F.col("lo").alias("day"),
         F.lit(None).cast("timestamp_ntz").alias("det"), F.lit(None).cast("timestamp_ntz").alias("del"),
@@ -97,24 +101,33 @@ def pit_runs(hub: DataFrame, details: DataFrame, deleted: DataFrame, hk: str) ->
 
 
 def build_pit(hub: DataFrame, details: DataFrame, deleted: DataFrame, hk: str,
-              details_col: str, deleted_col: str, first_day=None, last_day=None) -> DataFrame:
+              details_col: str, deleted_col: str, first_day=None, last_day=None, span=None,
+              by_month: bool = False) -> DataFrame:
     """Dense PIT rows; with ``first_day``/``last_day`` only those days.
 
     Pointers still consider every version before each day's end, also those
-    before the chosen range.
+    before the chosen range.  With ``by_month`` there is a last column ``month``, and
+    the rows of a month come together, so that a table partitioned by it gets few
+    files: the sparse runs are dealt out by month before they are expanded.
     """
-    runs = pit_runs(hub, details, deleted, hk)
+    runs = pit_runs(hub, details, deleted, hk, span)
     start, stop = F.col("day_from"), F.col("day_to")
     if first_day is not None:
         start = F.greatest(start, F.lit(first_day).cast("date"))
     if last_day is not None:
         stop = F.least(stop, F.lit(last_day).cast("date"))
     runs = runs.select("*", start.alias("_s"), stop.alias("_e")).filter(F.col("_s") <= F.col("_e"))
+    if by_month:
+        months = F.sequence(F.trunc("_s", "month"), F.trunc("_e", "month"), F.expr("INTERVAL 1 MONTH"))
+        runs = runs.withColumn("month", F.explode(months)).hint("rebalance", "month").withColumns({
+            "_s": F.greatest("_s", "month"), "_e": F.least("_e", F.last_day("month")),
+        })
     return runs.select(
         hk,
         F.explode(_sequence(F.col("_s"), F.col("_e"))).alias("snapshot_date"),
         F.col("details_ldts").alias(details_col),
         F.col("deleted_ldts").alias(deleted_col),
+        *(["month"] if by_month else []),
     )
 
 

@@ -250,7 +250,7 @@ PIT_RANGE = (dt.date(2024, 4, 1), dt.date(2024, 4, 30))
 
 def pit_order_range(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild only the chosen days of the stored order PIT and return them."""
-    return load.refresh_pit_days(tables(spark, folder), ORDER, *PIT_RANGE)
+    return tables(spark, folder).refresh_days(ORDER, *PIT_RANGE)
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,7 +386,7 @@ def check_domains(spark: SparkSession, folder: str) -> DataFrame:
 def sat_customer_details_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The customer satellite under the compare-with-latest rule, same accepted batches."""
     v = replayed_vault(spark, folder)
-    rows = vault_ops.prepare(v.staged(CUSTOMER, v.accepted_batches()), CUSTOMER)
+    rows = load.staged_rows(v.store, v.store.staged(), CUSTOMER, v.accepted_batches())
     return vault_ops.latest_rule_versions(rows, CUSTOMER)
 
 

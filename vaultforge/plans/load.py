@@ -23,46 +23,15 @@ from pyspark.sql import types as T
 
 from vaultforge import fs
 from vaultforge.model import RETAIL, EntitySpec, Model
-from vaultforge.operators import pit as pit_ops
-from vaultforge.operators import vault as ops
 from vaultforge.operators import checks
+from vaultforge.operators import vault as ops
+from vaultforge.plans.journal import JournalState, struct
+from vaultforge.plans.publishing import Vault, publish, table_counts
 from vaultforge.plans.store import VaultStore
 from vaultforge.sources.extracts import EXTRACT_SCHEMAS, read_extract, read_load_batches, stage
 
-_S, _TS = T.StringType(), T.TimestampNTZType()
-
-
-def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(n, t, True) for n, t in fields])
-
-
-def hub_schema(spec: EntitySpec) -> T.StructType:
-    return _struct((spec.hk, _S), (spec.bk, _S), ("load_date", _TS), ("record_source", _S))
-
-
-def attribute_types(spec: EntitySpec) -> list[tuple[str, T.DataType]]:
-    src = EXTRACT_SCHEMAS[spec.extract]
-    return [(a, src[a].dataType) for a in spec.attributes]
-
-
-def versions_schema(spec: EntitySpec) -> T.StructType:
-    return _struct((spec.hk, _S), ("load_date", _TS), ("record_source", _S), ("hash_diff", _S), *attribute_types(spec))
-
-
-def deleted_schema(spec: EntitySpec) -> T.StructType:
-    return _struct((spec.hk, _S), ("load_date", _TS), ("load_end_date", _TS), ("record_source", _S),
-                   ("is_deleted", T.BooleanType()))
-
-
-def closes_schema(spec: EntitySpec) -> T.StructType:
-    return _struct((spec.hk, _S), ("load_date", _TS), ("load_end_date", _TS))
-
-
-def link_schema(model: Model) -> T.StructType:
-    return _struct((model.link.hk, _S), *[(m.hk, _S) for m in model.link.members], ("load_date", _TS), ("record_source", _S))
-
-
-AUDIT_SCHEMA = _struct(("batch_id", T.LongType()), ("table_name", _S), ("action", _S), ("rows", T.LongType()))
+AUDIT_SCHEMA = struct(("batch_id", T.LongType()), ("table_name", T.StringType()), ("action", T.StringType()),
+                      ("rows", T.LongType()))
 
 
 # ---------------------------------------------------------------- inputs
@@ -84,80 +53,49 @@ def calendar(spark: SparkSession, folder: str) -> list[Batch]:
     return [Batch(int(r.batch_id), r.extracted_at, r.loaded_at) for r in rows]
 
 
-def stage_extracts(store: VaultStore, folder: str, batch_ids: list[int], model: Model = RETAIL) -> dict[int, str]:
-    """Write the given batches' extracts once, exact repeats removed, partitioned by batch.
+def stage_rows(store: VaultStore, extracts: dict[str, DataFrame], batch_ids: list[int],
+               model: Model = RETAIL) -> dict[int, str]:
+    """Write the extracts of the given batches once, exact repeats removed, partitioned by batch.
 
-    Batches staged before are left as they are.  Every later load reads only
-    its own batch's partition; the result names the folder of each batch.
+    Every later load reads only its own batch's partition; the result names the
+    folder of each staged batch.  Keys and fingerprints are hashed here once.
     """
-    done = store.staged()
-    missing = [b for b in batch_ids if b not in done]
-    if not missing:
-        return done
     path = store.new_staging_path()
-    # Keys and fingerprints are hashed here once; every later step reads them.
     fs.run_concurrently([
-        lambda spec=spec: ops.prepare(
-            stage(read_extract(store.spark, folder, spec.extract).filter(F.col("batch_id").isin(missing))), spec)
+        lambda spec=spec: ops.prepare(stage(extracts[spec.extract].filter(F.col("batch_id").isin(batch_ids))), spec)
         .sortWithinPartitions("batch_id").write.partitionBy("batch_id").parquet(fs.join(path, spec.extract))
         for spec in model.entities
     ])
-    store.mark_staged(path, missing)
+    store.mark_staged(path, batch_ids)
     return store.staged()
 
 
+def stage_extracts(store: VaultStore, folder: str, batch_ids: list[int], model: Model = RETAIL) -> dict[int, str]:
+    """:func:`stage_rows` for those of the given batches that aren't staged yet."""
+    done = store.staged()
+    missing = [b for b in batch_ids if b not in done]
+    if not missing:
+        return done
+    return stage_rows(store, {e.extract: read_extract(store.spark, folder, e.extract) for e in model.entities}, missing, model)
+
+
 def staged_rows(store: VaultStore, staged: dict[int, str], spec: EntitySpec, batch_ids: list[int]) -> DataFrame:
     """Staged rows of the given batches, with ``bk``, ``hk`` and ``hash_diff``.
 
-    ``staged`` names the folder of each batch; several may share one.
+    ``staged`` names the folder of each batch; several may share one.  A batch
+    whose extract has no rows gives none.
     """
-    schema = EXTRACT_SCHEMAS[spec.extract]
-    if not batch_ids:
-        return ops.prepare(store.spark.createDataFrame([], schema), spec)
+    derived = struct(*[(c, T.StringType()) for c in (ops.BK, ops.HK, "hash_diff")])
+    schema = T.StructType(EXTRACT_SCHEMAS[spec.extract].fields + derived.fields)
     folders: dict[str, list[int]] = {}
     for b in batch_ids:
         folders.setdefault(staged[b], []).append(b)
     parts = [
-        store.spark.read.parquet(fs.join(path, spec.extract)).filter(F.col("batch_id").isin(ids))
+        store.spark.read.schema(schema).parquet(fs.join(path, spec.extract)).filter(F.col("batch_id").isin(ids))
+        .select(*schema.fieldNames())
         for path, ids in folders.items()
     ]
-    df = reduce(DataFrame.unionByName, parts)
-    derived = [c for c in (ops.BK, ops.HK, "hash_diff") if c in df.columns]
-    return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields] + derived)
-
-
-# ---------------------------------------------------------------- state readers
-
-class JournalState:
-    """The vault as the committed journal describes it.
-
-    Journal reads keep the ``batch_id`` that added each row; the published
-    tables drop it.
-    """
-
-    def __init__(self, store: VaultStore, model: Model):
-        self.store, self.model = store, model
-
-    def hub(self, spec: EntitySpec) -> DataFrame:
-        return self.store.read(spec.hub, hub_schema(spec))
-
-    def versions(self, spec: EntitySpec) -> DataFrame:
-        return self.store.read(spec.details, versions_schema(spec))
-
-    def deletion_rows(self, spec: EntitySpec) -> DataFrame:
-        return self.store.read(spec.deleted, deleted_schema(spec))
-
-    def closes(self, spec: EntitySpec) -> DataFrame:
-        return self.store.read(f"{spec.deleted}_closes", closes_schema(spec))
-
-    def deleted(self, spec: EntitySpec) -> DataFrame:
-        return ops.apply_closes(self.deletion_rows(spec), self.closes(spec), spec)
-
-    def details(self, spec: EntitySpec) -> DataFrame:
-        return ops.end_date(self.versions(spec).drop("batch_id"), spec)
-
-    def link(self) -> DataFrame:
-        return self.store.read(self.model.link.name, link_schema(self.model))
+    return reduce(DataFrame.unionByName, parts) if parts else store.spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- loading a run of batches
@@ -192,57 +130,41 @@ def _stored_history(state: JournalState, rows: dict[str, DataFrame], accepted: D
     return codes, versions
 
 
-_REPORT_SCHEMA = T.StructType(list(checks.VIOLATION_SCHEMA.fields) + [T.StructField("stored_rule", T.BooleanType())])
+#: Report of the rules that need nothing but the batch.
+OWN_RULES = "violations"
 
 
 def decide_acceptance(store: VaultStore, state: JournalState, rows: dict[str, DataFrame], batch_ids: list[int],
-                      model: Model, attempt: str) -> tuple[list[int], str]:
-    """Write the run's violation report; return the accepted batches and the report's table.
-
-    Rules that need only the batch are evaluated for all batches at once.
-    Rules judged against the stored vault depend on which earlier batches
-    were accepted; they are first evaluated assuming every batch that the
-    other rules leave is accepted.  The report is written once and its small
-    per-batch summary read back; if a candidate violates a stored-vault
-    rule, the earliest such batch is certainly rejected, and the report is
-    rewritten for the remaining candidates until none violates anything.
+                      model: Model, attempt: str) -> tuple[list[int], dict[int, int], list[str]]:
+    """Write the run's violation reports; return the accepted batches, each batch's violations and the reports' tables.
+
+    Rules that need only the batch are evaluated once, for all batches together.
+    Rules judged against the stored vault depend on which earlier batches were
+    accepted; they are first evaluated as if every batch left by the other rules
+    was.  If such a batch violates one of them, the earliest is certainly
+    rejected, and they are evaluated again for the rest until none violates anything.
     """
     spark = store.spark
-    c, p, o = rows["customer"], rows["product"], rows["order"]
-    intrinsic = checks.intrinsic_violations(c, p, o)
-    intrinsic_bad = checks.summarise(intrinsic).select("batch_id").distinct()
-    accepted: list[int] | None = None
+    extracts = rows["customer"], rows["product"], rows["order"]
+
+    def report(flagged: list[DataFrame], table: str) -> dict[int, int]:
+        store.write(checks.summarise(flagged), table, attempt)
+        written = spark.read.schema(checks.VIOLATION_SCHEMA).parquet(store.journal_path(table, attempt))
+        return {int(r.batch_id): int(r["count"]) for r in written.groupBy("batch_id").count().collect()}
+
+    own = report(checks.intrinsic_violations(*extracts), OWN_RULES)
+    accepted = [b for b in batch_ids if b not in own]
     round_ = 0
     while True:
-        if len(batch_ids) == 1:
-            # No batch of the run precedes the only one: nothing it adds counts as stored.
-            candidates = spark_ids(spark, [])
-        elif accepted is None:
-            candidates = spark_ids(spark, batch_ids).join(intrinsic_bad, "batch_id", "left_anti")
-        else:
-            candidates = spark_ids(spark, accepted)
+        # No batch of the run precedes the only one: nothing it adds counts as stored.
+        candidates = spark_ids(spark, accepted if len(batch_ids) > 1 else [])
         codes, versions = _stored_history(state, rows, candidates, model)
-        stored = checks.stored_violations(c, p, o, codes, versions).withColumn("_stored", F.lit(True))
-        flagged = [f.withColumn("_stored", F.lit(False)) for f in intrinsic] + [stored]
-        report = (
-            reduce(DataFrame.unionByName, flagged)
-            .groupBy("batch_id", "source_table", "rule", "business_key")
-            .agg(F.count(F.lit(1)).alias("rows"), F.max("_stored").alias("stored_rule"))
-        )
-        table = f"violations_r{round_}"
-        store.write(report, table, attempt)
-        summary = (
-            spark.read.schema(_REPORT_SCHEMA).parquet(store.journal_path(table, attempt))
-            .groupBy("batch_id")
-            .agg(F.count_if(~F.col("stored_rule")).alias("intrinsic"), F.count_if("stored_rule").alias("stored"))
-            .collect()
-        )
-        if accepted is None:
-            bad = {int(r.batch_id) for r in summary if r.intrinsic > 0}
-            accepted = [b for b in batch_ids if b not in bad]
-        clashing = sorted(int(r.batch_id) for r in summary if r.stored > 0 and int(r.batch_id) in accepted)
+        table = f"{OWN_RULES}_stored_{round_}"
+        stored = report([checks.stored_violations(*extracts, codes, versions)], table)
+        clashing = sorted(b for b in stored if b in accepted)
         if not clashing:
-            return accepted, table
+            totals = {b: own.get(b, 0) + stored.get(b, 0) for b in batch_ids}
+            return accepted, totals, [OWN_RULES, table]
         accepted.remove(clashing[0])
         round_ += 1
 
@@ -322,7 +244,7 @@ def load_run(store: VaultStore, staged: dict[int, str], batches: list[Batch], mo
     rows = {spec.name: ops.prepare(staged_rows(store, staged, spec, ids), spec) for spec in model.entities}
 
     attempt = fs.new_id()
-    accepted, report = decide_acceptance(store, state, rows, ids, model, attempt)
+    accepted, violations, reports = decide_acceptance(store, state, rows, ids, model, attempt)
 
     acc = [b for b in todo if b.batch_id in accepted]
     m = len(acc)
@@ -360,17 +282,14 @@ def load_run(store: VaultStore, staged: dict[int, str], batches: list[Batch], mo
     ])
     stats = _stats_from_metrics(dict(zip([t for _, t in writes], observed)), accepted, model)
 
-    v_rows = {int(r.batch_id): int(r.n) for r in
-              spark.read.schema(_REPORT_SCHEMA).parquet(store.journal_path(report, attempt))
-              .groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     last = max(committed.values(), key=lambda x: x["batch_id"]) if committed else None
     totals = dict(last["totals"]) if last else {}
     markers = []
     for batch in todo:
         b = batch.batch_id
-        base = {"batch_id": b, "attempt": attempt, "loaded_at": str(batch.loaded_at), "violations": report}
+        base = {"batch_id": b, "attempt": attempt, "loaded_at": str(batch.loaded_at), "violations": reports}
         if b not in accepted:
-            markers.append(store.commit({**base, "status": "rejected", "violation_rows": v_rows.get(b, 0),
+            markers.append(store.commit({**base, "status": "rejected", "violation_rows": violations[b],
                                          "totals": totals}))
             continue
         counts, totals = _batch_counts(stats, b, totals, model)
@@ -468,7 +387,7 @@ def audit(store: VaultStore, model: Model = RETAIL, upto: int | None = None) ->
     return store.spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
-# ---------------------------------------------------------------- replay & publish
+# ---------------------------------------------------------------- replay
 
 def replay(store: VaultStore, folder: str, model: Model = RETAIL, upto: int | None = None,
            one_by_one: bool = False) -> list[dict]:
@@ -486,145 +405,45 @@ def replay(store: VaultStore, folder: str, model: Model = RETAIL, upto: int | No
     return load_run(store, staged, todo, model)
 
 
-def vault_tables(state: JournalState, model: Model = RETAIL) -> dict[str, DataFrame]:
-    """The 13 vault tables derived from the journal (lazy)."""
-    t: dict[str, DataFrame] = {}
-    for spec in model.entities:
-        t[spec.hub] = state.hub(spec).drop("batch_id")
-        t[spec.details] = state.details(spec)
-        t[spec.deleted] = state.deleted(spec)
-    t[model.link.name] = state.link().drop("batch_id")
-    return t
-
-
-def pit_table(tables: dict[str, DataFrame], spec: EntitySpec, first_day=None, last_day=None) -> DataFrame:
-    return pit_ops.build_pit(
-        tables[spec.hub], tables[spec.details], tables[spec.deleted], spec.hk,
-        f"{spec.details}_ldts", f"{spec.deleted}_ldts", first_day, last_day,
-    )
-
-
-def publish(store: VaultStore, model: Model = RETAIL) -> dict:
-    """Materialise the vault tables of the committed journal.
-
-    Base tables are written first and the point-in-time tables are built
-    from the written copies, so the PIT plan starts from compact files.
-    A PIT depends only on the other tables, so a replay of many batches
-    rebuilds it once, from the final state, with the same rows a rebuild
-    after every batch ends with.
-    """
-    commits = store.commits()
-    last = max(commits) if commits else 0
-    current = store.published()
-    if current and current["last_batch"] == last:
-        return current
-    spark = store.spark
-    path = store.new_publish_path()
-    tables = vault_tables(JournalState(store, model), model)
-    fs.run_concurrently([lambda n=n, d=d: d.write.parquet(fs.join(path, n)) for n, d in tables.items()])
-    written = {n: spark.read.parquet(fs.join(path, n)) for n in tables}
-    fs.run_concurrently([
-        lambda spec=spec: pit_table(written, spec).write.parquet(fs.join(path, spec.pit)) for spec in model.entities
-    ])
-    store.mark_published(path, {"last_batch": last, "tables": list(model.vault_tables)})
-    return store.published()
-
-
-class Vault:
-    """Read access to a published vault."""
-
-    def __init__(self, store: VaultStore, model: Model = RETAIL):
-        self.store, self.model = store, model
-        self.meta = store.published()
-        if self.meta is None:
-            raise RuntimeError(f"no published vault under {store.root}")
-        self._cache: dict[str, DataFrame] = {}
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.store.spark
-
-    def table(self, name: str) -> DataFrame:
-        chunks = pit_chunks(self.store, self.meta["path"], name)
-        if chunks is not None:
-            return _read_chunks(self.spark, chunks)
-        if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(fs.join(self.meta["path"], name))
-        return self._cache[name]
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.table(name)
-
-    def accepted_batches(self) -> list[int]:
-        return [b for b, m in sorted(self.store.commits().items()) if m["status"] == "accepted"]
-
-    def staged(self, spec: EntitySpec, batch_ids: list[int]) -> DataFrame:
-        return staged_rows(self.store, self.store.staged(), spec, batch_ids)
-
-
-# ---------------------------------------------------------------- refreshing PIT days
-
-def _manifest_dir(published: str, table: str) -> str:
-    return fs.join(published, f"_{table}_manifests")
-
-
-def pit_chunks(store: VaultStore, published: str, table: str) -> list[dict] | None:
-    """The chunks making up a PIT after day-range refreshes, newest manifest first.
+def resume(store: VaultStore, folder: str, model: Model = RETAIL) -> DataFrame:
+    """Finish a replay that stopped: load what is missing and publish.
 
-    A chunk is a folder of PIT rows plus day ranges to leave out; None
-    means the table was never refreshed and is the published folder alone.
+    Committed batches are skipped.  Rows an unfinished load left in the
+    journal belong to an attempt no commit marker names, so they are never
+    read; the batch is loaded again under a new attempt.  The remaining
+    batches are loaded one at a time, each committed before the next.
     """
-    names = [n for n in fs.list_names(store.spark, _manifest_dir(published, table)) if n.endswith(".json")]
-    if not names:
-        return None
-    return fs.read_json(store.spark, fs.join(_manifest_dir(published, table), max(names)))["chunks"]
-
+    replay(store, folder, model, one_by_one=True)
+    publish(store, model)
+    return table_counts(Vault(store, model), model)
 
-def _read_chunks(spark: SparkSession, chunks: list[dict]) -> DataFrame:
-    parts = []
-    for chunk in chunks:
-        df = spark.read.parquet(chunk["path"])
-        for lo, hi in chunk["exclude"]:
-            df = df.filter(~F.col("snapshot_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
-        parts.append(df)
-    return reduce(DataFrame.unionByName, parts)
 
+# ---------------------------------------------------------------- weekly loads
 
-def refresh_pit_days(vault: Vault, spec: EntitySpec, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Rebuild only the days ``first_day..last_day`` of a stored PIT.
+def load_extract(store: VaultStore, batch: Batch, extracts: dict[str, DataFrame], model: Model = RETAIL) -> dict:
+    """Load one new extract into the stored vault and bring the published tables up to date.
 
-    The chosen days are written as a new chunk and a new manifest names the
-    earlier chunks with those days left out, plus the new chunk; nothing is
-    rewritten outside the range and nothing is deleted.  Returns the rows of
-    the chosen days as stored after the refresh.
+    ``extracts`` holds the rows of this batch by extract name; an extract may be
+    empty.  Earlier extracts aren't needed: what they brought is in the vault.  A
+    batch that is loaded already changes nothing.  Returns the batch's marker.
     """
-    store, published = vault.store, vault.meta["path"]
-    chunks = pit_chunks(store, published, spec.pit) or [{"path": fs.join(published, spec.pit), "exclude": []}]
-    stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{fs.new_id()}"
-    path = fs.join(published, f"_{spec.pit}_days", stamp)
-    pit_table(vault, spec, first_day, last_day).write.parquet(path)
-    kept = [{"path": c["path"], "exclude": c["exclude"] + [[str(first_day), str(last_day)]]} for c in chunks]
-    fs.write_json(store.spark, fs.join(_manifest_dir(published, spec.pit), f"{stamp}.json"),
-                  {"chunks": kept + [{"path": path, "exclude": []}]})
-    refreshed = vault.table(spec.pit)
-    return refreshed.filter(F.col("snapshot_date").between(F.lit(first_day), F.lit(last_day)))
-
-
-def table_counts(vault: "Vault", model: Model = RETAIL) -> DataFrame:
-    """Row count of each vault table, counted side by side."""
-    names = list(model.vault_tables)
-    counts = fs.run_concurrently([lambda n=n: vault[n].count() for n in names])
-    return vault.spark.createDataFrame(list(zip(names, counts)), "table_name string, row_count bigint")
+    if batch.batch_id not in store.commits():
+        staged = stage_rows(store, extracts, [batch.batch_id], model)
+        load_run(store, staged, [batch], model)
+    publish(store, model)
+    return store.commits()[batch.batch_id]
 
 
-def resume(store: VaultStore, folder: str, model: Model = RETAIL) -> DataFrame:
-    """Finish a replay that stopped: load what is missing and publish.
+def roll_back(store: VaultStore, first_batch: int, model: Model = RETAIL) -> list[int]:
+    """Undo the loads of ``first_batch`` and all later ones; return their batches.
 
-    Committed batches are skipped.  Rows an unfinished load left in the
-    journal belong to an attempt no commit marker names, so they are never
-    read; the batch is loaded again under a new attempt.  The remaining
-    batches are loaded one at a time, each committed before the next.
+    The last load is undone first, so a rollback that stops half-way leaves an
+    earlier state of the vault.  The published tables stay as they are until those
+    of the earlier state are complete.  Undone batches count as not loaded, and
+    their extracts must be given again.
     """
-    replay(store, folder, model, one_by_one=True)
+    undone = sorted((b for b in store.commits() if b >= first_batch), reverse=True)
+    for batch_id in undone:
+        store.undo(batch_id)
     publish(store, model)
-    return table_counts(Vault(store, model), model)
+    return undone

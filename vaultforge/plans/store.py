@@ -2,18 +2,18 @@
 
 ::
 
-    <root>/staged/<attempt>/<extract>/batch_id=<b>/   extracts, exact repeats removed
-    <root>/staged/_STAGED.json                        which staging attempt is complete
-    <root>/journal/<table>/<attempt>/batch_id=<b>/     rows a load added, per batch
-    <root>/commits/<batch>.json                        a batch is loaded (or rejected)
-    <root>/published/<id>/<table>/                     the 13 vault tables, materialised
-    <root>/published/<id>/_PUBLISHED.json              a publish is complete
-
-Every write goes to a fresh attempt folder and becomes visible only through
-a marker created afterwards, so a load that stops half-way leaves nothing a
-reader sees, and a rerun simply writes a new attempt.  Nothing is ever
-deleted or overwritten.  The journal is append-only and partitioned by
-batch, so each load writes only what changed.
+    <root>/staged/<n>-<attempt>/<extract>/batch_id=<b>/  extracts, exact repeats removed
+    <root>/staged/<n>-<attempt>.json                     a staging attempt is complete
+    <root>/journal/<table>/<attempt>/batch_id=<b>/        rows a load added, per batch
+    <root>/commits/<batch>-<n>.json                       a batch is loaded, rejected or undone
+    <root>/published/<id>/<table>/                        the 13 vault tables, materialised
+    <root>/published/_<n>.json                            a publication or an update of it is complete
+
+Journal rows go to a fresh attempt folder and become visible only through a
+marker created afterwards, so a load that stops half-way leaves nothing a
+reader sees, and a rerun simply writes a new attempt.  Of the markers of a batch
+the last one counts.  The journal is append-only and partitioned by batch, so
+each load writes only what changed.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ class VaultStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits: dict[int, dict] | None = None
+        self._markers: dict[str, dict] = {}
 
     # ------------------------------------------------------------ staging
     def staged(self) -> dict[int, str]:
@@ -39,31 +39,45 @@ class VaultStore:
             if name.endswith(".json"):
                 marker = fs.read_json(self.spark, fs.join(self.root, "staged", name))
                 out |= {int(b): marker["path"] for b in marker["batches"]}
-        return out
+        return {b: path for b, path in out.items() if path}
 
     def mark_staged(self, path: str, batch_ids: list[int]) -> None:
         fs.write_json(self.spark, f"{path}.json", {"path": path, "batches": batch_ids})
 
     def new_staging_path(self) -> str:
-        return fs.join(self.root, "staged", fs.new_id())
+        """A later path sorts after the earlier ones, so that a batch staged again is read from there."""
+        return fs.join(self.root, "staged", f"{len(fs.list_names(self.spark, fs.join(self.root, 'staged'))):08d}-{fs.new_id()}")
 
     # ------------------------------------------------------------ commits
-    def commits(self, refresh: bool = False) -> dict[int, dict]:
-        """Commit markers by batch id (cached; markers are never changed)."""
-        known = dict(self._commits or {})
-        names = fs.list_names(self.spark, fs.join(self.root, "commits"))
-        if refresh or len([n for n in names if n.endswith(".json")]) != len(known):
-            for name in names:
-                if name.endswith(".json") and int(name[:-5]) not in known:
-                    m = fs.read_json(self.spark, fs.join(self.root, "commits", name))
-                    known[int(m["batch_id"])] = m
-            self._commits = known
-        return dict(known)
+    def _last_markers(self) -> dict[int, tuple[str, dict]]:
+        """For each batch its last marker and that marker's name (markers are never changed, so they are kept)."""
+        folder = fs.join(self.root, "commits")
+        last: dict[int, str] = {}
+        for name in fs.list_names(self.spark, folder):
+            if name.endswith(".json"):
+                last[int(name[:8])] = name
+                if name not in self._markers:
+                    self._markers[name] = fs.read_json(self.spark, fs.join(folder, name))
+        return {b: (name, self._markers[name]) for b, name in last.items()}
+
+    def commits(self) -> dict[int, dict]:
+        """The commit marker of each batch that is loaded or rejected."""
+        return {b: m for b, (_, m) in self._last_markers().items() if m["status"] != "undone"}
 
     def commit(self, marker: dict) -> dict:
-        path = fs.join(self.root, "commits", f"{int(marker['batch_id']):08d}.json")
-        fs.write_json(self.spark, path, marker)
-        return self.commits()[int(marker["batch_id"])]
+        """Record a batch; one that is recorded already keeps its marker."""
+        batch = int(marker["batch_id"])
+        name, before = self._last_markers().get(batch, (None, None))
+        if before is None or (before["status"] == "undone") != (marker["status"] == "undone"):
+            number = int(name[9:-5]) + 1 if name else 0
+            fs.write_json(self.spark, fs.join(self.root, "commits", f"{batch:08d}-{number:08d}.json"), marker)
+        return self._last_markers()[batch][1]
+
+    def undo(self, batch_id: int) -> None:
+        """Take a batch out of the journal; it counts as not loaded and may be loaded again."""
+        if batch_id in self.commits():
+            fs.write_json(self.spark, f"{self.new_staging_path()}.json", {"path": None, "batches": [batch_id]})
+            self.commit({"batch_id": batch_id, "status": "undone"})
 
     # ------------------------------------------------------------ journal
     def journal_path(self, table: str, attempt: str) -> str:
@@ -113,28 +127,36 @@ class VaultStore:
         return out
 
     # ------------------------------------------------------------ publish
+    def _publications(self) -> list[str]:
+        return [n for n in fs.list_names(self.spark, fs.join(self.root, "published")) if n.endswith(".json")]
+
     def published(self) -> dict | None:
-        best = None
-        for name in fs.list_names(self.spark, fs.join(self.root, "published")):
-            marker = fs.join(self.root, "published", name, "_PUBLISHED.json")
-            if fs.exists(self.spark, marker):
-                m = fs.read_json(self.spark, marker)
-                if best is None or m["last_batch"] > best["last_batch"]:
-                    best = m
-        return best
+        """The marker of the last complete publication or update."""
+        done = [n for n in self._publications() if not n.endswith("-started.json")]
+        return fs.read_json(self.spark, fs.join(self.root, "published", max(done))) if done else None
 
     def new_publish_path(self) -> str:
         return fs.join(self.root, "published", fs.new_id())
 
-    def mark_published(self, path: str, payload: dict) -> None:
-        fs.write_json(self.spark, fs.join(path, "_PUBLISHED.json"), {**payload, "path": path})
+    def note_update(self, current: dict) -> None:
+        """Note that the tables of ``current`` are about to change in place."""
+        fs.write_json(self.spark, fs.join(self.root, "published", f"_{current['number'] + 1:08d}-started.json"), {})
+
+    def update_was_stopped(self, current: dict) -> bool:
+        return f"_{current['number'] + 1:08d}-started.json" in self._publications()
+
+    def mark_published(self, path: str, payload: dict, before: dict | None) -> None:
+        number = before["number"] + 1 if before else 0
+        fs.write_json(self.spark, fs.join(self.root, "published", f"_{number:08d}.json"),
+                      {**payload, "path": path, "number": number})
 
     def read_violations(self, schema: T.StructType) -> DataFrame:
         """The violation report of every committed batch, accepted or rejected."""
         full = _with_batch(schema)
         visible: dict[tuple[str, str], list[int]] = {}
         for b, m in sorted(self.commits().items()):
-            visible.setdefault((m["attempt"], m.get("violations", "violations")), []).append(b)
+            for table in m["violations"]:
+                visible.setdefault((m["attempt"], table), []).append(b)
         parts = [
             self.spark.read.schema(full).parquet(self.journal_path(table, attempt)).filter(F.col("batch_id").isin(ids))
             for (attempt, table), ids in visible.items()
