@@ -282,6 +282,13 @@ def test_a_head_without_end_tag_hides_no_text(start):
     assert page.blocks == closed.blocks and page.nodes == closed.nodes
 
 
+def test_formulas_are_part_of_their_sentence():
+    html = """<p>Here <math><mrow><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mn>9</mn></mrow>
+      <annotation>x^2 = 9</annotation></math> holds."""
+    page = html_content.PageTree(html)
+    assert [" ".join("".join(parts).split()) for _, parts in page.blocks] == ["Here x2=9 holds."]
+
+
 def test_best_fit_takes_the_fullest_row():
     rng = random.Random(4)
     for _ in range(50):

@@ -24,11 +24,13 @@ from vaultforge.llm.sharing import share, shared
 #: Elements that are part of a line of text and no nodes of their own.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    # Formulas.
+    "math mfenced mfrac mi mn mo mover mroot mrow mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 #: Elements without text for readers, or whose text is part of a form.
 SILENT = frozenset(
-    "script style noscript template title head textarea select option button label svg math iframe object embed canvas "
+    "script style noscript template title head textarea select option button label svg annotation iframe object embed canvas "
     "audio video datalist".split()
 )
 #: Elements that leave an open head open; any other one, or text, ends it.

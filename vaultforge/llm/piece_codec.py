@@ -31,7 +31,7 @@ MARK = "▁"
 #: Documents whose words are segmented together.
 BATCH = 500
 #: Words whose segmentation is remembered at a time.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 
 
 #: When merges make a part of a piece and when they use it up, by the rank of the merge.
