@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vaultforge.model import CUSTOMER, LINK
 from vaultforge.operators import checks
 from vaultforge.operators import vault as ops
-from vaultforge.plans.load import closes_schema, deleted_schema
+from vaultforge.plans.journal import closes_schema, deleted_schema
 from vaultforge.sources.extracts import EXTRACT_SCHEMAS
 
 T = dt.datetime
@@ -68,3 +68,10 @@ def test_link_hashes_members_not_keys(spark):
     assert ha == rows(ops.link_rows(orders, b, LINK).select(LINK.hk))
     both = ops.link_rows(orders, a, LINK).unionByName(ops.link_rows(orders, b, LINK)).withColumn("batch_id", F.lit(1))
     assert ops.first_occurrence(both, [LINK.hk]).count() == 1
+
+
+def test_a_source_without_rows_in_the_last_batch_shows_its_deletes(spark):
+    from vaultforge.operators.cdc import snapshot_diff
+    seen = spark.createDataFrame([(1, 7, "a"), (2, 7, "a"), (2, 8, "b")], "batch_id bigint, id bigint, name string")
+    assert rows(snapshot_diff(seen, "id")) == [(2, 8, "insert")]
+    assert rows(snapshot_diff(seen, "id", 3)) == [(2, 8, "insert"), (3, 7, "delete"), (3, 8, "delete")]

@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def snapshot_diff(snapshots: DataFrame, key: str) -> DataFrame:
-    """``(batch_id, key, change)`` for every batch after the first."""
+def snapshot_diff(snapshots: DataFrame, key: str, last_batch: int | None = None) -> DataFrame:
+    """``(batch_id, key, change)`` for every batch after the first, up to ``last_batch``.
+
+    Without ``last_batch`` the table's own last batch ends the comparison; a table
+    that has no rows in the last batch of all needs it to show its deletes.
+    """
     rows = snapshots.distinct()
     attrs = [c for c in rows.columns if c not in ("batch_id", key)]
     # A key normally has one row per batch; repeated keys keep all distinct rows.
     states = rows.groupBy("batch_id", key).agg(F.array_sort(F.collect_list(F.struct(*attrs))).alias("state"))
     previous = states.select(key, (F.col("batch_id") + 1).alias("batch_id"), F.col("state").alias("previous"))
-    last = rows.agg(F.max("batch_id").alias("_last"))
+    end = F.max("batch_id") if last_batch is None else F.max(F.lit(last_batch).cast("bigint"))
+    last = rows.agg(end.alias("_last"))
     change = (
         F.when(F.col("state").isNull(), "delete")
         .when(F.col("previous").isNull(), "insert")

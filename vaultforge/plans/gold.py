@@ -15,9 +15,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultforge import fs
 from vaultforge.functions.numeric import days_between, exact_mean, hours_between
 from vaultforge.model import CUSTOMER, FINAL_STATUSES, LINK, ORDER, PRODUCT, TIER_LADDER, EntitySpec
 from vaultforge.operators import pit as pit_ops
+from vaultforge.plans.releases import Release
 
 Tables = Mapping[str, DataFrame]
 
@@ -230,6 +232,21 @@ GOLD_VIEWS = (
 )
 
 
+def publish_gold(tables: Tables, as_of, release: Release) -> None:
+    """Store the seven gold outputs of one vault state and one ``as_of`` as a release.
+
+    The reports are computed from the stored dimensions and facts.
+    """
+    parts = {"dim_customer": dim_customer(tables), "dim_product": dim_product(tables), "fact_orders": fact_orders(tables),
+             "fact_order_status_timeline": fact_order_status_timeline(tables, as_of)}
+    written = fs.run_concurrently([lambda n=n, d=d: release.write(n, d) for n, d in parts.items()])
+    dc, dp, fo, tl = written
+    reports = {"rpt_revenue_by_tier_and_category": revenue_report(fo, dc, dp), "rpt_order_status_durations": status_durations(tl),
+               "rpt_customer_tier_history": customer_tier_history(tables, as_of, dc)}
+    fs.run_concurrently([lambda n=n, d=d: release.write(n, d) for n, d in reports.items()])
+    release.complete()
+
+
 def refresh_gold(tables: Tables, as_of, register: bool = True) -> dict[str, DataFrame]:
     """Define the seven gold outputs over one vault state and one ``as_of``.
 

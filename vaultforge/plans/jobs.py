@@ -24,7 +24,7 @@ from vaultforge.functions.hashing import link_hash_key as _link_hash_key
 from vaultforge.model import CUSTOMER, ENTITIES, LINK, ORDER, PRODUCT
 from vaultforge.operators import cdc, checks, sinks
 from vaultforge.operators import vault as vault_ops
-from vaultforge.plans import analytics, history, model_training
+from vaultforge.plans import analytics, audits, history, journal, model_training, publishing, purchases, releases, star_changes
 from vaultforge.sources.extracts import read_extract, read_load_batches, read_raw, stage
 from vaultforge.sources.extracts import table_path
 
@@ -452,7 +452,7 @@ HOLDOUT_BATCHES = (7, 9)
 def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on earlier orders, score orders of the last batches whose outcome later extracts show."""
     v = replayed_vault(spark, folder)
-    first_batch = load.JournalState(v.store, v.model).hub(ORDER).select(ORDER.hk, F.col("batch_id").alias("first_batch"))
+    first_batch = journal.JournalState(v.store, v.model).hub(ORDER).select(ORDER.hk, F.col("batch_id").alias("first_batch"))
     feats = model_training.order_features(v, first_batch)
     model_path = fs.join(v.store.root, "models", f"order-cancellation-{fs.new_id()}")
     return model_training.train_and_score(feats, HOLDOUT_BATCHES, model_path)
@@ -461,12 +461,122 @@ def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Keys inserted, deleted or updated between consecutive extracts, per source."""
     parts = []
+    ends = [read_extract(spark, folder, e.extract).agg(F.max("batch_id")).first()[0] for e in ENTITIES]
+    last = max((b for b in ends if b is not None), default=None)
     for e, key in ((CUSTOMER, "customer_id"), (PRODUCT, "product_id"), (ORDER, "order_id")):
-        diff = cdc.snapshot_diff(read_extract(spark, folder, e.extract), key)
+        diff = cdc.snapshot_diff(read_extract(spark, folder, e.extract), key, last)
         parts.append(diff.select(F.lit(e.source).alias("source_table"), "batch_id", "business_key", "change"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+# ---------------------------------------------------------------- weekly loads and rollbacks
+
+def incremental_vault_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each extract in a run of its own and describe the stored tables after each."""
+    store = VaultStore(spark, fs.join(fs.work_root(spark), "vaultforge", f"weekly-{fs.new_id()}"))
+    described = []
+    for batch in load.calendar(spark, folder):
+        extracts = {e.extract: read_extract(spark, folder, e.extract).filter(F.col("batch_id") == batch.batch_id) for e in ENTITIES}
+        load.load_extract(store, batch, extracts)
+        described += [(batch.batch_id, *row) for row in publishing.described_tables(load.Vault(store))]
+    return spark.createDataFrame(described, "batch_id bigint, table_name string, row_count bigint, open_rows bigint")
+
+
+# First batch that rollback_vault_load takes back.
+ROLLBACK_FROM = 9
+
+
+def rollback_vault_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Take back the last loads of a vault and describe its tables before and after."""
+    store = VaultStore(spark, fs.join(fs.work_root(spark), "vaultforge", f"rollback-{fs.new_id()}"))
+    load.replay(store, folder)
+    load.publish(store)
+    before = publishing.described_tables(load.Vault(store))
+    load.roll_back(store, ROLLBACK_FROM)
+    after = publishing.described_tables(load.Vault(store))
+    return spark.createDataFrame([(name, n, m, still_open) for (name, n, _), (_, m, still_open) in zip(before, after)],
+                                 "table_name string, rows_before bigint, rows_after bigint, open_after bigint")
+
+
+# ---------------------------------------------------------------- tables for later sessions
+
+def publish_gold_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the seven gold outputs, open them by name and describe their columns."""
+    vault = tables(spark, folder)
+    root = fs.join(vault.store.root, "gold")
+    gold.publish_gold(vault, REPORT_AS_OF, releases.Release(spark, root))
+    return releases.describe_columns(releases.open_release(spark, root, "gold"))
+
+
+def publish_clustered_vault(spark: SparkSession, folder: str) -> DataFrame:
+    """Store hubs, satellites and the link laid out for lookups, open them by name and describe each lookup."""
+    vault = tables(spark, folder)
+    root = fs.join(vault.store.root, "lookups")
+    release = releases.Release(spark, root)
+    lookups = [(e.hub, e.hub, e.hk, None) for e in ENTITIES]
+    lookups += [(name, name, e.hk, "load_date") for e in ENTITIES for name in (e.details, e.deleted)]
+    # Every further key of the link has a copy of its own.
+    lookups += [(LINK.name, LINK.name if m == ORDER else f"{LINK.name}_by_{m.name}", m.hk, None) for m in LINK.members]
+    fs.run_concurrently([
+        lambda x=x: release.write(x[1], vault[x[0]], releases.Layout(x[2], CLUSTER_BUCKETS, x[3])) for x in lookups
+    ])
+    release.complete()
+    opened = releases.open_release(spark, root, "lookups")
+    return releases.describe_lookups([
+        (name, f"{key},{newest}" if newest else key, opened[stored]) for name, stored, key, newest in lookups])
+
+
+# ---------------------------------------------------------------- changes and audits
+
+def star_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the rows that each load changed in the star schema and list their keys."""
+    v = replayed_vault(spark, folder)
+    root = fs.join(v.store.root, "star-changes", fs.new_id())
+    keys = {"dim_customer": "customer_key", "dim_product": "product_key", "fact_orders": "order_key"}
+    changes = star_changes.star_schema_changes(journal.JournalState(v.store, v.model))
+    fs.run_concurrently([
+        lambda n=n, d=d: d.sortWithinPartitions("batch_id").write.partitionBy("batch_id").parquet(fs.join(root, n))
+        for n, d in changes.items()
+    ])
+    parts = [
+        spark.read.schema(df.schema).parquet(fs.join(root, name))
+        .select("batch_id", F.lit(name).alias("table_name"), F.col(keys[name]).alias("row_key"), "change")
+        for name, df in changes.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    v = replayed_vault(spark, folder)
+    return star_changes.revenue_restatements(journal.JournalState(v.store, v.model), v.accepted_batches())
+
+
+def attribute_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.attribute_change_log(tables(spark, folder))
+
+
+def reconcile_gold_with_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the current dimensions and facts with the last accepted extract."""
+    v = replayed_vault(spark, folder)
+    last = v.accepted_batches()[-1:]
+    return audits.reconcile_with_extract(v, {e.name: load.staged_rows(v.store, v.store.staged(), e, last) for e in ENTITIES})
+
+
+def order_link_periods(spark: SparkSession, folder: str) -> DataFrame:
+    v = replayed_vault(spark, folder)
+    orders, products = (load.staged_rows(v.store, v.store.staged(), e, v.accepted_batches()) for e in (ORDER, PRODUCT))
+    return audits.order_link_periods(v, orders, products, _calendar(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return purchases.cohort_retention(gold.fact_orders(tables(spark, folder)))
+
+
+def also_bought_products(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return purchases.also_bought(gold.fact_orders(t), gold.dim_product(t))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
 
 STAGED_CUSTOMERS_SQL = "SELECT DISTINCT * FROM customer_snapshots"
