@@ -26,7 +26,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr "
     # Formulas.
-    "math mfenced mfrac mi mn mo mover mroot mrow mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+    "annotation math mfenced mfrac mi mn mo mover mroot mrow mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 #: Elements without text for readers, or whose text is part of a form.
 SILENT = frozenset(
@@ -71,6 +71,8 @@ class PageTree(HTMLParser):
         self.nodes = [Node(-1, "document")]
         self.blocks: list[tuple[int, list[str]]] = []
         self._open: list[tuple[str, int]] = [("document", 0)]
+        #: How many open elements have each tag, so that a stray end tag costs no search.
+        self._named: Counter[str] = Counter()
         self._silent = self._link = 0
         self._fresh = True
         if html:
@@ -79,6 +81,7 @@ class PageTree(HTMLParser):
 
     def _close_down_to(self, depth: int) -> None:
         for tag, _ in self._open[depth:]:
+            self._named[tag] -= 1
             self._silent -= tag in SILENT
             self._fresh |= tag not in INLINE
         del self._open[depth:]
@@ -116,6 +119,7 @@ class PageTree(HTMLParser):
             self.nodes.append(Node(node, tag, tuple(dict.fromkeys(words + ["hidden"] * hidden))))
             node = len(self.nodes) - 1
         self._silent += tag in SILENT
+        self._named[tag] += 1
         self._open.append((tag, node))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -124,6 +128,8 @@ class PageTree(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._link = 0
+        if not self._named[tag]:
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth][0] == tag:
                 self._close_down_to(depth)
