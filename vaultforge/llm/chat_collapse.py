@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultforge.llm.tables import stored
+
+START, END = "<|im_start|>", "<|im_end|>"
 #: Turn numbers to a part: windows and rendered strings never span more.
 TURNS_PER_PART = 4096
 
@@ -86,16 +89,23 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return complete.join(continued, key, "left_anti").select("conv_id", F.col("length").alias("n_turns"), "n_copies")
 
 
+def _harmless(text: Column) -> Column:
+    r"""``text`` with one more backslash after the ``<`` of every marker, which ends no turn and can be undone."""
+    return F.regexp_replace(text, r"<(\\*\|im_(?:start|end)\|>)", r"<\\$1")
+
+
 def render(turns: DataFrame) -> DataFrame:
     """``conv_id, part, text``: the turns in order, each between chat markers.
 
     A NULL role is written as ``unknown`` and a NULL text as an empty one.
+    Markers that are part of a role or text are defused, and line ends in a role
+    become blanks, so that no text can pass for a turn of its own.
     Conversations with turn numbers beyond ``TURNS_PER_PART`` continue in
     further parts, so no row has to hold an endless log.
     """
     line = F.concat(
-        F.lit("<|im_start|>"), F.coalesce("role", F.lit("unknown")), F.lit("\n"),
-        F.coalesce("text", F.lit("")), F.lit("<|im_end|>\n"),
+        F.lit(START), F.translate(_harmless(F.coalesce("role", F.lit("unknown"))), "\r\n", "  "), F.lit("\n"),
+        _harmless(F.coalesce("text", F.lit(""))), F.lit(f"{END}\n"),
     )
     order = [F.col("turn").isNull(), F.col("turn")] + [
         F.xxhash64(F.lit(i), "role", "text", F.col("role").isNull(), F.col("text").isNull()) for i in (1, 2)
@@ -117,7 +127,7 @@ def collapse_and_render(conversations: DataFrame) -> DataFrame:
     table gives an empty result.
     """
     turns = conversations.select("conv_id", "turn", "role", "text").filter("conv_id IS NOT NULL")
-    kept = maximal_conversations(turns)
+    kept = stored(maximal_conversations(turns), "maximal-conversations")
     return (
         render(turns.join(kept, "conv_id", "left_semi"))
         .join(kept, "conv_id")

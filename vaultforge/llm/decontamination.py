@@ -9,6 +9,9 @@ always stands for the same name in the document, and no two for one.  Numbers an
 units are free, since new ones often coincide or differ where the old ones did
 not.  So a question with new numbers is caught, while chance matches of phrases
 that merely look alike are not.
+
+An item too short for a template, or made of little but numbers and names, is
+matched word for word instead.
 """
 
 from __future__ import annotations
@@ -18,15 +21,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultforge.llm.sharing import share, shared
 from vaultforge.llm.tables import stored
 
 WINDOW = 5
-#: Words of a window that must not be placeholders.
+#: Words of a template window that must not be placeholders.
 LITERALS = 2
+#: Lengths of the windows that are compared word for word.  One word alone is no passage.
+PLAIN = tuple(range(2, WINDOW + 1))
 #: Units of measure, each written as it follows a number.
 UNITS = frozenset(
     "mm cm m km in inch inches ft feet foot yd yard yards mile miles mg g kg lb lbs pound pounds oz ounce ounces ton tons "
@@ -63,17 +68,21 @@ class _Tokens(dict):
             kind = _NAME
         self.hashes.append(xxhash.xxh64_intdigest(value.lower()))
         self.kinds.append(kind)
-        self.ends.append(raw[-1:] in ".!?:" or raw[-2:-1] in ".!?")
+        self.ends.append(raw.endswith((".", "!", "?", ":")) or raw[:-1].endswith((".", "!", "?")))
         self.values.append(value.lower())
         self[raw] = number = len(self.values) - 1
         return number
 
 
-def template_windows(texts: list[str | None], tokens: _Tokens, wanted: np.ndarray | None) -> pd.DataFrame:
-    """``text, position, window, slots, kinds`` of the windows of ``texts``, of the ``wanted`` ones if given.
+def text_windows(
+    texts: list[str | None], tokens: _Tokens, wanted: np.ndarray | None, plain: tuple[int, ...] = PLAIN
+) -> pd.DataFrame:
+    """``text, position, plain, window, slots, kinds`` of the windows of ``texts``, of the ``wanted`` ones if given.
 
     ``slots`` are the values of the placeholders and ``kinds`` tells what they
-    are.  A window with openers comes once for each way to read them.
+    are.  A window with openers comes once for each way to read them.  Windows
+    that stand for their words alone come in the lengths ``plain``, which is 0
+    for templates.
     """
     split = [(t or "").split() for t in texts]
     numbers = np.array([tokens[w] for words in split for w in words], dtype=np.int64)
@@ -82,17 +91,17 @@ def template_windows(texts: list[str | None], tokens: _Tokens, wanted: np.ndarra
     real = kind != 0
     ends = np.array(tokens.ends, dtype=bool)[numbers[real]] if len(numbers) else real
     numbers, owner, kind = numbers[real], owner[real], kind[real]
-    if len(numbers) < WINDOW:
-        return pd.DataFrame({"text": [], "position": [], "window": [], "slots": [], "kinds": []})
+    if not len(numbers):
+        return pd.DataFrame({"text": [], "position": [], "plain": [], "window": [], "slots": [], "kinds": []})
     starts = np.append(True, owner[1:] != owner[:-1])
     opening = starts | np.append(True, ends[:-1])
     kind = np.where((kind == _NAME) & opening, _OPENER, kind)
     after_number = np.append(False, kind[:-1] == _NUMBER) & ~starts
     kind = np.where((kind == _UNIT) & ~after_number, _WORD, kind)
-    hashes = np.array(tokens.hashes, dtype=np.uint64)[numbers]
-    hashes = np.where(kind >= _OPENER, hashes, kind.astype(np.uint64))
+    words = np.array(tokens.hashes, dtype=np.uint64)[numbers]
+    hashes = np.where(kind >= _OPENER, words, kind.astype(np.uint64))
 
-    n = len(numbers) - WINDOW + 1
+    n = max(len(numbers) - WINDOW + 1, 0)
     window, literals, openers = np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=np.int8), np.zeros(n, dtype=np.int8)
     for i, factor in enumerate(_FACTORS):
         window += hashes[i : n + i] * factor
@@ -114,15 +123,30 @@ def template_windows(texts: list[str | None], tokens: _Tokens, wanted: np.ndarra
     at = np.append(np.flatnonzero(good), other[named])
     names = np.append(np.zeros(len(at) - named.sum(), dtype=np.int8), names[named])
     window = np.append(window[good], other_window[named])
+    length = np.zeros(len(at), dtype=np.int32)
+
+    so_far = np.zeros(len(words), dtype=np.uint64)
+    for size in range(1, max(plain, default=0) + 1):
+        m = max(len(words) - size + 1, 0)
+        so_far = so_far[:m] + words[size - 1 :] * _FACTORS[size - 1]
+        if size in plain:
+            inside = np.flatnonzero(owner[:m] == owner[size - 1 :])
+            at, window = np.append(at, inside), np.append(window, so_far[inside] + np.uint64(size))
+            length = np.append(length, np.full(len(inside), size, dtype=np.int32))
+            names = np.append(names, np.zeros(len(inside), dtype=np.int8))
     window ^= window >> np.uint64(32)
     if wanted is not None:
         hit = wanted[(window & np.uint64(_FILTER - 1)).astype(np.int64)]
-        at, names, window = at[hit], names[hit], window[hit]
-    places = [[i + k for k in range(WINDOW) if kind[i + k] < _OPENER or m >> k & 1] for i, m in zip(at.tolist(), names.tolist())]
+        at, names, window, length = at[hit], names[hit], window[hit], length[hit]
+    places = [
+        [] if size else [i + k for k in range(WINDOW) if kind[i + k] < _OPENER or m >> k & 1]
+        for i, m, size in zip(at.tolist(), names.tolist(), length.tolist())
+    ]
     return pd.DataFrame(
         {
             "text": owner[at],
             "position": at - np.searchsorted(owner, owner[at]),
+            "plain": length,
             "window": window.view(np.int64),
             "slots": [[tokens.values[numbers[j]] for j in js] for js in places],
             "kinds": [[int(kind[j]) for j in js] for js in places],
@@ -130,7 +154,7 @@ def template_windows(texts: list[str | None], tokens: _Tokens, wanted: np.ndarra
     )
 
 
-def _windows(table: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
+def _windows(table: DataFrame, key: str, wanted: np.ndarray | None = None, plain: tuple[int, ...] = PLAIN) -> DataFrame:
     box = share(table.sparkSession.sparkContext, wanted)
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,13 +165,13 @@ def _windows(table: DataFrame, key: str, wanted: np.ndarray | None = None) -> Da
                 if len(tokens) > 500_000:
                     tokens = _Tokens()
                 texts = [t if isinstance(t, str) else None for t in part["text"]]
-                found = template_windows(texts, tokens, shared(box))
+                found = text_windows(texts, tokens, shared(box), plain)
                 if found.empty:
                     continue
                 found.insert(0, key, part[key].to_numpy()[found.pop("text").to_numpy(dtype=np.int64)])
                 yield found
 
-    columns = f"{key} long, position long, window long, slots array<string>, kinds array<int>"
+    columns = f"{key} long, position long, plain int, window long, slots array<string>, kinds array<int>"
     return table.filter(F.col(key).isNotNull()).select(key, "text").mapInPandas(find, columns)
 
 
@@ -176,29 +200,63 @@ def _conflicts(found: DataFrame) -> DataFrame:
     )
 
 
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """The windows that each item is looked for by, and their number as ``size``.
+
+    These are its templates; an item without any has its longest plain windows.
+    """
+    item = Window.partitionBy("item_id")
+    windows = _windows(benchmark, "item_id").dropDuplicates(["item_id", "position", "plain", "window"])
+    chosen = (
+        windows.withColumn("best", F.when(F.min("plain").over(item) == 0, 0).otherwise(F.max("plain").over(item)))
+        .filter("plain = best")
+        .drop("best")
+    )
+    return stored(chosen.withColumn("size", F.size(F.collect_set("position").over(item))), "item-windows")
+
+
+def _candidates(ours: DataFrame, items: DataFrame, min_share: float) -> DataFrame:
+    """``doc_id, item_id`` of the documents that hold one of an item's rarest windows.
+
+    A document with ``min_share`` of the windows lacks too few to lack all of
+    these, so none is lost, and phrases that are common everywhere join nothing.
+    """
+    frequency = ours.groupBy("window").agg(F.count(F.lit(1)).alias("n"))
+    places = items.join(frequency, "window", "left").groupBy("item_id", "position", "size").agg(F.sum("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.coalesce("n", F.lit(0)), "position"))
+    rarest = places.withColumn("rank", rank).filter(F.col("rank") <= F.col("size") - F.ceil(F.col("size") * min_share - 1e-9) + 1)
+    rare_windows = items.join(rarest.select("item_id", "position"), ["item_id", "position"], "left_semi")
+    return ours.select("doc_id", "window").join(rare_windows.select("item_id", "window"), "window").select("doc_id", "item_id").distinct()
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = 0.8) -> DataFrame:
     """``doc_id, item_id, share, verbatim`` of every benchmark item found in a document.
 
-    ``share`` is the part of the item's windows that the document holds, at
-    least ``min_share``; ``verbatim`` tells whether all placeholders keep the
-    item's own values.  Rows without an id or a text take no part, items under
-    five words have no windows and are not found, repeated rows count once.
+    ``share`` is the part of the item's windows that the document holds in one
+    place, at least ``min_share``: the windows may be out of step with the item by
+    inserted or missing words, but by no more than the item's own length.
+    ``verbatim`` tells whether all placeholders keep the item's own values.
+    Rows without an id or a text take no part, nor do items of a single word;
+    repeated rows count once.
     """
-    items = _windows(benchmark, "item_id").dropDuplicates(["item_id", "position", "window"])
-    sizes = items.groupBy("item_id").agg(F.countDistinct("position").alias("size"))
-    # At most _FILTER numbers, however large the benchmark.
-    bits = items.select(F.col("window").bitwiseAND(_FILTER - 1).alias("bit")).distinct().toPandas()["bit"]
+    items = _item_windows(benchmark)
+    # At most _FILTER numbers for each length, however large the benchmark.
+    bits = items.select("plain", F.col("window").bitwiseAND(_FILTER - 1).alias("bit")).distinct().toPandas()
     wanted = np.zeros(_FILTER, dtype=bool)
-    wanted[bits.to_numpy(dtype=np.int64)] = True
+    wanted[bits["bit"].to_numpy(dtype=np.int64)] = True
+    plain = tuple(int(size) for size in sorted(set(bits["plain"])) if size)
 
+    ours = stored(_windows(documents, "doc_id", wanted, plain), "document-windows")
     theirs = items.select(
-        "item_id", "window", F.col("position").alias("item_position"), F.col("slots").alias("item_slots"), F.col("kinds").alias("item_kinds")
+        "item_id", "window", "size", F.col("position").alias("item_position"), F.col("slots").alias("item_slots"), F.col("kinds").alias("item_kinds")
     )
-    matches = _windows(documents, "doc_id", wanted).join(theirs, "window")
     found = stored(
-        matches.select(
+        ours.join(_candidates(ours, items, min_share), "doc_id")
+        .join(theirs, ["item_id", "window"])
+        .select(
             "doc_id",
             "item_id",
+            "size",
             (F.col("position") - F.col("item_position")).alias("shift"),
             "item_position",
             F.zip_with("item_slots", "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new"))).alias("pairs"),
@@ -207,16 +265,25 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = 0.
         "matches",
     )
     same = F.forall("pairs", lambda pair: pair["old"] == pair["new"])
+    # Shifts are measured in item lengths, so that one frame suits all items.
+    length = F.col("size") + WINDOW - 1
+    near = Window.partitionBy("doc_id", "item_id").orderBy(F.col("shift") / length).rangeBetween(0, 1)
+
+    def together(places: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(places).over(near))))
+
     return (
         found.join(_conflicts(found), ALIGNMENT, "left")
         .filter("broken IS NULL OR NOT broken AND NOT arrays_overlap(pairs, wrong)")
-        .groupBy("doc_id", "item_id")
+        .groupBy(*ALIGNMENT, "size")
         .agg(
-            F.countDistinct("item_position").alias("found"),
-            F.countDistinct(F.when(same, F.col("item_position"))).alias("unchanged"),
+            F.collect_set("item_position").alias("places"),
+            F.collect_set(F.when(same, F.col("item_position"))).alias("same_places"),
         )
-        .join(sizes, "item_id")
-        .withColumn("share", F.col("found") / F.col("size"))
+        .select("doc_id", "item_id", "size", together("places").alias("found"), together("same_places").alias("unchanged"))
+        .groupBy("doc_id", "item_id", "size")
+        .agg(F.max(F.struct("found", "unchanged")).alias("best"))
+        .withColumn("share", F.col("best.found") / F.col("size"))
         .filter(F.col("share") >= min_share)
-        .select("doc_id", "item_id", "share", (F.col("unchanged") == F.col("found")).alias("verbatim"))
+        .select("doc_id", "item_id", "share", (F.col("best.unchanged") == F.col("best.found")).alias("verbatim"))
     )

@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from vaultforge.llm.sharing import share, shared
 
 UNDETERMINED = "und"
-#: Letters that the automata tell apart; rarer ones share a class that matches nothing.
+#: The most frequent letters have a symbol each.  All others are spelled as the hexadecimal
+#: digits of their code points, so that the automata stay narrow and tell all scripts apart.
 LETTERS = 61
-_OTHER, _END, _WIDTH = LETTERS + 1, LETTERS + 2, LETTERS + 3
+_DIGITS = 5
+_SPELLED, _END, _WIDTH = LETTERS + 1, LETTERS + 17, LETTERS + 18
 #: A document is parsed in segments of so many characters, all segments of a batch in step.
 SEGMENT = 512
 BATCH_CHARACTERS = 4_000_000
@@ -32,7 +34,7 @@ BATCH_CHARACTERS = 4_000_000
 
 @dataclass
 class LanguageModel:
-    """Labelled text of each language, as letter classes; the automata are built where they are first used."""
+    """Labelled text of each language, as symbols; the automata are built where they are first used."""
 
     languages: list[str]
     classes: np.ndarray
@@ -41,7 +43,7 @@ class LanguageModel:
     @cached_property
     def transitions(self) -> list[np.ndarray]:
         """Per language the transitions of all states, row by row."""
-        return [suffix_automaton(symbols[symbols != _OTHER]) for symbols in self.samples]
+        return [suffix_automaton(symbols) for symbols in self.samples]
 
     @property
     def phrase_bits(self) -> np.ndarray:
@@ -49,9 +51,20 @@ class LanguageModel:
         return np.log2([len(symbols) + 2 for symbols in self.samples])
 
     def symbols(self, text: str) -> np.ndarray:
-        """Letter classes of ``text``, with one 0 for each stretch of other characters."""
-        found = self.classes[np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4")]
-        return found[(found != 0) | (np.append(1, found[:-1]) != 0)] if len(found) else found
+        """The letters of ``text`` as symbols, with one 0 for each stretch of other characters."""
+        codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype="<u4")
+        found = self.classes[codes]
+        if len(found):
+            shown = (found != 0) | (np.append(1, found[:-1]) != 0)
+            codes, found = codes[shown], found[shown]
+        spelled = found == _SPELLED
+        if not spelled.any():
+            return found
+        counts = np.where(spelled, _DIGITS, 1)
+        digits = np.stack([_SPELLED + (codes[spelled] >> 4 * k & 15) for k in range(_DIGITS)], axis=1)
+        found = np.repeat(found, counts)
+        found[np.repeat(spelled, counts)] = digits.reshape(-1)
+        return found
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text and by how much it beats the next, from 0 to 1."""
@@ -122,8 +135,9 @@ def fit(labelled: DataFrame, sample_documents: int = 60, document_characters: in
     """Learn every language in the ``lang`` column of ``labelled``.
 
     The automata hold a bounded sample: of each language about
-    ``sample_documents`` documents chosen by hash, and of each the first
-    ``document_characters`` characters.  The driver gets no more than that.
+    ``sample_documents`` documents chosen by hash, and of each
+    ``document_characters`` characters from a place chosen by hash.  The driver
+    gets no more than that.
     """
     usable = labelled.select("doc_id", "text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
@@ -132,9 +146,11 @@ def fit(labelled: DataFrame, sample_documents: int = 60, document_characters: in
     # Twice the wanted share, so that chance leaves enough; the cut below makes the number exact.
     rates = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 2.0 * sample_documents / n + 20 / n))])
     place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1e6
+    spare = F.greatest(F.char_length("text") - document_characters, F.lit(0))
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), spare + 1).cast("int") + 1
     chosen = (
         usable.filter(place < F.element_at(rates, F.col("lang")))
-        .select("lang", F.xxhash64("doc_id").alias("place"), F.substring("text", 1, document_characters).alias("text"))
+        .select("lang", F.xxhash64("doc_id").alias("place"), F.substring("text", start, F.lit(document_characters)).alias("text"))
         .groupBy("lang")
         .agg(F.slice(F.array_sort(F.collect_list(F.struct("place", "text"))), 1, sample_documents)["text"].alias("texts"))
         .collect()
@@ -145,7 +161,7 @@ def fit(labelled: DataFrame, sample_documents: int = 60, document_characters: in
     common = {c: i + 1 for i, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:LETTERS])}
     for code in range(0x110000):
         if (c := chr(code)).isalpha():
-            classes[code] = common.get(c.lower(), _OTHER)
+            classes[code] = common.get(c, _SPELLED)
     model = LanguageModel(list(samples), classes, [])
     model.samples = [model.symbols(text) for text in samples.values()]
     return model
