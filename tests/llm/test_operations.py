@@ -128,7 +128,7 @@ def test_certified_cutoffs_spare_good_documents(spark, odd_documents):
     docs = documents(spark, good + junk, ["en"] * 1260)
     labels = spark.createDataFrame([(i, int(i < 1200), 0) for i in range(0, 1260)], "doc_id long, quality int, toxic int")
     kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge_documents(docs, labels).collect()}
-    assert sum(not kept[i] for i in range(1200)) <= 12 * len(quality_rules.RULES)
+    assert sum(not kept[i] for i in range(1200)) <= 12
     assert not any(kept[i] for i in range(1200, 1260))
     assert quality_rules.judge_documents(odd_documents, labels.limit(0)).count() == odd_documents.count()
 
@@ -139,7 +139,20 @@ def test_cutoffs_are_certified_with_few_labels(spark):
     labels = spark.createDataFrame([(i, int(i < 500)) for i in range(530)], "doc_id long, quality int")
     rows = quality_rules.judge_documents(documents(spark, good + junk, ["en"] * 530), labels).collect()
     kept = {r["doc_id"] for r in rows if r["kept"]}
-    assert not kept & set(range(500, 530)) and len(kept) >= 500 - 5 * len(quality_rules.RULES)
+    assert not kept & set(range(500, 530)) and len(kept) >= 500 - 5
+
+
+def test_all_rules_together_spare_good_documents(spark):
+    rng, texts = random.Random(3), []
+    for i in range(2400):
+        words = made_up_words(i, 100)
+        # Each rule alone would reject some other good documents.
+        marks = {0: "#", 1: "!", 2: "$$", 3: "!!"}.get(rng.randrange(120), "")
+        texts.append(" ".join(w + marks for w in words))
+    labels = spark.createDataFrame([(i, 1) for i in range(2400)], "doc_id long, quality int")
+    rows = quality_rules.judge_documents(documents(spark, texts, ["en", "fr"] * 1200), labels).collect()
+    for part in (0, 1):
+        assert sum(not r["kept"] for r in rows if r["doc_id"] % 2 == part) <= 12
 
 
 def exact_classes(texts: list[str | None], size: int) -> list[int]:

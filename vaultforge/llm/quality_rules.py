@@ -1,11 +1,11 @@
 """Rule-based quality filter whose cutoffs come with a guarantee.
 
-Simple text measures reject a document when they exceed a cutoff.  Each
-cutoff is certified on labelled documents, separately in every stratum: the
-exact binomial test must show, at a level corrected for the number of rules and
-strata, that the rule rejects no more than an agreed share of good documents.
-Of the certified cutoffs the strictest is used; a stratum with too few labels
-for any certificate rejects nothing by that rule.
+Simple text measures reject a document when they exceed a cutoff.  The cutoffs
+of all rules form one sequence from loose to strict.  Labelled documents decide,
+separately in every stratum, how far along it the filter goes: the exact
+binomial test must show, at a level corrected for the number of strata, that all
+rules together reject no more than an agreed share of good documents.  A
+stratum with too few labels for any certificate rejects nothing by these rules.
 
 Measures, counting and the binomial tests are all column expressions.
 """
@@ -32,6 +32,14 @@ RULES = {
     "word_length": ("word_chars", [6.0, 7.0, 8.0, 9.0, 10.0, 12.0, 15.0, 20.0]),
 }
 
+#: Measures and cutoffs of all rules, each rule's loosest first and its strictest last.
+STEPS = [
+    (measure, cutoff)
+    for _, measure, cutoff in sorted(
+        (-i / (len(cutoffs) - 1), measure, cutoff) for measure, cutoffs in RULES.values() for i, cutoff in enumerate(cutoffs)
+    )
+]
+
 
 def _occurrences(text: Column, characters: str) -> Column:
     """How often ``text`` holds any of the ASCII ``characters``."""
@@ -114,40 +122,33 @@ def _share(measure: str) -> Column:
     return F.col(measure) / F.greatest(F.col("n_words"), F.lit(1))
 
 
-def certified_cutoffs(good: DataFrame, stratum: str, max_rejected: float, confidence: float) -> DataFrame:
-    """Per stratum, each rule's strictest cutoff that is safe for good documents.
+def first_step() -> Column:
+    """The first of ``STEPS`` whose cutoff the document exceeds; NULL if it exceeds none."""
+    return F.least(*[F.when(_share(measure) > cutoff, F.lit(i)) for i, (measure, cutoff) in enumerate(STEPS)])
+
 
-    ``good`` holds the measures of documents labelled good.  A cutoff passes
-    when a rule that rejected ``max_rejected`` of good documents would reject
-    as few as it does here with a probability of at most ``1 - confidence``,
-    divided by the number of rules and strata.  The cutoffs of one rule share
-    that level undivided: they are tested in a fixed order, from loose to strict,
-    up to the first that fails.  The column of a rule is NULL where no cutoff
-    passes.
+def certified_steps(good: DataFrame, stratum: str, max_rejected: float, confidence: float) -> DataFrame:
+    """``stratum, n_steps``: how many of ``STEPS`` are safe for good documents together.
+
+    ``good`` holds the ``step`` of documents labelled good, as ``first_step``
+    gives it.  A number of steps passes when rules that rejected
+    ``max_rejected`` of good documents would reject as few as they do here with a
+    probability of at most ``1 - confidence``, divided by the number of strata.
+    Steps are tested in their fixed order up to the first that fails, so
+    they share that level undivided.
     """
-    counts = [
-        F.count_if(_share(measure) > cutoff).alias(f"{rule}_{i}")
-        for rule, (measure, cutoffs) in RULES.items()
-        for i, cutoff in enumerate(cutoffs)
-    ]
-    per_stratum = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"), *counts)
+    counts = [F.count_if(F.col("step") <= i) for i in range(len(STEPS))]
+    per_stratum = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"), F.array(*counts).alias("_rejected"))
     strata = per_stratum.agg(F.count(F.lit(1)).alias("_strata"))
-    level = F.lit(1 - confidence) / (F.col("_strata") * len(RULES))
-
-    def strictest(rule: str, cutoffs: list[float]) -> Column:
-        # A stricter cutoff rejects no fewer documents, so behind the first failure none passes.
-        safe = [
-            F.when(
-                (F.col(f"{rule}_{i}") < F.col("_n") * max_rejected)
-                & (binomial_at_most(F.col(f"{rule}_{i}"), F.col("_n"), max_rejected) <= level),
-                F.lit(cutoff),
-            )
-            for i, cutoff in enumerate(cutoffs)
-        ]
-        return F.array_min(F.array(*safe))
 
+    def safe(k: Column) -> Column:
+        few = k < F.col("_n") * max_rejected
+        level = F.lit(1 - confidence) / F.col("_strata")
+        return F.when(few, binomial_at_most(k, F.col("_n"), max_rejected) <= level).otherwise(False)
+
+    failed = F.array_position(F.transform("_rejected", safe), F.lit(False))
     return per_stratum.crossJoin(strata).select(
-        stratum, *[strictest(rule, cutoffs).alias(rule) for rule, (_, cutoffs) in RULES.items()]
+        stratum, F.when(failed == 0, len(STEPS)).otherwise(failed - 1).cast("int").alias("n_steps")
     )
 
 
@@ -162,7 +163,7 @@ def judge_documents(
 
     ``base_failed`` marks texts under 50 words and texts in which more than
     half of the words lie in repeated windows; the rest is judged by the
-    certified cutoffs of its ``stratum``.  ``labels`` gives ``doc_id`` and
+    certified steps of its ``stratum``.  ``labels`` gives ``doc_id`` and
     ``quality`` (1 is good) of some documents.  A document without a stratum
     belongs to the stratum NULL; repeated rows get equal verdicts.
     """
@@ -170,14 +171,14 @@ def judge_documents(
     measures = stored(measured(keyed, "doc_id", "stratum"), "text-measures").withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     )
+    measures = measures.withColumn("step", first_step())
     good_ids = labels.filter("quality = 1").select("doc_id").distinct()
     good = measures.filter("NOT base_failed").join(good_ids, "doc_id", "left_semi")
-    cutoffs = stored(certified_cutoffs(good, "stratum", max_rejected, confidence), "cutoffs")
-    limits = cutoffs.withColumnRenamed("stratum", "_stratum")
-    exceeded = [F.coalesce(_share(measure) > F.col(rule), F.lit(False)) for rule, (measure, _) in RULES.items()]
+    certified = stored(certified_steps(good, "stratum", max_rejected, confidence), "certified-steps")
+    limits = certified.withColumnRenamed("stratum", "_stratum")
     return (
         measures.join(limits, F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
-        .withColumn("kept", ~F.col("base_failed") & ~reduce(Column.__or__, exceeded))
+        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(F.col("step") < F.col("n_steps"), F.lit(False)))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             "base_failed", "kept", "n_exclamations",
