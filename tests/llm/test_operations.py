@@ -169,8 +169,8 @@ def exact_classes(texts: list[str | None], size: int) -> list[int]:
     return owner
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_duplicate_classes_equal_all_pairs(spark, size):
+@pytest.mark.parametrize("size, crowd", [(2, 2048), (5, 2048), (5, 1)])
+def test_duplicate_classes_equal_all_pairs(spark, size, crowd):
     rng, texts = random.Random(size), []
     for group in range(25):
         words = made_up_words(group, 120)
@@ -180,11 +180,34 @@ def test_duplicate_classes_equal_all_pairs(spark, size):
                 copy[rng.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy))
     texts += [None, "", " ", "One", "one", "one two", "x" * 5000]
-    found = {r["doc_id"]: r for r in near_duplicates.duplicate_classes(documents(spark, texts), size, 80).collect()}
+    found = {r["doc_id"]: r for r in near_duplicates.duplicate_classes(documents(spark, texts), size, 80, crowd).collect()}
     assert [found[i]["component_id"] for i in range(len(texts))] == exact_classes(texts, size)
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found.values())
 
 
+def test_crowded_regions_are_split_and_keep_their_links(spark):
+    """Unlike documents with a long passage in common, every tenth of them with a near copy."""
+    common, texts = " ".join(made_up_words(1, 150)), []
+    for i in range(600):
+        own = made_up_words(100 + i, 110)
+        texts.append(f"{common} {' '.join(own)}")
+        if i % 10 == 0:
+            texts.append(f"{common} {' '.join(own[:-1])} other")
+    docs = documents(spark, texts)
+    found = near_duplicates.duplicate_classes(docs, crowd=20).collect()
+    copies = {b: a for a, b in ((i * 11, i * 11 + 1) for i in range(60))}
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: copies.get(i, i) for i in range(len(texts))}
+
+    # In each of four trees a random half of the rows shares one region.
+    rng = random.Random(5)
+    rows = [(i, i, tree, tree) for i in range(400) for tree in range(4) if rng.random() < 0.5]
+    regions = spark.createDataFrame(rows, "doc_id long, component long, tree int, region long")
+    whole, split = (near_duplicates._by_depth(regions, crowd) for crowd in (1000, 20))
+    comparisons = [r.agg({"partners": "sum"}).first()[0] for r in (whole, split)]
+    assert comparisons[1] < 0.7 * comparisons[0]
+    assert {r["tree"] for r in split.select("tree").distinct().collect()} == {-1}
+
+
 def test_components_of_chains_stars_and_rings(spark):
     ring = [(i, i + 1) for i in range(20, 29)] + [(29, 20)]
     links = [(i + 1, i) for i in range(15)] + ring + [(40, i) for i in (31, 50, 60)] + [(70, 70)]

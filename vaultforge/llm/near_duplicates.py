@@ -16,9 +16,15 @@ for links there and go as deep as a region needs:
    bounded size.  A pair is looked at in the first region that it shares, by
    signature and then by its full sets, and only links leave the task.
 
+Long passages that many unlike documents share crowd a region with rows that
+the last pass would compare in vain.  Such a region is read deeper: its rows are
+split by the crowded regions that they share in a second tree, then in a third,
+as long as that leaves fewer comparisons.
+
 So a crowded region of copies costs its neighbours, and no region is cut off.
 Every link is confirmed on the full shingle sets.  At a similarity of 0.8
-a pair shares a region with a probability above 0.99999.
+a pair shares one region with a probability above 0.99999, two with 0.9999 and
+three with 0.999; the latter two count only where all its regions are crowded.
 """
 
 from __future__ import annotations
@@ -41,6 +47,10 @@ HASHES = PREFIX * TREES
 FIRST_TREES = 3
 #: Rows of a region that are compared in one go.
 BLOCK = 8192
+#: A region is crowded when its rows have more partners of other components than this on average.
+CROWD = 2048
+#: Trees whose regions a pair must share at most.
+DEEPEST = 3
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -189,13 +199,15 @@ def _remaining_links(percent: int):
             end = new_region[np.searchsorted(new_region, rows, side="right")]
             start = new_run[np.searchsorted(new_run, rows, side="right")]
             signatures, tree = _signatures(frame), frame["tree"].to_numpy()
+            # A pair belongs to the first region it shares that was not split, or to the deeper ones (tree -1).
+            whole = frame["split"].to_numpy()[:, None] >> np.arange(TREES) & 1 == 0
             sets = [np.frombuffer(s, dtype=np.uint64) for s in frame["shingles"]]
             a, b = [], []
             for i in np.flatnonzero(start < end):
                 partners = np.arange(start[i], end[i])
                 partners = partners[_likely(frame, signatures, np.full(len(partners), i), partners, percent / 100)]
-                same = (signatures[partners] == signatures[i]).reshape(-1, TREES, PREFIX).all(axis=2)
-                partners = partners[same.argmax(axis=1) == tree[i]]
+                same = (signatures[partners] == signatures[i]).reshape(-1, TREES, PREFIX).all(axis=2) & whole[i]
+                partners = partners[np.where(same.any(axis=1), same.argmax(axis=1), -1) == tree[i]]
                 if len(partners):
                     theirs = np.concatenate([sets[j] for j in partners])
                     at = np.minimum(np.searchsorted(sets[i], theirs), len(sets[i]) - 1)
@@ -231,7 +243,53 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.distinct().join(left, "a").join(right, "b").filter(similar("left", "right")).select("a", "b")
 
 
-def duplicate_classes(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def _measured(rows: DataFrame) -> DataFrame:
+    """``rows`` of the regions with several components, with the region's ``members``
+    and a row's average number of ``partners`` in other components."""
+    runs = rows.groupBy("region", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    sizes = runs.groupBy("region").agg(
+        F.sum("n").alias("members"), F.sum(F.col("n") * F.col("n")).alias("own"), F.count(F.lit(1)).alias("components")
+    )
+    sizes = sizes.filter("components > 1").select("region", "members", F.expr("members - own / members").alias("partners"))
+    return stored(rows.join(sizes, "region"), "measured-regions")
+
+
+def _by_depth(rows: DataFrame, crowd: int) -> DataFrame:
+    """The regions of ``rows (doc_id, component, tree, region)`` to compare, each as deep as its crowd demands.
+
+    ``split`` has a bit for each tree in which the row's region was split; rows of deeper regions have ``tree`` -1.
+    """
+    crowded = F.col("partners") > crowd
+    level = _measured(rows)
+    if level.filter(crowded).isEmpty():
+        return level.withColumn("split", F.lit(0))
+    others = level.filter(crowded).groupBy("doc_id").agg(F.collect_list(F.struct("tree", "region")).alias("others"))
+    level = stored(level.join(others, "doc_id", "left"), "crowded-regions")
+    found = []
+    while len(found) < DEEPEST - 1:
+        pairs = level.filter(crowded).select(
+            "doc_id", "component", "others", "region",
+            F.explode(F.expr("filter(others, other -> other.tree > tree)")).alias("other"),
+        )
+        region = F.xxhash64("region", "other.region").alias("region")
+        deeper = _measured(pairs.select("doc_id", "component", "others", "other.tree", region))
+        before, after = (d.agg(F.coalesce(F.sum("partners"), F.lit(0.0))).first()[0] for d in (level.filter(crowded), deeper))
+        if after >= before:
+            break
+        found.append(level.filter(~crowded))
+        level = deeper
+    split = F.expr("aggregate(coalesce(others, array()), 0, (bits, other) -> bits | shiftleft(1, other.tree))")
+    out = None
+    for depth, part in enumerate([*found, level]):
+        part = part.withColumn("split", split if found else F.lit(0)).drop("others")
+        part = part.withColumn("tree", F.lit(-1)) if depth else part
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def duplicate_classes(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80, crowd: int = CROWD
+) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``, one row per row of ``documents``.
 
     Documents are linked when 100 * shared shingles >= ``percent`` * all
@@ -269,8 +327,11 @@ def duplicate_classes(documents: DataFrame, shingle_words: int = 5, percent: int
             rows = rows.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
                 "component", F.coalesce("component", "doc_id")
             )
-            mixed = rows.groupBy("region").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-            rows = rows.join(mixed.filter("lo < hi").select("region"), "region", "left_semi")
+            if neighbours:
+                mixed = rows.groupBy("region").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+                rows = rows.join(mixed.filter("lo < hi").select("region"), "region", "left_semi")
+            else:
+                rows = _by_depth(rows.select("doc_id", "component", "tree", "region"), crowd)
         rows = rows.join(distinct.drop("digest"), "doc_id")
         if neighbours:
             # The signature read from the tree's place on, which is the tree's sort order.
@@ -287,7 +348,7 @@ def duplicate_classes(documents: DataFrame, shingle_words: int = 5, percent: int
             rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             cell = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
             rows = rows.withColumn("region", cell).join(sets, "doc_id")
-            rows = rows.select("region", "component", "doc_id", "n_shingles", "signature", "tree", "shingles")
+            rows = rows.select("region", "component", "doc_id", "n_shingles", "signature", "tree", "split", "shingles")
             rows = rows.repartition("region").sortWithinPartitions("region", "component")
             links = rows.mapInPandas(_remaining_links(percent), "a long, b long")
         if classes is not None:
