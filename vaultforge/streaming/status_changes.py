@@ -2,110 +2,117 @@
 
 For each complete batch, every order present gets one representative row
 (greatest ``updated_at``, ties by status, NULL first); it is compared with
-the order's status in the latest earlier batch holding it.  That per-order
-state is a keyed table written as a new version after every batch, next to
-a commit marker, so each batch is processed once and a restart continues
-from the last processed batch.
+the order's status in the latest earlier batch holding it.
+
+Spark keeps the state: per order, the last status of a complete batch and the
+representative so far of each batch that may still grow.  Batch numbers serve
+as event time, one second each, so the watermark tells which batches are
+complete: a batch is, once a row of a later one has arrived.  A micro-batch
+writes the state of the orders that it names and of those with an event due.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vaultforge import fs
 from vaultforge.sources.extracts import EXTRACT_SCHEMAS
-from vaultforge.streaming.assembler import BatchAssembler
 
 SOURCE = "order_snapshots"
-STATE = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("status", T.StringType())])
-EVENTS = T.StructType([
-    T.StructField("order_id", T.LongType()), T.StructField("batch_id", T.LongType()),
-    T.StructField("old_status", T.StringType()), T.StructField("new_status", T.StringType()),
-    T.StructField("is_new", T.BooleanType()), T.StructField("updated_at", T.TimestampNTZType()),
-])
-
-
-def representatives(rows: DataFrame) -> DataFrame:
-    """One row per order and batch: latest ``updated_at``, then smallest status."""
-    # Latest updated_at first; among those the smallest status, NULL first.
-    distinct = rows.select("order_id", "batch_id", "status", "updated_at").distinct()
-    best_time = distinct.groupBy("order_id", "batch_id").agg(F.max("updated_at").alias("updated_at"))
-    at_best = distinct.join(best_time, ["order_id", "batch_id", "updated_at"])
-    return at_best.groupBy("order_id", "batch_id", "updated_at").agg(
-        F.min_by("status", F.struct(F.col("status").isNotNull(), F.col("status"))).alias("status"))
-
-
-def changes(current: DataFrame, state: DataFrame) -> DataFrame:
-    """Events of one batch: orders new, or whose status differs from the state."""
-    s = state.select("order_id", F.col("status").alias("old_status"), F.lit(True).alias("_known"))
-    joined = current.join(s, "order_id", "left")
-    is_new = F.col("_known").isNull()
-    return joined.filter(is_new | ~F.col("status").eqNullSafe(F.col("old_status"))).select(
-        "order_id", "batch_id", "old_status", F.col("status").alias("new_status"), is_new.alias("is_new"),
-        "updated_at")
+EVENTS = (
+    "order_id long, batch_id long, old_status string, new_status string, is_new boolean, updated_at timestamp_ntz"
+)
+ENDS = "batch_id long"
+
+
+def _rank(updated_at: str, status: str | None) -> tuple:
+    """Sorts an order's rows of one batch; the greatest one represents it."""
+    return updated_at, status is None, [-ord(c) for c in status or ""] + [1]
+
+
+def _follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add an order's new rows to its open batches and emit what complete batches changed."""
+    # ``last`` is [status] of the latest complete batch, or empty; ``opened`` is {batch: [updated_at, status]}.
+    last, opened = json.loads(state.get[0]) if state.exists else ([], {})
+    if not state.hasTimedOut:
+        for frame in frames:
+            for batch, status, updated_at in zip(frame["batch_id"], frame["status"], frame["updated"]):
+                seen = ["" if pd.isna(updated_at) else updated_at, None if pd.isna(status) else status]
+                best = opened.get(str(batch))
+                if best is None or _rank(*seen) > _rank(*best):
+                    opened[str(batch)] = seen
+    watermark, events = state.getCurrentWatermarkMs(), []
+    for batch in sorted(map(int, opened)):
+        if _due(batch) >= watermark:
+            break
+        updated_at, status = opened.pop(str(batch))
+        if last != [status]:
+            events.append((int(key[0]), batch, last[0] if last else None, status, not last, pd.Timestamp(updated_at)))
+        last = [status]
+    state.update((json.dumps([last, opened]),))
+    if opened:
+        state.setTimeoutTimestamp(_due(min(map(int, opened))))
+    if events:
+        yield pd.DataFrame(events, columns=["order_id", "batch_id", "old_status", "new_status", "is_new", "updated_at"])
+
+
+def _due(batch: int) -> int:
+    """The event time in milliseconds after which ``batch`` is complete.
+
+    Rows of batch b have the time b + 1 s and the watermark follows half a second behind.
+    """
+    return (batch + 1) * 1000 + 250
 
 
-def next_state(current: DataFrame, state: DataFrame) -> DataFrame:
-    return state.join(current.select("order_id"), "order_id", "left_anti").unionByName(
-        current.select("order_id", "status"))
+class StatusChangeStream:
+    """Status changes under ``root``: Spark's state, the events and the marks of finished input.
 
+    Batches must arrive in order, their numbers not negative; the rows of a
+    batch may be spread over several micro-batches.  Rows without an order
+    number give no events.
+    """
 
-class StatusChangeStream:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.assembler = BatchAssembler(spark, fs.join(root, "stream"), {SOURCE: EXTRACT_SCHEMAS[SOURCE]})
+        self.ends = fs.join(self.root, "ends")
+        spark.createDataFrame([], ENDS).write.mode("ignore").parquet(self.ends)
 
     def start(self, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = (
-            self.assembler.stream({SOURCE: folder}).writeStream
-            .foreachBatch(lambda df, epoch: (self.assembler.absorb(df, epoch), self.process_ready(False)))
-            .option("checkpointLocation", checkpoint)
+        orders = self.spark.readStream.schema(EXTRACT_SCHEMAS[SOURCE]).parquet(folder).filter("order_id IS NOT NULL").select(
+            "order_id", "batch_id", "status", F.col("updated_at").cast("string").alias("updated"),
+            F.timestamp_seconds(F.col("batch_id") + 1).alias("seen_at"),
+        )
+        # The end of the input counts as a moment between the last batch and the next.
+        ends = self.spark.readStream.schema(ENDS).parquet(self.ends).select(
+            F.lit(0).cast("long").alias("order_id"), "batch_id", F.lit(None).cast("string").alias("status"),
+            F.lit(None).cast("string").alias("updated"), F.timestamp_seconds(F.col("batch_id") + 1.9).alias("seen_at"),
         )
+        # The condition names the event time, so the ends reach the watermark before they are left out.
+        rows = orders.unionByName(ends).withWatermark("seen_at", "500 milliseconds").filter(
+            "seen_at = timestamp_seconds(batch_id + 1)"
+        )
+        events = rows.groupBy("order_id").applyInPandasWithState(
+            _follow, EVENTS, "state string", "append", GroupStateTimeout.EventTimeTimeout
+        )
+        writer = events.writeStream.format("parquet").option("path", fs.join(self.root, "events"))
+        writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
 
-    def _processed(self) -> dict[int, dict]:
-        out = {}
-        for n in fs.list_names(self.spark, fs.join(self.root, "processed")):
-            if n.endswith(".json"):
-                m = fs.read_json(self.spark, fs.join(self.root, "processed", n))
-                out[int(m["batch_id"])] = m
-        return out
-
-    def _state(self, processed: dict[int, dict]) -> DataFrame:
-        if not processed:
-            return self.spark.createDataFrame([], STATE)
-        last = processed[max(processed)]
-        return self.spark.read.schema(STATE).parquet(last["state"])
-
-    def process_ready(self, drained: bool) -> list[int]:
-        seen = self.assembler.seen().get(SOURCE, set())
-        processed = self._processed()
-        done = []
-        for b in sorted(seen):
-            if b in processed:
-                continue
-            if not self.assembler.complete(SOURCE, b, {SOURCE: seen}, drained):
-                break
-            current = representatives(self.assembler.rows(SOURCE, [b]))
-            state = self._state(processed)
-            attempt = fs.new_id()
-            events_path = fs.join(self.root, "events", f"{b:08d}-{attempt}")
-            state_path = fs.join(self.root, "state", f"{b:08d}-{attempt}")
-            changes(current, state).write.parquet(events_path)
-            next_state(current, state).write.parquet(state_path)
-            fs.write_json(self.spark, fs.join(self.root, "processed", f"{b:08d}.json"),
-                          {"batch_id": b, "events": events_path, "state": state_path})
-            processed = self._processed()
-            done.append(b)
-        return done
-
-    def drain(self) -> DataFrame:
-        self.process_ready(drained=True)
-        paths = [m["events"] for _, m in sorted(self._processed().items())]
-        if not paths:
+    def finish(self, last_batch: int) -> None:
+        """Declare ``last_batch`` complete; the next micro-batch emits its events."""
+        self.spark.createDataFrame([(last_batch,)], ENDS).write.mode("append").parquet(self.ends)
+
+    def events(self) -> DataFrame:
+        """All events so far, each once."""
+        path = fs.join(self.root, "events")
+        if not fs.exists(self.spark, path):
             return self.spark.createDataFrame([], EVENTS)
-        return self.spark.read.schema(EVENTS).parquet(*paths)
+        return self.spark.read.schema(EVENTS).parquet(path)
