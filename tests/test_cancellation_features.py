@@ -32,3 +32,15 @@ def test_features_are_as_of_the_first_version(spark):
     assert (row.order_id, row.first_batch, row.label, row.first_status, row.quantity) == ("1", 3, 1.0, "pending", 2.0)
     assert (row.tier, row.country, row.category, row.list_price, row.currency, row.is_active) == (
         "silver", "US", "Books", 5.0, "USD", 1.0)
+
+
+def test_training_reads_stored_features(spark, monkeypatch):
+    from support import data_dir
+
+    from vaultforge.plans import jobs, model_training
+
+    monkeypatch.setattr(model_training, "train_and_score", lambda features, holdout, path: features)
+    features = jobs.order_cancellation_model(spark, data_dir("sf0.001"))
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert features.count() > 0
