@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vaultforge.llm import (
     chat_collapse,
+    components,
     decontamination,
     html_content,
     language_id,
@@ -22,6 +23,7 @@ from vaultforge.llm import (
     quality_classifier,
     quality_rules,
     sharding,
+    tables,
     token_packing,
 )
 from vaultforge.llm.components import connected_components
@@ -216,6 +218,21 @@ def test_components_of_chains_stars_and_rings(spark):
     assert sorted(map(tuple, found)) == sorted(expected.items())
 
 
+def test_tables_of_documents_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return tables.stored(df, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", watched)
+    monkeypatch.setattr(components, "stored", watched)
+    text = " ".join(made_up_words(3, 80))
+    watched(near_duplicates.duplicate_classes(documents(spark, [text, text + " end", text + " stop", "else"])), "result")
+    assert sum("SortMergeJoin" in plan for plan in plans) > 5
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_duplicate_classes_of_odd_tables(spark, odd_documents):
     rows = near_duplicates.duplicate_classes(odd_documents).collect()
     assert len(rows) == odd_documents.count()

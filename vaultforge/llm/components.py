@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultforge.llm.tables import stored
+from vaultforge.llm.tables import large, stored
 
 
 def _all_stars(edges: DataFrame) -> bool:
@@ -34,12 +34,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = both.groupBy("node").agg(F.min("other").alias("least"))
         larger = (
             both.filter("other > node")
-            .join(least, "node")
+            .join(large(least), "node")
             .select(F.col("other").alias("hi"), F.least("node", "least").alias("lo"))
             .distinct()
         )
         roots = larger.groupBy("hi").agg(F.min("lo").alias("root"))
-        smaller = larger.join(roots, "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+        smaller = larger.join(large(roots), "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
         edges = stored(smaller.union(roots).filter("hi > lo").distinct(), "edges")
     return (
         edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))

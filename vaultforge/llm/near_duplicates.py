@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultforge.llm.components import connected_components
-from vaultforge.llm.tables import stored
+from vaultforge.llm.tables import large, stored
 
 PREFIX = 4
 TREES = 24
@@ -240,7 +240,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.distinct().join(left, "a").join(right, "b").filter(similar("left", "right")).select("a", "b")
+    return pairs.distinct().join(large(left), "a").join(large(right), "b").filter(similar("left", "right")).select("a", "b")
 
 
 def _measured(rows: DataFrame) -> DataFrame:
@@ -251,7 +251,7 @@ def _measured(rows: DataFrame) -> DataFrame:
         F.sum("n").alias("members"), F.sum(F.col("n") * F.col("n")).alias("own"), F.count(F.lit(1)).alias("components")
     )
     sizes = sizes.filter("components > 1").select("region", "members", F.expr("members - own / members").alias("partners"))
-    return stored(rows.join(sizes, "region"), "measured-regions")
+    return stored(rows.join(large(sizes), "region"), "measured-regions")
 
 
 def _by_depth(rows: DataFrame, crowd: int) -> DataFrame:
@@ -264,7 +264,7 @@ def _by_depth(rows: DataFrame, crowd: int) -> DataFrame:
     if level.filter(crowded).isEmpty():
         return level.withColumn("split", F.lit(0))
     others = level.filter(crowded).groupBy("doc_id").agg(F.collect_list(F.struct("tree", "region")).alias("others"))
-    level = stored(level.join(others, "doc_id", "left"), "crowded-regions")
+    level = stored(level.join(large(others), "doc_id", "left"), "crowded-regions")
     found = []
     while len(found) < DEEPEST - 1:
         pairs = level.filter(crowded).select(
@@ -314,9 +314,9 @@ def duplicate_classes(
         .select("doc_id", "tree", F.xxhash64("tree", prefix).alias("region"))
     )
     shared = regions.groupBy("region").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    regions = stored(regions.join(shared, "region"), "regions")
+    regions = stored(regions.join(large(shared), "region"), "regions")
     members = regions.select("doc_id").distinct()
-    sets = stored(_shingle_sets(documents.join(members, "doc_id", "left_semi"), shingle_words), "shingle-sets")
+    sets = stored(_shingle_sets(documents.join(large(members), "doc_id", "left_semi"), shingle_words), "shingle-sets")
 
     classes = None
     for trees, neighbours in ((FIRST_TREES, True), (TREES, True), (TREES, False)):
@@ -324,15 +324,15 @@ def duplicate_classes(
         if classes is None:
             rows = rows.withColumn("component", F.col("doc_id"))
         else:
-            rows = rows.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            rows = rows.join(large(classes.withColumnRenamed("node", "doc_id")), "doc_id", "left").withColumn(
                 "component", F.coalesce("component", "doc_id")
             )
             if neighbours:
                 mixed = rows.groupBy("region").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                rows = rows.join(mixed.filter("lo < hi").select("region"), "region", "left_semi")
+                rows = rows.join(large(mixed.filter("lo < hi").select("region")), "region", "left_semi")
             else:
                 rows = _by_depth(rows.select("doc_id", "component", "tree", "region"), crowd)
-        rows = rows.join(distinct.drop("digest"), "doc_id")
+        rows = rows.join(large(distinct.drop("digest")), "doc_id")
         if neighbours:
             # The signature read from the tree's place on, which is the tree's sort order.
             start = F.col("tree") * (2 * PREFIX)
@@ -347,7 +347,7 @@ def duplicate_classes(
             own = F.pmod(F.xxhash64("doc_id"), blocks)
             rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             cell = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
-            rows = rows.withColumn("region", cell).join(sets, "doc_id")
+            rows = rows.withColumn("region", cell).join(large(sets), "doc_id")
             rows = rows.select("region", "component", "doc_id", "n_shingles", "signature", "tree", "split", "shingles")
             rows = rows.repartition("region").sortWithinPartitions("region", "component")
             links = rows.mapInPandas(_remaining_links(percent), "a long, b long")
@@ -356,14 +356,14 @@ def duplicate_classes(
         classes = stored(connected_components(links), "classes")
 
     owners = stored(
-        distinct.join(classes, F.col("doc_id") == F.col("node"), "left").select(
+        distinct.join(large(classes), F.col("doc_id") == F.col("node"), "left").select(
             "digest", F.coalesce("component", "doc_id").alias("component_id")
         ),
         "owners",
     )
     return (
         profiles.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
-        .join(owners, "digest", "left")
+        .join(large(owners), "digest", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
         .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

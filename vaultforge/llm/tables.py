@@ -37,6 +37,15 @@ def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
     return spark.table(table)
 
 
+def large(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join that may have any size: it is shuffled, never gathered in the driver.
+
+    Spark would broadcast a table whose files are small, but columns of ids that take
+    little room there take many times as much in memory.
+    """
+    return df.hint("merge")
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
