@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultforge.llm import decontamination, language_id, near_duplicates, piece_codec, quality_classifier
-from vaultforge.llm.tables import free_name, read_table, stored, stored_by
+from vaultforge.llm.tables import free_name, large, read_table, stored, stored_by
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     numbered = stored_by(docs.withColumn(row, F.monotonically_increasing_id()), row, "numbered-documents")
     classes = near_duplicates.duplicate_classes(numbered.select(F.col(row).alias("doc_id"), "text"))
     dropped = stored(classes.filter("NOT kept").select(F.col("doc_id").alias(row)), "dropped-copies")
-    return numbered.join(dropped, row, "left_anti").select(*docs.columns)
+    return numbered.join(large(dropped), row, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,3 +25,9 @@ def test_one_row_of_each_group_stays(spark):
     kept = [r["text"] for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
     assert sorted(kept, key=str)[:2] == [None, None] and len(kept) == 4
     assert "another text under the same id" in kept
+
+
+def test_dropped_copies_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(1, "one text"), (2, "one text")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
