@@ -445,3 +445,19 @@ def test_pieces_equal_the_models_own_encoding(spark, odd_documents):
     by_text = Counter((r["decoded"], tuple(r["token_ids"]) if r["token_ids"] is not None else None) for r in rows)
     expected = Counter((None, None) if t is None else (own.decode(own.encode(t)), tuple(own.encode(t))) for t in [r["text"] for r in table.collect()])
     assert by_text == expected
+
+
+def test_frequent_words_are_segmented_once(monkeypatch):
+    segmented = []
+
+    class Watched(piece_codec.PieceVocabulary):
+        def segment(self, words):
+            segmented.append(set(words))
+            return super().segment(words)
+
+    monkeypatch.setattr(piece_codec, "REMEMBERED", 2)
+    ids = {piece: i for i, piece in enumerate("▁abcd")}
+    vocabulary = Watched(ranks={}, ids=ids, byte_ids=[], unknown_id=9, model=b"")
+    found = [piece_codec.encoded([text], vocabulary, lambda t: t)[0].tolist() for text in ("▁a▁b▁c", "▁a▁d", "▁b")]
+    assert found == [[0, 1, 0, 2, 0, 3], [0, 1, 0, 4], [0, 2]]
+    assert segmented[1] == {"▁d"}

@@ -32,6 +32,8 @@ MARK = "▁"
 BATCH = 500
 #: Words whose segmentation is remembered at a time.
 REMEMBERED = 200_000
+#: Pairs of pieces that are remembered at a time.
+REMEMBERED_PAIRS = 400_000
 
 
 #: When merges make a part of a piece and when they use it up, by the rank of the merge.
@@ -54,7 +56,8 @@ class PieceVocabulary:
     words: dict[str, bytes] = field(default_factory=dict, repr=False)
     _edges: dict[str, tuple[Edge, Edge, bool]] = field(default_factory=dict, repr=False)
     _apart: dict[tuple[str, str], bool] = field(default_factory=dict, repr=False)
-    _endings: set[str] = field(default_factory=set, repr=False)
+    #: The endings of all pieces, and whether they are pieces themselves.
+    _endings: dict[str, bool] = field(default_factory=dict, repr=False)
 
     @classmethod
     def load(cls, path: str) -> PieceVocabulary:
@@ -74,7 +77,7 @@ class PieceVocabulary:
             unknown_id=model.unk_id(),
             model=model.serialized_model_proto(),
         )
-        out._endings = {piece[i:] for piece in ids for i in range(len(piece))}
+        out._endings = {piece[i:]: piece[i:] in ids for piece in ids for i in range(len(piece))}
         return out
 
     def merged(self, text: str) -> tuple[list[str], Edge, Edge]:
@@ -128,7 +131,7 @@ class PieceVocabulary:
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each distinct word with its pieces, in sorted order."""
-        ids, endings, apart = self.ids, self._endings, self._apart
+        is_piece, apart = self._endings.get, self._apart
         before, last = "", []
         for word in sorted(set(words)):
             common, limit = 0, min(len(before), len(word))
@@ -136,18 +139,24 @@ class PieceVocabulary:
                 common += 1
             del last[common:]
             for end in range(common + 1, len(word) + 1):
-                fitting, start = [end - 1], end - 1
-                while start and word[start - 1 : end] in endings:
+                start = end - 1
+                fitting = [(start, word[start])]
+                while start:
                     start -= 1
-                    if word[start:end] in ids:
-                        fitting.append(start)
-                for start in reversed(fitting):
-                    pair = (last[start - 1] if start else "", word[start:end])
+                    part = word[start:end]
+                    whole = is_piece(part)
+                    if whole:
+                        fitting.append((start, part))
+                    elif whole is None:
+                        break
+                while fitting:
+                    start, part = fitting.pop()
+                    pair = (last[start - 1] if start else "", part)
                     stands = apart.get(pair)
                     if stands is None:
                         stands = apart[pair] = self.apart(*pair)
                     if stands:
-                        last.append(pair[1])
+                        last.append(part)
                         break
             before, at, pieces = word, len(word), []
             while at:
@@ -165,11 +174,15 @@ class PieceVocabulary:
 def encoded(texts: list[str | None], vocabulary: PieceVocabulary, normalize) -> list[np.ndarray | None]:
     """The id array of each text, None for None."""
     words = [None if t is None else re.findall(f"{MARK}*[^{MARK}]+|{MARK}+", normalize(t)) for t in texts]
-    known = vocabulary.words
+    known, present = vocabulary.words, set(chain.from_iterable(w for w in words if w))
     if len(known) > REMEMBERED:
+        # Frequent words are among those of any batch, so they stay.
+        frequent = {w: known[w] for w in present.intersection(known)}
         known.clear()
+        known.update(frequent)
+    if len(vocabulary._apart) > REMEMBERED_PAIRS:
         vocabulary._apart.clear()
-    new = set(chain.from_iterable(w for w in words if w)).difference(known)
+    new = present.difference(known)
     ids = vocabulary.ids
     for word, pieces in vocabulary.segment(new):
         try:
