@@ -7,6 +7,7 @@ from support import rows
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultforge.functions import hashing
 from vaultforge.model import CUSTOMER, LINK
 from vaultforge.operators import checks
 from vaultforge.operators import vault as ops
@@ -75,3 +76,11 @@ def test_a_source_without_rows_in_the_last_batch_shows_its_deletes(spark):
     seen = spark.createDataFrame([(1, 7, "a"), (2, 7, "a"), (2, 8, "b")], "batch_id bigint, id bigint, name string")
     assert rows(snapshot_diff(seen, "id")) == [(2, 8, "insert")]
     assert rows(snapshot_diff(seen, "id", 3)) == [(2, 8, "insert"), (3, 7, "delete"), (3, 8, "delete")]
+
+
+def test_hashes_move_as_bytes_and_come_back(spark):
+    rows = [("0" * 31 + "a", "f" * 32, "0a"), (None, None, None)]
+    df = spark.createDataFrame(rows, "hub_order_hk string, hash_diff string, order_bk string")
+    small = hashing.packed(df)
+    assert [t for _, t in small.dtypes] == ["binary", "binary", "string"]
+    assert [tuple(r) for r in hashing.unpacked(small).collect()] == rows
