@@ -45,3 +45,28 @@ def test_each_change_is_emitted_once(spark, tmp_path):
     run()
     last = [(2, 4, None, "paid", False, at(4)), (3, 4, "Paid", "paid", False, at(4))]
     assert rows(stream.events()) == sorted(complete + last, key=repr)
+
+
+def test_orders_are_followed_without_python_workers(spark, tmp_path, capsys):
+    """A call for each order and batch would take longer than everything else."""
+    schema = EXTRACT_SCHEMAS[SOURCE]
+    landing = str(tmp_path / "landing")
+    order = {"batch_id": F.lit(1), "order_id": F.col("id"), "status": F.lit("paid"), "updated_at": F.lit(at(1))}
+    spark.range(3).select([order.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]).write.parquet(landing)
+    stream = StatusChangeStream(spark, str(tmp_path / "stream"))
+    stream.finish(1)
+    query = stream.start(landing, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+    assert stream.events().count() == 3
+
+
+def test_a_repeated_micro_batch_adds_nothing(spark, tmp_path):
+    stream = StatusChangeStream(spark, str(tmp_path / "stream"))
+    complete = spark.createDataFrame([(1, 1, "paid", at(1)), (1, 2, "paid", at(2)), (1, 3, None, at(3))],
+                                     "order_id long, batch_id long, status string, updated_at timestamp_ntz")
+    for _ in range(2):
+        stream._emit(complete, 0)
+    assert rows(stream.events()) == sorted([(1, 1, None, "paid", True, at(1)), (1, 3, "paid", None, False, at(3))], key=repr)

@@ -4,23 +4,21 @@ For each complete batch, every order present gets one representative row
 (greatest ``updated_at``, ties by status, NULL first); it is compared with
 the order's status in the latest earlier batch holding it.
 
-Spark keeps the state: per order, the last status of a complete batch and the
-representative so far of each batch that may still grow.  Batch numbers serve
-as event time, one second each, so the watermark tells which batches are
-complete: a batch is, once a row of a later one has arrived.  A micro-batch
-writes the state of the orders that it names and of those with an event due.
+Spark keeps the state of open batches: per order and batch, the representative so
+far.  Batch numbers serve as event time, one second each, so the watermark tells
+which batches are complete: a batch is, once a row of a later one has arrived.
+What a complete batch says is compared with the latest event of each order, which
+holds the order's status.  So events are only added, never rewritten, and no order
+costs a call of its own.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vaultforge import fs
 from vaultforge.sources.extracts import EXTRACT_SCHEMAS
@@ -32,47 +30,27 @@ EVENTS = (
 ENDS = "batch_id long"
 
 
-def _rank(updated_at: str, status: str | None) -> tuple:
-    """Sorts an order's rows of one batch; the greatest one represents it."""
-    return updated_at, status is None, [-ord(c) for c in status or ""] + [1]
-
-
-def _follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add an order's new rows to its open batches and emit what complete batches changed."""
-    # ``last`` is [status] of the latest complete batch, or empty; ``opened`` is {batch: [updated_at, status]}.
-    last, opened = json.loads(state.get[0]) if state.exists else ([], {})
-    if not state.hasTimedOut:
-        for frame in frames:
-            for batch, status, updated_at in zip(frame["batch_id"], frame["status"], frame["updated"]):
-                seen = ["" if pd.isna(updated_at) else updated_at, None if pd.isna(status) else status]
-                best = opened.get(str(batch))
-                if best is None or _rank(*seen) > _rank(*best):
-                    opened[str(batch)] = seen
-    watermark, events = state.getCurrentWatermarkMs(), []
-    for batch in sorted(map(int, opened)):
-        if _due(batch) >= watermark:
-            break
-        updated_at, status = opened.pop(str(batch))
-        if last != [status]:
-            events.append((int(key[0]), batch, last[0] if last else None, status, not last, pd.Timestamp(updated_at)))
-        last = [status]
-    state.update((json.dumps([last, opened]),))
-    if opened:
-        state.setTimeoutTimestamp(_due(min(map(int, opened))))
-    if events:
-        yield pd.DataFrame(events, columns=["order_id", "batch_id", "old_status", "new_status", "is_new", "updated_at"])
-
-
-def _due(batch: int) -> int:
-    """The event time in milliseconds after which ``batch`` is complete.
-
-    Rows of batch b have the time b + 1 s and the watermark follows half a second behind.
-    """
-    return (batch + 1) * 1000 + 250
+def representatives(rows: DataFrame) -> DataFrame:
+    """One row per order and batch: the latest update, of several the one whose status comes first."""
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    age = F.coalesce(F.timestamp_diff("MICROSECOND", "updated_at", epoch), F.lit(2**63 - 1))
+    best = F.min(F.struct(age.alias("age"), "status", "updated_at")).alias("best")
+    return rows.groupBy("seen_at", "order_id", "batch_id").agg(best).select(
+        "order_id", "batch_id", "best.status", "best.updated_at")
+
+
+def changes(complete: DataFrame, events: DataFrame) -> DataFrame:
+    """The events of newly complete batches, given all ``events`` of earlier ones."""
+    known = events.select("order_id", "batch_id", F.col("new_status").alias("status"), "updated_at", F.lit(False).alias("fresh"))
+    before = F.lag(F.struct("status")).over(Window.partitionBy("order_id").orderBy("batch_id"))
+    steps = complete.withColumn("fresh", F.lit(True)).unionByName(known).withColumn("before", before)
+    return steps.filter(F.col("fresh") & (F.col("before").isNull() | ~F.col("before.status").eqNullSafe(F.col("status")))).select(
+        "order_id", "batch_id", F.col("before.status").alias("old_status"), F.col("status").alias("new_status"),
+        F.col("before").isNull().alias("is_new"), "updated_at")
 
 
 class StatusChangeStream:
-    """Status changes under ``root``: Spark's state, the events and the marks of finished input.
+    """Status changes under ``root``: the events and the marks of finished input.
 
     Batches must arrive in order, their numbers not negative; the rows of a
     batch may be spread over several micro-batches.  Rows without an order
@@ -86,33 +64,41 @@ class StatusChangeStream:
 
     def start(self, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         orders = self.spark.readStream.schema(EXTRACT_SCHEMAS[SOURCE]).parquet(folder).filter("order_id IS NOT NULL").select(
-            "order_id", "batch_id", "status", F.col("updated_at").cast("string").alias("updated"),
+            "order_id", "batch_id", "status", "updated_at",
             F.timestamp_seconds(F.col("batch_id") + 1).alias("seen_at"),
         )
         # The end of the input counts as a moment between the last batch and the next.
         ends = self.spark.readStream.schema(ENDS).parquet(self.ends).select(
             F.lit(0).cast("long").alias("order_id"), "batch_id", F.lit(None).cast("string").alias("status"),
-            F.lit(None).cast("string").alias("updated"), F.timestamp_seconds(F.col("batch_id") + 1.9).alias("seen_at"),
+            F.lit(None).cast("timestamp_ntz").alias("updated_at"), F.timestamp_seconds(F.col("batch_id") + 1.9).alias("seen_at"),
         )
         # The condition names the event time, so the ends reach the watermark before they are left out.
         rows = orders.unionByName(ends).withWatermark("seen_at", "500 milliseconds").filter(
             "seen_at = timestamp_seconds(batch_id + 1)"
         )
-        events = rows.groupBy("order_id").applyInPandasWithState(
-            _follow, EVENTS, "state string", "append", GroupStateTimeout.EventTimeTimeout
-        )
-        writer = events.writeStream.format("parquet").option("path", fs.join(self.root, "events"))
-        writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
+        writer = representatives(rows).writeStream.foreachBatch(self._emit).outputMode("append").option(
+            "checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
 
+    def _emit(self, complete: DataFrame, epoch_id: int) -> None:
+        """Add the events of one micro-batch; a marker made afterwards shows them, so a repeated one adds nothing."""
+        marker = fs.join(self.root, "epochs", f"{int(epoch_id):012d}.json")
+        if fs.exists(self.spark, marker):
+            return
+        path = fs.join(self.root, "events", f"{int(epoch_id):012d}-{fs.new_id()}")
+        changes(complete, self._read(complete.sparkSession)).write.parquet(path)
+        fs.write_json(self.spark, marker, {"path": path})
+
+    def _read(self, spark: SparkSession) -> DataFrame:
+        folder = fs.join(self.root, "epochs")
+        paths = [fs.read_json(self.spark, fs.join(folder, n))["path"] for n in fs.list_names(self.spark, folder) if n.endswith(".json")]
+        return spark.read.schema(EVENTS).parquet(*paths) if paths else spark.createDataFrame([], EVENTS)
+
     def finish(self, last_batch: int) -> None:
         """Declare ``last_batch`` complete; the next micro-batch emits its events."""
         self.spark.createDataFrame([(last_batch,)], ENDS).write.mode("append").parquet(self.ends)
 
     def events(self) -> DataFrame:
         """All events so far, each once."""
-        path = fs.join(self.root, "events")
-        if not fs.exists(self.spark, path):
-            return self.spark.createDataFrame([], EVENTS)
-        return self.spark.read.schema(EVENTS).parquet(path)
+        return self._read(self.spark)
