@@ -1,7 +1,9 @@
 """Change feeds, audits, purchase reports and stored releases against SQL over the brute-force vault."""
 
 import datetime as dt
+import re
 from collections import defaultdict
+from itertools import takewhile
 
 import pytest
 
@@ -135,6 +137,18 @@ def test_a_customer_who_bought_everything_counts(spark, monkeypatch):
     assert rows(purchases.also_bought(fact, products)) == sorted(expected, key=repr)
 
 
+def test_pairs_of_products_are_ranked_before_they_get_names(spark):
+    """There are far more pairs than rows in the result, so each must stay small."""
+    fact = spark.createDataFrame([], "customer_key string, product_key string, status string")
+    products = spark.createDataFrame([], "product_key string, product_code string, product_name string")
+    plan = purchases.also_bought(fact, products)._jdf.queryExecution().analyzed().toString().splitlines()
+    top = next(i for i, line in enumerate(plan) if "Window [row_number" in line)
+    depth = plan[top].index("Window")
+    ranked = list(takewhile(lambda line: re.search("[A-Z]", line).start() >= depth, plan[top + 1:]))
+    assert any("common_buyers" in line for line in ranked)
+    assert not any("other_product_name" in line for line in ranked)
+
+
 def test_releases_are_opened_by_name(spark):
     folder = data_dir("sf0.001")
     vault = jobs.replayed_vault(spark, folder)
