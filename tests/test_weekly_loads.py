@@ -1,13 +1,15 @@
 """One load per extract, updates in place and rollbacks end with the tables of a replay."""
 
+import datetime as dt
 import os
 
 import pytest
 
 from oracle_replay import pit, replay
 from support import data_dir, rows
-from vaultforge.model import ENTITIES, RETAIL
-from vaultforge.plans import load
+from vaultforge.model import ENTITIES, ORDER, RETAIL
+from vaultforge.plans import load, publishing
+from vaultforge.plans.journal import JournalState
 from vaultforge.plans.store import VaultStore
 from vaultforge.sources.extracts import read_extract
 
@@ -49,6 +51,9 @@ def test_each_extract_alone_gives_the_tables_of_a_replay(spark, tmp_path):
     known = store.published()
     load.load_extract(store, batch, extracts(spark, batch.batch_id))
     assert store.published() == known
+    # The rows of all loads are read at once, so that later loads aren't planned slower.
+    plan = JournalState(store, RETAIL).hub(ORDER)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1
 
 
 @pytest.fixture(scope="module")
@@ -59,8 +64,16 @@ def loaded(spark, tmp_path_factory):
     return store
 
 
+def test_daily_rows_are_dealt_out_by_their_number(spark, loaded, monkeypatch):
+    monkeypatch.setattr(publishing, "PIT_TASK_ROWS", (1_000, 1_000_000))
+    march = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
+    before = rows(load.Vault(loaded)["pit_order"])
+    load.Vault(loaded).refresh_days(ORDER, *march)
+    assert sum("month=2024-03-01" in f for f in files(loaded, "pit_order")) > 1
+    assert rows(load.Vault(loaded)["pit_order"]) == before
+
+
 def test_a_stopped_update_is_made_good(spark, loaded, monkeypatch):
-    from vaultforge.plans import publishing
     nine = next(b for b in load.calendar(spark, data_dir(FOLDER)) if b.batch_id == 9)
 
     def stop(*args, **kwargs):
